@@ -13,4 +13,12 @@ Layout:
     plans      the named jobs: each takes (spark, tables_dir) and returns a DataFrame
 """
 
+import sys
+
+from pyspark import cloudpickle
+
+# Python tasks (Arrow folds, stream processors) are defined in this package. Shipping them
+# by value means executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 __all__ = ["session"]

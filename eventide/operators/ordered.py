@@ -79,8 +79,9 @@ def scan(df: DataFrame, value: Column, order: Sequence[str | Column], *,
     """For each row, fold ``value`` over the rows before it in ``(keys, block)`` order.
 
     how="last": the last non-null ``value`` before the row (the row itself too if
-    ``inclusive``); how="max": the greatest. ``reverse`` walks the order backwards, which
-    turns "last before" into "first after". ``order`` must break all ties within a key.
+    ``inclusive``); how="max": the greatest; how="sum": the running total (so a value of 1
+    numbers the rows). ``reverse`` walks the order backwards, which turns "last before" into
+    "first after". ``order`` must break all ties within a key.
     """
     keys = list(keys)
     part = [*keys, block]
@@ -93,6 +94,8 @@ def scan(df: DataFrame, value: Column, order: Sequence[str | Column], *,
         inner = F.last("_sv", ignorenulls=True)
     elif how == "max":
         inner = F.max("_sv")
+    elif how == "sum":
+        inner = F.sum("_sv")
     else:
         raise ValueError(f"unknown fold {how!r}")
 
@@ -105,16 +108,21 @@ def scan(df: DataFrame, value: Column, order: Sequence[str | Column], *,
         rank = F.when(F.col("_sv").isNotNull(), pos)
         pick = F.min_by("_sv", rank) if reverse else F.max_by("_sv", rank)
         summary = base.groupBy(*part).agg(pick.alias("_bv"))
-    else:
+    elif how == "max":
         summary = base.groupBy(*part).agg(F.max("_sv").alias("_bv"))
+    else:
+        summary = base.groupBy(*part).agg(F.sum("_sv").alias("_bv"))
     bsort = F.col(block).desc() if reverse else F.col(block).asc()
     wb = Window.partitionBy(*keys).orderBy(bsort).rowsBetween(Window.unboundedPreceding, -1)
-    carry_fn = F.last("_bv", ignorenulls=True) if how == "last" else F.max("_bv")
+    carry_fn = {"last": F.last("_bv", ignorenulls=True), "max": F.max("_bv"),
+                "sum": F.sum("_bv")}[how]
     carry = summary.withColumn("_carry", carry_fn.over(wb)).select(*part, "_carry")
 
     joined = within.join(carry, on=part, how="left")
     if how == "last":
         result = F.coalesce(F.col("_in"), F.col("_carry"))
-    else:
+    elif how == "max":
         result = F.greatest(F.col("_in"), F.col("_carry"))
+    else:
+        result = F.coalesce(F.col("_in"), F.lit(0)) + F.coalesce(F.col("_carry"), F.lit(0))
     return joined.withColumn(out, result).drop("_sv", "_in", "_carry")

@@ -32,7 +32,7 @@ def lateness_summary(tagged: DataFrame, source: str) -> DataFrame:
     """One row for a tagged feed: rows, late rows and the worst lag in milliseconds."""
     return tagged.agg(
         F.count(F.lit(1)).alias("rows"),
-        F.count(F.when("late", 1)).alias("late_rows"),
+        F.count(F.when(F.col("late"), 1)).alias("late_rows"),
         F.max(F.when(F.col("late"), lag_ms())).alias("max_lag_ms"),
     ).select(F.lit(source).alias("source"), "*")
 

@@ -52,6 +52,29 @@ def asof_join(facts: DataFrame, versions: DataFrame, on: str, values: Sequence[s
     return matched.unionByName(unkeyed.select(*fact_cols, VERSION))
 
 
+def asof_scan(facts: DataFrame, versions: DataFrame, on: str, fact_order: Sequence[Column],
+              version_order: Sequence[Column], payload: Column, *,
+              rows_per_block: int = ordered.ROWS_PER_BLOCK, out: str = "_match") -> DataFrame:
+    """The general form: each fact gets the payload of the last version before it.
+
+    Facts and versions are ordered per key by the given order tuples (same length, same
+    types); a version counts for a fact when it sorts before it. Facts keep all their
+    columns and gain ``out``. Keys must be non-null.
+    """
+    fact_cols = facts.columns
+    n = len(fact_order)
+    fac = facts.select("*", *[c.alias(f"_o{i}") for i, c in enumerate(fact_order)],
+                       F.lit(None).cast(versions.select(payload).schema[0].dataType).alias("_pl"),
+                       F.lit(1).alias("_side"))
+    ver = versions.select(F.col(on), *[c.alias(f"_o{i}") for i, c in enumerate(version_order)],
+                          payload.alias("_pl"), F.lit(0).alias("_side"))
+    both = fac.unionByName(ver, allowMissingColumns=True)
+    both = ordered.key_blocks(both, [on], F.unix_micros(F.col("_o0")), rows_per_block)
+    scanned = ordered.scan(both, F.col("_pl"), [f"_o{i}" for i in range(n)] + ["_side"], keys=[on],
+                           how="last", inclusive=True, out=out)
+    return scanned.where(F.col("_side") == 1).select(*fact_cols, out)
+
+
 def _null_version(versions: DataFrame, values: Sequence[str]) -> Column:
     fields = ", ".join(f"{v} {versions.schema[v].dataType.simpleString()}" for v in values)
     return F.lit(None).cast(f"struct<{fields}, version_ts timestamp, version_seq bigint>")

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.operators.asof import VERSION, asof_join, prune_versions
+from eventide.operators.changelog import asof_changelog, revisions
 from eventide.sources.tables import distinct_by, read_table
 
 NO_CUSTOMER = "No customer info available"
@@ -56,6 +57,36 @@ def prune_versions_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     return kept.select("seq", "ts", "arrival", "customer_id", "customer_info")
 
 
+def _render(version):
+    matched = version.isNotNull()
+    return [F.when(matched, version["customer_info"]).otherwise(F.lit(NO_CUSTOMER)).alias("customer_info"),
+            version["version_ts"].alias("version_ts")]
+
+
+def asof_changelog_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each trade enriched on arrival, and corrected once when the watermark passes if needed."""
+    trades = load_trades(spark, tables_dir).select(*TRADE_COLS, "arrival")
+    answers = asof_changelog(trades, load_versions(spark, tables_dir), "customer_id", ["customer_info"])
+    rows = revisions(answers, _render, TRADE_COLS)
+    return rows.select(*TRADE_COLS, "customer_info", "version_ts", F.col("revision").cast("int"))
+
+
+def enrichment_quality_by_customer(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per customer: trades, corrected trades, trades left unmatched and late trades."""
+    trades = load_trades(spark, tables_dir).select(*TRADE_COLS, "arrival")
+    answers = asof_changelog(trades, load_versions(spark, tables_dir), "customer_id", ["customer_info"])
+    rows = revisions(answers, _render, TRADE_COLS)
+    per_trade = rows.groupBy("customer_id", "seq").agg(
+        F.max("revision").alias("_top"),
+        F.max_by("version_ts", "revision").alias("_final_ts"),
+        F.max(F.col("late").cast("int")).alias("_late"))
+    return per_trade.groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("trades"),
+        F.count(F.when(F.col("_top") == 1, 1)).alias("corrected"),
+        F.count(F.when(F.col("_final_ts").isNull(), 1)).alias("unmatched"),
+        F.count(F.when(F.col("_late") == 1, 1)).alias("late"))
+
+
 ASOF_JOIN_SQL = f"""
 WITH t AS (SELECT DISTINCT * FROM trades),
 v AS (SELECT DISTINCT * FROM customer_versions WHERE customer_id IS NOT NULL),

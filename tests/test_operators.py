@@ -189,3 +189,23 @@ def test_scan_blocks_do_not_change_results(spark):
         out = ordered.scan(out, F.lit(1), ["o"], keys=["k"], how="sum", inclusive=True, out="c")
         results.append(sorted(tuple(r) for r in out.select("k", "o", "l", "m", "n", "c").collect()))
     assert results[0] == results[1] == results[2]
+
+
+def test_asof_changelog_fixture(spark):
+    from eventide.operators.changelog import asof_changelog, revisions
+    # arrival order is the row order; each row arrives 1 ms after the previous one
+    script = [("v", 0, "C0"), ("f", 1000, "trade-1"), ("v", 500, "C500"), ("v", 1500, "C1500"),
+              ("f", 1200, "trade-2"), ("f", 1500, "trade-3"), ("f", 1700, "trade-4"),
+              ("f", 1800, "trade-5"), ("f", 2000, "trade-6"), ("v", 1600, "C1600"), ("v", 2100, "C2100")]
+    arrive = dt.datetime(2024, 1, 2)
+    rows = [(i, at(t), arrive + dt.timedelta(milliseconds=i), 0, text, kind) for i, (kind, t, text) in enumerate(script)]
+    df = spark.createDataFrame(rows, "seq long, ts timestamp, arrival timestamp, customer_id long, text string, kind string")
+    facts = df.where("kind = 'f'").select("seq", "ts", "arrival", "customer_id", F.col("text").alias("trade_info"))
+    versions = df.where("kind = 'v'").select("seq", "ts", "arrival", "customer_id", F.col("text").alias("customer_info"))
+    answers = asof_changelog(facts, versions, "customer_id", ["customer_info"], rows_per_block=2)
+    out = revisions(answers, lambda v: [v["customer_info"].alias("info")], ["trade_info"])
+    got = sorted((r.trade_info, r.revision, r.info) for r in out.collect())
+    assert got == sorted([
+        ("trade-1", 0, "C0"), ("trade-1", 1, "C500"), ("trade-2", 0, "C500"), ("trade-3", 0, "C1500"),
+        ("trade-4", 0, "C1500"), ("trade-4", 1, "C1600"), ("trade-5", 0, "C1500"), ("trade-5", 1, "C1600"),
+        ("trade-6", 0, "C1500"), ("trade-6", 1, "C1600")])

@@ -22,40 +22,38 @@ def bucket_start(ts: Column, size_us: int) -> Column:
     return F.timestamp_micros(us - F.pmod(us, F.lit(size_us)))
 
 
-def _tagged(left: DataFrame, right: DataFrame, key: str, ts: str, session: str, size_us: int):
+def tag_sides(left: DataFrame, right: DataFrame, key: str, ts: str = "ts",
+              session: str = "session_id") -> DataFrame:
+    """Both sides as one table: ``key, ts, _sid`` (null on the left) and ``_side`` (0 left, 1 right)."""
     lft = left.select(key, ts, F.lit(None).cast("long").alias("_sid"), F.lit(0).alias("_side"))
     rgt = right.select(key, ts, F.col(session).alias("_sid"), F.lit(1).alias("_side"))
-    both = lft.unionByName(rgt)
-    return both.withColumn("window_start", bucket_start(F.col(ts), size_us))
+    return lft.unionByName(rgt)
 
 
 def _end(size_us: int) -> Column:
     return F.timestamp_micros(F.unix_micros("window_start") + F.lit(size_us)).alias("window_end")
 
 
-def window_cogroup(left: DataFrame, right: DataFrame, key: str, size_us: int, *,
-                   ts: str = "ts", session: str = "session_id") -> DataFrame:
-    """Per key and bucket: the left times, and the right rows as ``(ts, session_id)``."""
-    both = _tagged(left, right, key, ts, session, size_us)
+def window_lists(ts: str = "ts", session: str = "session_id") -> list[Column]:
+    """Aggregates of one bucket of :func:`tag_sides` rows: sorted left times and right rows."""
     is_left = F.col("_side") == 0
-    grouped = both.groupBy(key, "window_start").agg(
-        F.array_sort(F.collect_list(F.when(is_left, F.col(ts)))).alias("left_ts"),
-        F.array_sort(F.collect_list(F.when(~is_left, F.struct(
-            F.col(ts).alias("ts"), F.col("_sid").alias(session))))).alias("right"))
-    return grouped.select(key, "window_start", _end(size_us), "left_ts", "right")
+    return [F.array_sort(F.collect_list(F.when(is_left, F.col(ts)))).alias("left_ts"),
+            F.array_sort(F.collect_list(F.when(~is_left, F.struct(
+                F.col(ts).alias("ts"), F.col("_sid").alias(session))))).alias("right")]
 
 
-def session_cogroup(left: DataFrame, right: DataFrame, key: str, size_us: int, *,
-                    ts: str = "ts", session: str = "session_id") -> DataFrame:
-    """Per key, bucket and session: all left times, and the session's plus session-less right times."""
-    both = _tagged(left, right, key, ts, session, size_us)
+def session_lists(ts: str = "ts") -> list[Column]:
+    """Aggregates of one bucket for the session split: left times, session-less and owned right rows."""
     sid = F.when(F.col("_sid") != 0, F.col("_sid"))
     is_left, is_right = F.col("_side") == 0, F.col("_side") == 1
-    grouped = both.groupBy(key, "window_start").agg(
-        F.collect_list(F.when(is_left, F.col(ts))).alias("_l"),
-        F.collect_list(F.when(is_right & sid.isNull(), F.col(ts))).alias("_free"),
-        F.collect_list(F.when(is_right & sid.isNotNull(),
-                              F.struct(sid.alias("s"), F.col(ts).alias("t")))).alias("_owned"))
+    return [F.collect_list(F.when(is_left, F.col(ts))).alias("_l"),
+            F.collect_list(F.when(is_right & sid.isNull(), F.col(ts))).alias("_free"),
+            F.collect_list(F.when(is_right & sid.isNotNull(),
+                                  F.struct(sid.alias("s"), F.col(ts).alias("t")))).alias("_owned")]
+
+
+def split_sessions(grouped: DataFrame, key: str, size_us: int, session: str = "session_id") -> DataFrame:
+    """One row per session of each bucket from :func:`session_lists` aggregates."""
     sessions = F.array_distinct(F.transform("_owned", lambda x: x["s"]))
     sessions = F.when(F.size(sessions) == 0, F.array(F.lit(None).cast("long"))).otherwise(sessions)
     exploded = grouped.select(key, "window_start", "_l", "_free", "_owned",
@@ -67,6 +65,24 @@ def session_cogroup(left: DataFrame, right: DataFrame, key: str, size_us: int, *
         F.array_sort(F.concat(own, F.col("_free"))).alias("right_ts"))
 
 
+def window_cogroup(left: DataFrame, right: DataFrame, key: str, size_us: int, *,
+                   ts: str = "ts", session: str = "session_id") -> DataFrame:
+    """Per key and bucket: the left times, and the right rows as ``(ts, session_id)``."""
+    both = tag_sides(left, right, key, ts, session)
+    grouped = (both.groupBy(key, bucket_start(F.col(ts), size_us).alias("window_start"))
+               .agg(*window_lists(ts, session)))
+    return grouped.select(key, "window_start", _end(size_us), "left_ts", "right")
+
+
+def session_cogroup(left: DataFrame, right: DataFrame, key: str, size_us: int, *,
+                    ts: str = "ts", session: str = "session_id") -> DataFrame:
+    """Per key, bucket and session: all left times, and the session's plus session-less right times."""
+    both = tag_sides(left, right, key, ts, session)
+    grouped = (both.groupBy(key, bucket_start(F.col(ts), size_us).alias("window_start"))
+               .agg(*session_lists(ts)))
+    return split_sessions(grouped, key, size_us, session)
+
+
 def session_span(right: DataFrame, key: str, size_us: int, *, ts: str = "ts",
                  session: str = "session_id") -> DataFrame:
     """Per key and session: the smallest interval covering the session's buckets.

@@ -125,17 +125,22 @@ def ask_decay_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
     return p.select("seq", "symbol", ticks.alias("ticks"), ask.alias("ask_after"))
 
 
-def tumbling_sum(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Bid count and total quantity per one-minute event-time window."""
+def minute_totals(bids: DataFrame) -> DataFrame:
+    """Bid count and total quantity per one-minute event-time window of parsed bids."""
     us = F.unix_micros("ts")
     start = F.timestamp_micros(us - F.pmod(us, F.lit(MINUTE_US)))
-    return (good_bids(spark, tables_dir).groupBy(start.alias("window_start"))
+    return (bids.groupBy(start.alias("window_start"))
             .agg(F.count(F.lit(1)).alias("bids"), F.sum("quantity").alias("total"))
             .select("window_start",
                     F.timestamp_micros(F.unix_micros("window_start") + F.lit(MINUTE_US)).alias("window_end"),
                     "bids", "total"))
 
 
+def tumbling_sum(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bid count and total quantity per one-minute event-time window."""
+    return minute_totals(good_bids(spark, tables_dir))
+
+
 # ---- matching -------------------------------------------------------------------------
 
 def matched_bids(spark: SparkSession, tables_dir: str) -> DataFrame:

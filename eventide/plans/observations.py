@@ -69,11 +69,16 @@ def pattern_match(spark: SparkSession, tables_dir: str) -> DataFrame:
     return obs.where(F.coalesce(F.col("value") < 0, F.lit(False))).select("id", "seq", "ts", "value")
 
 
+def high_reading_outcomes(obs: DataFrame) -> DataFrame:
+    """Attempts of "a high reading, then the id's next reading also high within ten seconds"."""
+    high = F.col("value") >= HIGH
+    return match_pattern(obs, "id", "ts", "seq", [("high", high), ("high_again", high)],
+                         within_us=PATTERN_WITHIN_US)
+
+
 def pattern_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Two consecutive high readings of an id within ten seconds: matches and timeouts."""
-    high = F.col("value") >= HIGH
-    return match_pattern(observations(spark, tables_dir), "id", "ts", "seq",
-                         [("high", high), ("high_again", high)], within_us=PATTERN_WITHIN_US)
+    return high_reading_outcomes(observations(spark, tables_dir))
 
 
 def count_window_pattern(spark: SparkSession, tables_dir: str) -> DataFrame:

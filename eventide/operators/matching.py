@@ -41,7 +41,7 @@ BID_SCHEMA = ("seq long, ts_us long, symbol string, quantity long, price_u long,
 BOOK_SCHEMA = ("symbol string, shares long, buy_u long, ask_u long, last_u long, profit_u long")
 
 
-class _Book:
+class Book:
     """State of one symbol: the position (or None) and the next due time of each chain."""
 
     __slots__ = ("pos", "chains", "tick", "interval")
@@ -143,7 +143,7 @@ def _bid_fold(tick: int, interval: int):
                                    "stock", "ask_u", "last_u", "profit_u", "buy_u", "stock_left")}
             for sym, t, kind, seq, qty, price, first in zip(*(cols[c] for c in FOLD_INPUT)):
                 if sym != symbol:
-                    symbol, book = sym, _Book(tick, interval)
+                    symbol, book = sym, Book(tick, interval)
                 book.advance(t)
                 if kind == POSITION:
                     book.position(qty, price, None if pd.isna(first) else int(first))
@@ -170,7 +170,7 @@ def _bid_fold(tick: int, interval: int):
 
 
 def _book_fold(tick: int, interval: int, as_of_us: int):
-    def snapshot(sym: str, book: _Book, out: dict) -> None:
+    def snapshot(sym: str, book: Book, out: dict) -> None:
         book.advance(as_of_us)
         if book.pos is not None:
             stock, buy, ask, last, profit = book.pos
@@ -188,7 +188,7 @@ def _book_fold(tick: int, interval: int, as_of_us: int):
                 if sym != symbol:
                     if book is not None:
                         snapshot(symbol, book, out)
-                    symbol, book = sym, _Book(tick, interval)
+                    symbol, book = sym, Book(tick, interval)
                 book.advance(t)
                 if kind == POSITION:
                     book.position(qty, price, None if pd.isna(first) else int(first))

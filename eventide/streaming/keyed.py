@@ -29,7 +29,7 @@ from pyspark.sql.streaming.stateful_processor import StatefulProcessor, Stateful
 from eventide.operators.patterns import MATCHED, TIMEOUT
 from eventide.plans import observations as observation_plans
 from eventide.sources.tables import table_path
-from eventide.streaming.runtime import AVAILABLE_NOW, after, feed, read_sink, run
+from eventide.streaming.runtime import AVAILABLE_NOW, after, feed, read_sink, read_state, run
 
 READING_SCHEMA = "seq bigint, id bigint, value bigint"
 LATEST_SCHEMA = "id bigint, value bigint, seq bigint"
@@ -96,8 +96,7 @@ def passed_readings(spark: SparkSession, out: str) -> DataFrame:
 
 def export_latest(spark: SparkSession, checkpoint: str) -> DataFrame:
     """The latest-value state of a stopped query, read from its checkpoint as ``id, value, seq``."""
-    state = (spark.read.format("statestore").option("path", checkpoint)
-             .option("stateVarName", LATEST_STATE).load())
+    state = (read_state(spark, checkpoint, LATEST_STATE))
     return state.select(F.col("key.id").alias("id"), F.col("value.value").alias("value"),
                         F.col("value.seq").alias("seq"))
 
@@ -174,12 +173,27 @@ class TwoStepPattern(StatefulProcessor):
         self.pending = handle.getListState("pending", "ts_us bigint, seq bigint, value bigint")
         self.start = handle.getValueState("start", "ts_us bigint, seq bigint")
         self.seen = handle.getValueState("seen", "seq bigint")
+        self.timer = handle.getValueState("timer", "due bigint")
+
+    def _arm(self, due: int | None, watermark_ms: int) -> None:
+        """Keep one timer per key: the earliest time the watermark must pass to make progress."""
+        current = self.timer.get()[0] if self.timer.exists() else None
+        if current == due:
+            return
+        if current is not None and current > watermark_ms:
+            self.handle.deleteTimer(current)
+        if due is None:
+            self.timer.clear()
+        else:
+            self.handle.registerTimer(due)
+            self.timer.update((due,))
 
     def _outcome(self, key, start, status: str, end_seq) -> Row:
         return Row(id=key[0], start_seq=start[1], start_ts=_instant(start[0]), status=status, end_seq=end_seq)
 
-    def _timer_after(self, us: int) -> None:
-        self.handle.registerTimer(us // 1000 + 1)  # fires once the watermark is past ``us``
+    @staticmethod
+    def _after(us: int) -> int:
+        return us // 1000 + 1  # the first watermark (ms) that is past ``us``
 
     def _settle(self, key, watermark_ms: int) -> Iterator[Row]:
         """Take the buffered rows the watermark has passed, in (ts, seq) order."""
@@ -199,11 +213,13 @@ class TwoStepPattern(StatefulProcessor):
         if start is not None and w_us > start[0] + self.within:
             yield self._outcome(key, start, TIMEOUT, None)  # no next row inside the limit
             start = None
+        dues = [self._after(r[0]) for r in keep[:1]]
         if start is None:
             self.start.clear()
         else:
             self.start.update(start)
-            self._timer_after(start[0] + self.within)
+            dues.append(self._after(start[0] + self.within))
+        self._arm(min(dues) if dues else None, watermark_ms)
         if keep:
             self.pending.put(keep)
         else:
@@ -213,10 +229,7 @@ class TwoStepPattern(StatefulProcessor):
         seen = self.seen.get()[0] if self.seen.exists() else None
         fresh = _fresh(rows, seen)
         if fresh:
-            buffered = [(_micros(r.ts), r.seq, r.value) for r in fresh]
-            self.pending.appendList(buffered)
-            for ts_us, _, _ in buffered:
-                self._timer_after(ts_us)
+            self.pending.appendList([(_micros(r.ts), r.seq, r.value) for r in fresh])
             self.seen.update((fresh[-1].seq,))
         yield from self._settle(key, timerValues.getCurrentWatermarkInMs())
 

@@ -95,3 +95,15 @@ def after(ts_col: str, instant: dt.datetime, margin_us: int = 0):
     """``ts_col >= instant - margin``: a filter on event time that reaches the Parquet scan."""
     bound = instant - dt.timedelta(microseconds=margin_us)
     return F.col(ts_col) >= F.lit(bound).cast("timestamp")
+
+
+def read_state(spark: SparkSession, checkpoint: str, state_var: str) -> DataFrame:
+    """One state variable of a ``transformWithState`` query, as of its last committed batch.
+
+    Reading state needs the session's state-store coordinator, which Spark starts together
+    with the streaming query manager; touching ``spark.streams`` makes sure it exists when
+    the reading session never ran a stream itself.
+    """
+    spark.streams.active  # starts the state-store coordinator if this session has none
+    return (spark.read.format("statestore").option("path", checkpoint)
+            .option("stateVarName", state_var).load())

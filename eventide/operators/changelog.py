@@ -30,6 +30,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from eventide.operators import ordered
 from eventide.operators.asof import asof_scan
@@ -39,13 +40,23 @@ LONG_MAX = 9_223_372_036_854_775_807
 VERSION_SIDE, FACT_SIDE = 0, 1
 
 
+def _nullable(dtype: T.DataType) -> T.DataType:
+    """``dtype`` with every struct field nullable, so values read back from files fit it."""
+    if isinstance(dtype, T.StructType):
+        return T.StructType([T.StructField(f.name, _nullable(f.dataType), True) for f in dtype.fields])
+    return dtype
+
+
 def _pos(arrival: str, side: int, seq: str) -> Column:
     return F.struct(F.col(arrival).alias("arrival"), F.lit(side).alias("side"), F.col(seq).alias("seq"))
 
 
 def joint_watermarks(facts: DataFrame, versions: DataFrame, *, ts: str, seq: str, arrival: str,
-                     rows_per_block: int) -> DataFrame:
-    """Every delivered row with its arrival position ``_p`` and the joint watermark ``_w`` after it."""
+                     rows_per_block: int, carry: tuple = (None, None)) -> DataFrame:
+    """Every delivered row with its arrival position ``_p`` and the joint watermark ``_w`` after it.
+
+    ``carry`` holds the highest fact and version times delivered before these rows (or None).
+    """
     rows = (facts.select(F.lit(FACT_SIDE).alias("_side"), F.col(seq).alias("_seq"), F.col(ts).alias("_ts"),
                          F.col(arrival).alias("_arr"))
             .unionByName(versions.select(F.lit(VERSION_SIDE).alias("_side"), F.col(seq).alias("_seq"),
@@ -56,6 +67,9 @@ def joint_watermarks(facts: DataFrame, versions: DataFrame, *, ts: str, seq: str
                         inclusive=True, out="_mf")
     rows = ordered.scan(rows, F.when(F.col("_side") == VERSION_SIDE, F.col("_ts")), order, how="max",
                         inclusive=True, out="_mv")
+    for name, value in zip(("_mf", "_mv"), carry):
+        if value is not None:
+            rows = rows.withColumn(name, F.greatest(F.col(name), F.lit(value).cast("timestamp")))
     w = F.when(F.col("_mf").isNotNull() & F.col("_mv").isNotNull(), F.least("_mf", "_mv"))
     return rows.select("_side", "_seq", "_ts", F.struct(F.col("_arr").alias("arrival"),
                                                          F.col("_side").alias("side"),
@@ -109,6 +123,23 @@ def asof_changelog(facts: DataFrame, versions: DataFrame, on: str, values: Seque
         F.col(ts).alias("_ub_ts"), F.lit(LONG_MAX).alias("_ub_seq"), F.lit(0).alias("_ub_sub"),
         F.lit(True).alias("_need0"), (~F.col("late")).alias("_need1"),
         null_ver.alias("_a0"), null_ver.alias("_a1"))
+    done = _walk(pending, vers, on, payload, seq=seq, ts=ts, rows_per_block=rows_per_block,
+                 max_rounds=max_rounds).select(seq, "late", "_a0", "_a1")
+    return facts.join(unkeyed.unionByName(done), on=seq, how="inner")
+
+
+WALK_COLUMNS = ("_ub_ts", "_ub_seq", "_ub_sub", "_need0", "_need1")
+
+
+def _walk(pending: DataFrame, vers: DataFrame, on: str, payload: Column, *, seq: str, ts: str,
+          rows_per_block: int, max_rounds: int) -> DataFrame:
+    """Walk each fact down its as-of candidates until each needed answer was delivered in time.
+
+    ``pending`` rows carry ``seq``, the key, the bounds ``_b0`` (arrival) and ``_settle``, the
+    needs ``_need0``/``_need1``, the answers so far ``_a0``/``_a1`` and the walk position
+    ``_ub_*``; other columns pass through. Returns the rows with their answers, walk columns
+    dropped.
+    """
     done_parts = []
     rounds = 0
     candidates = vers
@@ -131,8 +162,7 @@ def asof_changelog(facts: DataFrame, versions: DataFrame, on: str, values: Seque
                 .withColumn("_ub_seq", cand["version_seq"])
                 .withColumn("_ub_sub", F.lit(-1))
                 .drop("_c")).checkpoint()
-        done_parts.append(step.where(~F.col("_need0") & ~F.col("_need1"))
-                          .select(seq, "late", "_a0", "_a1"))
+        done_parts.append(step.where(~F.col("_need0") & ~F.col("_need1")).drop(*WALK_COLUMNS))
         pending = step.where(F.col("_need0") | F.col("_need1"))
         if rounds >= max_rounds or pending.isEmpty():
             break
@@ -140,11 +170,10 @@ def asof_changelog(facts: DataFrame, versions: DataFrame, on: str, values: Seque
         candidates = vers.join(pending.select(on).distinct(), on=on, how="left_semi")
     if not pending.isEmpty():
         raise RuntimeError(f"as-of walk did not finish in {max_rounds} rounds")
-
-    answers = unkeyed
-    for part in done_parts:
+    answers = done_parts[0]
+    for part in done_parts[1:]:
         answers = answers.unionByName(part)
-    return facts.join(answers, on=seq, how="inner")
+    return answers
 
 
 def revisions(answers: DataFrame, render: Callable[[Column], Column], columns: Sequence[str]) -> DataFrame:
@@ -161,3 +190,69 @@ def revisions(answers: DataFrame, render: Callable[[Column], Column], columns: S
         same = same & a.eqNullSafe(b)
     rev1 = answers.where(~F.col("late") & ~same).select(*columns, *second, F.lit(1).alias("revision"), "late")
     return rev0.unionByName(rev1)
+
+
+def changelog_step(facts: DataFrame, versions: DataFrame, seen: DataFrame, pending: DataFrame,
+                   carry: tuple, on: str, values: Sequence[str], *, ts: str = "ts", seq: str = "seq",
+                   arrival: str = "arrival", final: bool = False,
+                   rows_per_block: int = ordered.ROWS_PER_BLOCK, max_rounds: int = 10_000):
+    """One micro-batch of :func:`asof_changelog`, against state carried from earlier batches.
+
+    ``facts`` and ``versions`` are the rows delivered in this batch, free of copies and all
+    arriving after the rows of earlier batches. ``seen`` holds the versions of earlier
+    batches, ``pending`` the earlier facts still waiting to settle (fact columns plus their
+    revision-0 answer ``_a0``), and ``carry`` the highest fact and version times delivered
+    before this batch. With ``final`` the input ends after this batch, so every fact still
+    waiting settles at its end.
+
+    Returns ``(answers, still_pending)``: one answer row per fact that arrived in this batch
+    (``_new``) or settled in it (``_settled``), with the fact columns, ``late``, ``_a0`` and
+    ``_a1``; and the pending table to carry into the next batch.
+    """
+    values = list(values)
+    scratch_root(facts.sparkSession)
+    fact_cols = facts.columns
+    marks = joint_watermarks(facts, versions, ts=ts, seq=seq, arrival=arrival,
+                             rows_per_block=rows_per_block, carry=carry).checkpoint()
+    is_late = F.coalesce(F.col("_w") >= F.col("_ts"), F.lit(False))
+    at_arrival = marks.where(F.col("_side") == FACT_SIDE).select(
+        F.col("_seq").alias(seq), F.col("_p").alias("_b0"), is_late.alias("late"))
+    arrived = facts.select(seq, on, ts).join(at_arrival, on=seq, how="left")
+    asks = (arrived.where(~F.col("late") & F.col(on).isNotNull()).select(F.col(seq).alias("_seq"), F.col(ts).alias("_ts"))
+            .unionByName(pending.select(F.col(seq).alias("_seq"), F.col(ts).alias("_ts"))))
+    settles = settle_points(marks, asks, rows_per_block=rows_per_block).withColumnRenamed("_seq", seq)
+
+    payload = F.struct(*[F.col(v) for v in values], F.col(ts).alias("version_ts"),
+                       F.col(seq).alias("version_seq"), _pos(arrival, VERSION_SIDE, seq).alias("version_pos"))
+    vers = seen.select(*versions.columns).unionByName(versions).where(F.col(on).isNotNull())
+    payload_type = _nullable(vers.select(payload).schema[0].dataType)
+    null_ver = F.lit(None).cast(payload_type)
+    null_pos = F.lit(None).cast(marks.schema["_p"].dataType)
+    settled_now = F.col("_settle").isNotNull() | F.lit(final)
+
+    new = arrived.join(settles, on=seq, how="left")
+    walk_new = new.where(F.col(on).isNotNull()).select(
+        seq, on, "late", "_b0", "_settle", F.col(ts).alias("_ub_ts"), F.lit(LONG_MAX).alias("_ub_seq"),
+        F.lit(0).alias("_ub_sub"), F.lit(True).alias("_need0"), (~F.col("late") & settled_now).alias("_need1"),
+        null_ver.alias("_a0"), null_ver.alias("_a1"), F.lit(True).alias("_new"))
+    old = pending.join(settles, on=seq, how="left")
+    walk_old = old.where(settled_now).select(
+        seq, on, F.lit(False).alias("late"), null_pos.alias("_b0"), "_settle", F.col(ts).alias("_ub_ts"),
+        F.lit(LONG_MAX).alias("_ub_seq"), F.lit(0).alias("_ub_sub"), F.lit(False).alias("_need0"),
+        F.lit(True).alias("_need1"), F.col("_a0").cast(payload_type).alias("_a0"), null_ver.alias("_a1"), F.lit(False).alias("_new"))
+    walking = walk_new.unionByName(walk_old).withColumn("_settled", F.col("_need1"))
+    keys = walking.select(on).distinct()
+    walked = _walk(walking, vers.join(keys, on=on, how="left_semi"), on, payload, seq=seq, ts=ts,
+                   rows_per_block=rows_per_block, max_rounds=max_rounds)
+
+    unkeyed = new.where(F.col(on).isNull()).select(
+        seq, "late", null_ver.alias("_a0"), null_ver.alias("_a1"), F.lit(True).alias("_new"),
+        F.lit(False).alias("_settled"))
+    results = walked.select(seq, "late", "_a0", "_a1", "_new", "_settled").unionByName(unkeyed)
+    columns = facts.unionByName(pending.select(*fact_cols))
+    answers = columns.join(results, on=seq, how="inner")
+    waiting_new = (walked.where(F.col("_new") & ~F.col("late") & ~F.col("_settled")).select(seq, "_a0")
+                   .join(facts, on=seq, how="inner"))
+    still = waiting_new.select(*fact_cols, "_a0").unionByName(
+        old.where(~settled_now).select(*fact_cols, F.col("_a0").cast(payload_type).alias("_a0")))
+    return answers, still

@@ -57,7 +57,7 @@ def prune_versions_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     return kept.select("seq", "ts", "arrival", "customer_id", "customer_info")
 
 
-def _render(version):
+def render_version(version):
     matched = version.isNotNull()
     return [F.when(matched, version["customer_info"]).otherwise(F.lit(NO_CUSTOMER)).alias("customer_info"),
             version["version_ts"].alias("version_ts")]
@@ -67,7 +67,7 @@ def asof_changelog_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each trade enriched on arrival, and corrected once when the watermark passes if needed."""
     trades = load_trades(spark, tables_dir).select(*TRADE_COLS, "arrival")
     answers = asof_changelog(trades, load_versions(spark, tables_dir), "customer_id", ["customer_info"])
-    rows = revisions(answers, _render, TRADE_COLS)
+    rows = revisions(answers, render_version, TRADE_COLS)
     return rows.select(*TRADE_COLS, "customer_info", "version_ts", F.col("revision").cast("int"))
 
 
@@ -75,7 +75,7 @@ def enrichment_quality_by_customer(spark: SparkSession, tables_dir: str) -> Data
     """Per customer: trades, corrected trades, trades left unmatched and late trades."""
     trades = load_trades(spark, tables_dir).select(*TRADE_COLS, "arrival")
     answers = asof_changelog(trades, load_versions(spark, tables_dir), "customer_id", ["customer_info"])
-    rows = revisions(answers, _render, TRADE_COLS)
+    rows = revisions(answers, render_version, TRADE_COLS)
     per_trade = rows.groupBy("customer_id", "seq").agg(
         F.max("revision").alias("_top"),
         F.max_by("version_ts", "revision").alias("_final_ts"),

@@ -165,9 +165,10 @@ def close_alerts(spark: SparkSession, out: str, checkpoint: str, timeout_ms: int
             current = (int(o["a"]), int(o["b"]), bool(o["followed"]))
         events = sorted((int(a), int(b)) for a, b in pdf.loc[pdf["kind"] == 1, ["a", "b"]].itertuples(index=False))
         alerts, _ = fold(current, events, timeout_us, None)
-        return pd.DataFrame({"device_id": [device] * len(alerts),
-                             "anchor_ts": [pd.Timestamp(_instant(a)) for a, _ in alerts],
-                             "deadline": [pd.Timestamp(_instant(d)) for _, d in alerts]})
+        # explicit types, so a device without alerts still gives well-typed empty columns
+        return pd.DataFrame({"device_id": pd.Series([device] * len(alerts), dtype="int64"),
+                             "anchor_ts": pd.to_datetime([a for a, _ in alerts], unit="us", utc=True),
+                             "deadline": pd.to_datetime([d for _, d in alerts], unit="us", utc=True)})
 
     state.groupBy("device_id").applyInPandas(finish, ALERT_SCHEMA).write.mode("overwrite").parquet(f"{out}/closed")
 

@@ -66,12 +66,16 @@ def person_ips(spark: SparkSession, tables_dir: str) -> DataFrame:
     return persons(spark, tables_dir).select("id", ipv4_normalized(F.col("ip")).alias("ip"))
 
 
-def new_files_listed(entries: DataFrame, watched: str, start: dt.datetime) -> DataFrame:
-    """Names of visible, non-empty files created in ``watched`` (not below it) after ``start``."""
+def new_files_listed(entries: DataFrame, watched: str, start: dt.datetime, unique: bool = True) -> DataFrame:
+    """Names of visible, non-empty files created in ``watched`` (not below it) after ``start``.
+
+    With ``unique`` each name appears once; without, once per listing entry.
+    """
     keep = ((F.col("dir") == watched) & ~F.col("is_dir") & (F.col("size_bytes") > 0)
             & (F.col("created") > F.lit(start)) & ~F.col("name").startswith("_")
             & ~F.col("name").startswith("."))
-    return entries.where(keep).select(F.col("name").alias("file_name")).distinct()
+    names = entries.where(keep).select(F.col("name").alias("file_name"))
+    return names.distinct() if unique else names
 
 
 def new_file_feed_listing(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -109,3 +109,27 @@ def test_latest_value_state_export_and_seed(spark, tmp_path):
         keyed.latest_value_stream(spark, second, f"{second}/out", f"{second}/ckpt", initial=seed, timeout_s=300)
     final = keyed.export_latest(spark, f"{second}/ckpt").where(F.col("id").isin(1, 2))
     assert {(r.id, r.value, r.seq) for r in final.collect()} == {(1, 10, 7), (2, 999, 9)}
+
+
+def test_folder_watch_emits_new_visible_files_once(spark, tmp_path):
+    import os
+    import time
+
+    from eventide.streaming import files
+
+    folder = tmp_path / "landing"
+    folder.mkdir()
+    (folder / "old.csv").write_text("x")
+    os.utime(folder / "old.csv", (0, 0))                 # created long before the start
+    start = dt.datetime.now(dt.timezone.utc) - dt.timedelta(seconds=1)
+    (folder / "bids 1+2.csv").write_text("a,1,2")        # blank and plus in the name
+    (folder / "empty.csv").write_text("")                # empty: skipped
+    (folder / "_partial.csv").write_text("a")            # hidden by the file source
+    (folder / ".tmp.csv").write_text("a")
+    out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
+    files.folder_stream(spark, str(folder), out, ckpt, start, timeout_s=300)
+    time.sleep(1.1)
+    (folder / "zürich.csv").write_text("b,2,3")          # non-ASCII name, lands after a restart
+    files.folder_stream(spark, str(folder), out, ckpt, start, timeout_s=300)
+    names = sorted(r.file_name for r in files.new_names(spark, out).collect())
+    assert names == ["bids 1+2.csv", "zürich.csv"]

@@ -184,6 +184,18 @@ def book_state(spark: SparkSession, checkpoint: str) -> DataFrame:
                         price("last").alias("last_price"), price("profit").alias("profit"))
 
 
+def lookup_positions(spark: SparkSession, checkpoint: str, symbols: DataFrame, out: str) -> DataFrame:
+    """Positions of the listed ``symbols`` from the engine's last committed batch.
+
+    Works while the engine runs: the state reader sees only committed batches. Symbols
+    without a position (unknown, or sold out) are omitted. The book is written to
+    ``out/book`` before the lookup joins it, since the state source is read only once.
+    """
+    book_state(spark, checkpoint).write.mode("overwrite").parquet(f"{out}/book")
+    book = spark.read.parquet(f"{out}/book")
+    return book.join(symbols.select("symbol").distinct(), on="symbol", how="left_semi")
+
+
 def close_engine(spark: SparkSession, landing_root: str, out: str, checkpoint: str) -> None:
     """At end of input: the fills of events still held back by the watermark.
 

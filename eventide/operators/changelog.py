@@ -176,17 +176,19 @@ def _walk(pending: DataFrame, vers: DataFrame, on: str, payload: Column, *, seq:
     return answers
 
 
-def revisions(answers: DataFrame, render: Callable[[Column], Column], columns: Sequence[str]) -> DataFrame:
+def revisions(answers: DataFrame, render: Callable[[Column], Column], columns: Sequence[str],
+              decides: int = 1) -> DataFrame:
     """Revision rows from per-fact answers.
 
-    ``render`` turns a matched-version struct (or null) into the output columns; revision 1
-    is emitted when a non-late fact's rendered columns differ (nulls compare equal).
+    ``render`` turns a matched-version struct (or null) into the output columns; the first
+    ``decides`` of them decide a correction: revision 1 is emitted when a non-late fact's
+    answer at settlement differs from its first answer in those columns (nulls compare equal).
     """
     first = render(F.col("_a0"))
     second = render(F.col("_a1"))
     rev0 = answers.select(*columns, *first, F.lit(0).alias("revision"), "late")
     same = F.lit(True)
-    for a, b in zip(first, second):
+    for a, b in list(zip(first, second))[:decides]:
         same = same & a.eqNullSafe(b)
     rev1 = answers.where(~F.col("late") & ~same).select(*columns, *second, F.lit(1).alias("revision"), "late")
     return rev0.unionByName(rev1)

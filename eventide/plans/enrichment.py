@@ -58,6 +58,8 @@ def prune_versions_query(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def render_version(version):
+    """A matched version (or null) as ``customer_info`` (the default text when none) and
+    ``version_ts``; the first column alone decides whether an answer changed."""
     matched = version.isNotNull()
     return [F.when(matched, version["customer_info"]).otherwise(F.lit(NO_CUSTOMER)).alias("customer_info"),
             version["version_ts"].alias("version_ts")]
@@ -113,3 +115,57 @@ SELECT seq, ts, arrival, customer_id, customer_info FROM v WHERE ts >= TIMESTAMP
 UNION ALL
 SELECT seq, ts, arrival, customer_id, customer_info FROM r WHERE rn = 1
 """
+
+
+# The changelog replayed in arrival order (versions first at equal arrival, then seq): the
+# joint watermark after each row, each trade's settle point (the first position where the
+# watermark reaches its time) and the versions delivered by its arrival and by that point.
+ASOF_CHANGELOG_SQL = f"""
+WITH t AS (SELECT DISTINCT * FROM trades),
+v AS (SELECT DISTINCT * FROM customer_versions),
+r AS (SELECT 1 AS side, seq, ts, arrival FROM t UNION ALL SELECT 0 AS side, seq, ts, arrival FROM v),
+m AS (SELECT *, row_number() OVER o AS pos,
+             max(CASE WHEN side = 1 THEN ts END) OVER (o ROWS UNBOUNDED PRECEDING) AS mf,
+             max(CASE WHEN side = 0 THEN ts END) OVER (o ROWS UNBOUNDED PRECEDING) AS mv
+      FROM r WINDOW o AS (ORDER BY arrival, side, seq)),
+w AS (SELECT *, CASE WHEN mf IS NOT NULL AND mv IS NOT NULL THEN least(mf, mv) END AS wm FROM m),
+f AS (SELECT t.*, w.pos AS b0, coalesce(w.wm >= t.ts, false) AS late FROM t JOIN w ON w.side = 1 AND w.seq = t.seq),
+curve AS (SELECT wm, min(pos) AS pos FROM w WHERE wm IS NOT NULL GROUP BY wm),
+s AS (SELECT f.seq, (SELECT min(c.pos) FROM curve c WHERE c.wm >= f.ts) AS sp FROM f WHERE NOT f.late),
+vp AS (SELECT v.*, w.pos AS vpos FROM v JOIN w ON w.side = 0 AND w.seq = v.seq WHERE v.customer_id IS NOT NULL),
+a0 AS (SELECT * FROM (
+         SELECT f.seq, vp.customer_info AS info, vp.ts AS vts,
+                row_number() OVER (PARTITION BY f.seq ORDER BY vp.ts DESC, vp.seq DESC) AS rn
+         FROM f JOIN vp ON vp.customer_id = f.customer_id AND vp.ts <= f.ts AND vp.vpos < f.b0) WHERE rn = 1),
+a1 AS (SELECT * FROM (
+         SELECT f.seq, vp.customer_info AS info, vp.ts AS vts,
+                row_number() OVER (PARTITION BY f.seq ORDER BY vp.ts DESC, vp.seq DESC) AS rn
+         FROM f JOIN s ON s.seq = f.seq
+         JOIN vp ON vp.customer_id = f.customer_id AND vp.ts <= f.ts AND (s.sp IS NULL OR vp.vpos <= s.sp)) WHERE rn = 1),
+e AS (SELECT f.*, CASE WHEN a0.seq IS NULL THEN '{NO_CUSTOMER}' ELSE a0.info END AS info0, a0.vts AS vts0,
+             CASE WHEN a1.seq IS NULL THEN '{NO_CUSTOMER}' ELSE a1.info END AS info1, a1.vts AS vts1
+      FROM f LEFT JOIN a0 ON a0.seq = f.seq LEFT JOIN a1 ON a1.seq = f.seq)
+SELECT seq, trade_id, ts, customer_id, trade_info, info0 AS customer_info, vts0 AS version_ts, 0 AS revision FROM e
+UNION ALL
+SELECT seq, trade_id, ts, customer_id, trade_info, info1, vts1, 1 FROM e
+WHERE NOT late AND info1 IS DISTINCT FROM info0
+"""
+
+ENRICHMENT_QUALITY_BY_CUSTOMER_SQL = f"""
+WITH c AS ({ASOF_CHANGELOG_SQL}),
+lt AS (SELECT seq, late FROM (
+         SELECT t.seq, coalesce(w.wm >= t.ts, false) AS late FROM (SELECT DISTINCT * FROM trades) t
+         JOIN (SELECT seq, wm FROM (
+                 SELECT side, seq, CASE WHEN mf IS NOT NULL AND mv IS NOT NULL THEN least(mf, mv) END AS wm FROM (
+                   SELECT side, seq,
+                          max(CASE WHEN side = 1 THEN ts END) OVER (o ROWS UNBOUNDED PRECEDING) AS mf,
+                          max(CASE WHEN side = 0 THEN ts END) OVER (o ROWS UNBOUNDED PRECEDING) AS mv
+                   FROM (SELECT 1 AS side, seq, ts, arrival FROM (SELECT DISTINCT * FROM trades)
+                         UNION ALL SELECT 0, seq, ts, arrival FROM (SELECT DISTINCT * FROM customer_versions))
+                   WINDOW o AS (ORDER BY arrival, side, seq))) WHERE side = 1) w ON w.seq = t.seq)),
+p AS (SELECT customer_id, seq, max(revision) AS top, arg_max(version_ts, revision) AS final_ts FROM c
+      GROUP BY customer_id, seq)
+SELECT p.customer_id, count(*) AS trades, count(*) FILTER (WHERE top = 1) AS corrected,
+       count(*) FILTER (WHERE final_ts IS NULL) AS unmatched, count(*) FILTER (WHERE lt.late) AS late
+FROM p JOIN lt ON lt.seq = p.seq GROUP BY p.customer_id
+"""

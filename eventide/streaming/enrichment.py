@@ -82,9 +82,7 @@ def _fresh(rows: DataFrame, carry, edge: str) -> DataFrame:
 
 def _revision_rows(answers: DataFrame) -> DataFrame:
     first, second = render_version(F.col("_a0")), render_version(F.col("_a1"))
-    same = F.lit(True)
-    for a, b in zip(first, second):
-        same = same & a.eqNullSafe(b)
+    same = first[0].eqNullSafe(second[0])  # only the customer text decides a correction
     rev0 = answers.where("_new").select(*TRADE_COLS, *first, F.lit(0).alias("revision"))
     rev1 = (answers.where(F.col("_settled") & ~F.col("late") & ~same)
             .select(*TRADE_COLS, *second, F.lit(1).alias("revision")))

@@ -26,15 +26,20 @@ reads the state of the batches before it and rewrites its own output:
 
 from __future__ import annotations
 
+import bisect
+import datetime as dt
+from collections.abc import Iterator
+
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
-from eventide.operators.changelog import changelog_step
-from eventide.plans.enrichment import TRADE_COLS, render_version
+from eventide.operators.changelog import LONG_MAX, changelog_step
+from eventide.plans.enrichment import NO_CUSTOMER, TRADE_COLS, render_version
 from eventide.sources.tables import SCHEMAS, table_path
-from eventide.streaming.runtime import AVAILABLE_NOW, feed, read_batches, run, write_batch
+from eventide.streaming.runtime import AVAILABLE_NOW, feed, read_batches, read_sink, run, write_batch
 
 FACT_COLS = [*TRADE_COLS, "arrival"]
 VERSION_COLS = ["seq", "ts", "arrival", "customer_id", "customer_info"]
@@ -122,6 +127,20 @@ def _step(spark: SparkSession, out: str, batch_id: int, facts: DataFrame, versio
     versions.unpersist()
 
 
+EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
+
+
+def _micros(t: dt.datetime) -> int:
+    if t.tzinfo is None:
+        t = t.replace(tzinfo=dt.timezone.utc)
+    d = t - EPOCH
+    return (d.days * 86_400 + d.seconds) * 1_000_000 + d.microseconds
+
+
+def _instant(us: int) -> dt.datetime:
+    return EPOCH + dt.timedelta(microseconds=us)
+
+
 def _greatest(a, b):
     if a is None:
         return b
@@ -161,3 +180,100 @@ def close_enrichment(spark: SparkSession, out: str) -> None:
 
 def enriched_rows(spark: SparkSession, out: str) -> DataFrame:
     return read_batches(spark, f"{out}/rows", ROW_SCHEMA).unionByName(read_batches(spark, f"{out}/closed", ROW_SCHEMA))
+
+
+# ---- enrichment that passes late rows on ------------------------------------------------------
+
+LATE_ROW_SCHEMA = ("seq bigint, trade_id bigint, ts timestamp, customer_id bigint, trade_info string, "
+                   "customer_info string, version_ts timestamp, revision int")
+DAY_US = 86_400_000_000
+
+
+class LateRowEnrichment(StatefulProcessor):
+    """Per customer: versions and recent trades; no rows are dropped as late.
+
+    A trade gets revision 0 from the versions the key has received. A version, on time or
+    late, is applied at once to the retained trades whose answer it changes (those at or
+    after its time and before the key's next newer version), each getting its next
+    revision, so its effect leaves with the key's next call. Trades older than ``retain_us``
+    behind the key's newest trade, and versions no retained or later trade can match, are
+    dropped from state.
+    """
+
+    def __init__(self, retain_us: int = DAY_US):
+        self.retain = retain_us
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.versions = handle.getListState("versions", "ts_us bigint, seq bigint, info string")
+        self.trades = handle.getListState(
+            "trades", "ts_us bigint, seq bigint, trade_id bigint, trade_info string, info string, "
+                      "vts_us bigint, revision int")
+
+    @staticmethod
+    def _answer(versions: list, ts_us: int):
+        """The newest version at or before ``ts_us`` (versions sorted by (ts, seq)), or None."""
+        i = bisect.bisect_right(versions, (ts_us, LONG_MAX)) - 1
+        return versions[i] if i >= 0 else None
+
+    def _row(self, key, t: list) -> Row:
+        return Row(seq=t[1], trade_id=t[2], ts=_instant(t[0]), customer_id=key[0], trade_info=t[3],
+                   customer_info=t[4], version_ts=None if t[5] is None else _instant(t[5]), revision=t[6])
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
+        versions = sorted(tuple(v) for v in self.versions.get()) if self.versions.exists() else []
+        trades = {t[1]: list(t) for t in self.trades.get()} if self.trades.exists() else {}
+        known = {v[1] for v in versions}
+        incoming = sorted(rows, key=lambda r: (r.arrival, r.side, r.seq))
+        for r in incoming:
+            ts_us = _micros(r.ts)
+            if r.side == 0:
+                if key[0] is None or r.seq in known:
+                    continue
+                known.add(r.seq)
+                bisect.insort(versions, (ts_us, r.seq, r.customer_info))
+                for t in trades.values():  # retained trades this version now answers
+                    if t[0] < ts_us:
+                        continue
+                    v = self._answer(versions, t[0])
+                    if v is None or v[1] != r.seq:
+                        continue
+                    changed = t[4] != v[2]
+                    t[4], t[5] = v[2], v[0]
+                    if changed:
+                        t[6] += 1
+                        yield self._row(key, t)
+                continue
+            if r.seq in trades:
+                continue
+            v = self._answer(versions, ts_us) if key[0] is not None else None
+            t = [ts_us, r.seq, r.trade_id, r.trade_info, v[2] if v else NO_CUSTOMER, v[0] if v else None, 0]
+            trades[r.seq] = t
+            yield self._row(key, t)
+        if trades:
+            horizon = max(t[0] for t in trades.values()) - self.retain
+            kept = [tuple(t) for t in trades.values() if t[0] >= horizon]
+            self.trades.put(kept)
+            oldest = min(t[0] for t in kept)
+            i = bisect.bisect_right(versions, (oldest, LONG_MAX)) - 1
+            versions = versions[max(i, 0):]
+        if versions:
+            self.versions.put(versions)
+
+    def close(self) -> None:
+        pass
+
+
+def late_rows_stream(spark: SparkSession, landing_root: str, out: str, checkpoint: str,
+                     retain_us: int = DAY_US, trigger: str = AVAILABLE_NOW,
+                     timeout_s: float | None = None) -> StreamingQuery:
+    """Enrichment that keeps late trades and versions; every revision goes to ``out``."""
+    tagged = _tagged(spark, landing_root).select(F.col("_side").alias("side"), "seq", "ts", "arrival",
+                                                  "customer_id", "trade_id", "trade_info", "customer_info")
+    enriched = tagged.groupBy("customer_id").transformWithState(
+        LateRowEnrichment(retain_us), LATE_ROW_SCHEMA, "Append", "None")
+    writer = enriched.writeStream.outputMode("append").format("parquet").option("path", out)
+    return run(writer, checkpoint, trigger, "late_row_enrichment", timeout_s)
+
+
+def late_row_revisions(spark: SparkSession, out: str) -> DataFrame:
+    return read_sink(spark, out, LATE_ROW_SCHEMA)

@@ -102,23 +102,27 @@ def scan(df: DataFrame, value: Column, order: Sequence[str | Column], *,
     base = df.withColumn("_sv", value)
     within = base.withColumn("_in", inner.over(w))
 
+    # block summaries come from the windowed rows, which are already partitioned by block, so
+    # the input is shuffled once and read once
     pos = F.struct(*cols)
     if how == "last":
-        # every block gets a summary row, so blocks without values still receive a carry
         rank = F.when(F.col("_sv").isNotNull(), pos)
         pick = F.min_by("_sv", rank) if reverse else F.max_by("_sv", rank)
-        summary = base.groupBy(*part).agg(pick.alias("_bv"))
+        summary = within.groupBy(*part).agg(pick.alias("_bv"))
     elif how == "max":
-        summary = base.groupBy(*part).agg(F.max("_sv").alias("_bv"))
+        summary = within.groupBy(*part).agg(F.max("_sv").alias("_bv"))
     else:
-        summary = base.groupBy(*part).agg(F.sum("_sv").alias("_bv"))
+        summary = within.groupBy(*part).agg(F.sum("_sv").alias("_bv"))
     bsort = F.col(block).desc() if reverse else F.col(block).asc()
     wb = Window.partitionBy(*keys).orderBy(bsort).rowsBetween(Window.unboundedPreceding, -1)
     carry_fn = {"last": F.last("_bv", ignorenulls=True), "max": F.max("_bv"),
                 "sum": F.sum("_bv")}[how]
-    carry = summary.withColumn("_carry", carry_fn.over(wb)).select(*part, "_carry")
+    # only blocks after the first block of a split key receive a carry: at most
+    # rows / rows_per_block of them, so the carry table is small enough to broadcast
+    carry = (summary.withColumn("_carry", carry_fn.over(wb)).where(F.col("_carry").isNotNull())
+             .select(*part, "_carry"))
 
-    joined = within.join(carry, on=part, how="left")
+    joined = within.join(F.broadcast(carry), on=part, how="left")
     if how == "last":
         result = F.coalesce(F.col("_in"), F.col("_carry"))
     elif how == "max":

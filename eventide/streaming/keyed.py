@@ -148,6 +148,32 @@ def count_windows_output(spark: SparkSession, out: str) -> DataFrame:
     return read_sink(spark, out, WINDOW_SCHEMA)
 
 
+PATTERN_OVER_WINDOWS_SCHEMA = "id bigint, window_index bigint, status string"
+
+
+def count_window_pattern_stream(spark: SparkSession, landing_root: str, out: str, checkpoint: str,
+                                step=None, size: int = 10, trigger: str = AVAILABLE_NOW,
+                                timeout_s: float | None = None) -> StreamingQuery:
+    """Per-id count windows of ``size`` as events, matched by a one-step pattern.
+
+    ``step`` is a predicate over a window event (``id, window_index, first_seq, last_seq,
+    window_values``); the default accepts none. A one-step pattern without a time limit
+    matches every event that passes its step and never times out, so outcomes follow each
+    window as soon as it is complete.
+    """
+    step = F.lit(False) if step is None else step
+    readings = feed(spark, table_path(landing_root, "observations"), "observations").select("seq", "id", "value")
+    windows = readings.groupBy("id").transformWithState(CountWindows(size), WINDOW_SCHEMA, "Append", "None")
+    outcomes = windows.where(F.coalesce(step, F.lit(False))).select("id", "window_index",
+                                                                    F.lit(MATCHED).alias("status"))
+    writer = outcomes.writeStream.outputMode("append").format("parquet").option("path", out)
+    return run(writer, checkpoint, trigger, "count_window_pattern", timeout_s)
+
+
+def pattern_over_windows_output(spark: SparkSession, out: str) -> DataFrame:
+    return read_sink(spark, out, PATTERN_OVER_WINDOWS_SCHEMA)
+
+
 # ---- two-step pattern with event-time timeouts ----------------------------------------------
 
 def _micros(t: dt.datetime) -> int:

@@ -133,3 +133,13 @@ def test_folder_watch_emits_new_visible_files_once(spark, tmp_path):
     files.folder_stream(spark, str(folder), out, ckpt, start, timeout_s=300)
     names = sorted(r.file_name for r in files.new_names(spark, out).collect())
     assert names == ["bids 1+2.csv", "zürich.csv"]
+
+
+def test_pattern_over_count_windows_reports_matches(spark, tmp_path):
+    root, out, ckpt = str(tmp_path / "landing"), str(tmp_path / "out"), str(tmp_path / "ckpt")
+    step = F.element_at("window_values", 1) >= 0     # the window's first value is not negative
+    for landing in land(spark, root, "observations", READINGS):
+        keyed.count_window_pattern_stream(spark, landing, out, ckpt, step=step, size=5, timeout_s=300)
+    got = sorted(tuple(r) for r in keyed.pattern_over_windows_output(spark, out).collect())
+    # id 1 has five readings (one window), id 3 twelve (two windows), id 2 four (none)
+    assert got == [(1, 0, "matched"), (3, 0, "matched"), (3, 1, "matched")]

@@ -143,3 +143,51 @@ def test_pattern_over_count_windows_reports_matches(spark, tmp_path):
     got = sorted(tuple(r) for r in keyed.pattern_over_windows_output(spark, out).collect())
     # id 1 has five readings (one window), id 3 twelve (two windows), id 2 four (none)
     assert got == [(1, 0, "matched"), (3, 0, "matched"), (3, 1, "matched")]
+
+
+# made-up customers and trades for the test; arrival order is what matters
+TRADES_AND_VERSIONS = {
+    "customer_versions": [
+        [(1, at(0), at(0.1), 10, "alice v1"),
+         (2, at(5), at(5.1), 20, "bob v1"),
+         (3, at(5), at(5.2), 20, "bob v1 same time")],          # same ts: the higher seq wins
+        [(4, at(8), at(30), 10, "alice v2 (late)"),              # arrives after the trade at 9 s
+         (5, at(40), at(40.1), 10, "alice v3"),
+         (5, at(40), at(40.1), 10, "alice v3")],                 # a redelivered copy
+    ],
+    "trades": [
+        [(1, at(9), at(9.1), 100, 10, "BUY 1 X @ 1.00"),
+         (2, at(6), at(6.2), 101, 20, "SELL 2 Y @ 2.00"),
+         (3, at(7), at(7.3), 102, None, "no customer")],
+        [(4, at(2), at(35), 103, 10, "late trade"),              # its time is behind the watermark
+         (5, at(41), at(41.2), 104, 10, "BUY 3 X @ 1.10")],
+    ],
+}
+
+
+def test_enrichment_stream_equals_batch_changelog(spark, tmp_path):
+    from eventide.operators.changelog import asof_changelog, revisions
+    from eventide.plans.enrichment import TRADE_COLS, render_version
+    from eventide.streaming import enrichment
+
+    root, out, ckpt = str(tmp_path / "landing"), str(tmp_path / "out"), str(tmp_path / "ckpt")
+    for i in range(2):
+        for table in ("customer_versions", "trades"):
+            for _ in land(spark, root, table, [TRADES_AND_VERSIONS[table][i]]):
+                pass
+        enrichment.enrichment_stream(spark, root, out, ckpt, timeout_s=300)
+    enrichment.close_enrichment(spark, out)
+    got = oracle.spark_rows(enrichment.enriched_rows(spark, out))
+
+    trades = spark.read.parquet(table_path(root, "trades")).distinct()
+    versions = spark.read.parquet(table_path(root, "customer_versions")).distinct()
+    answers = asof_changelog(trades.select(*TRADE_COLS, "arrival"), versions, "customer_id", ["customer_info"])
+    want = revisions(answers, render_version, TRADE_COLS).drop("late")
+    assert not oracle.diff(got, oracle.spark_rows(want)), oracle.diff(got, oracle.spark_rows(want))
+    by_trade = {}
+    for r in got:
+        by_trade.setdefault(r[0], {})[r[-1]] = r[5]
+    assert by_trade[1] == {0: "alice v1", 1: "alice v2 (late)"}   # corrected once
+    assert by_trade[2] == {0: "bob v1 same time"}
+    assert by_trade[4] == {0: "alice v1"}                         # late: enriched once
+    assert by_trade[3] == {0: "No customer info available"}

@@ -54,12 +54,14 @@ def asof_join(facts: DataFrame, versions: DataFrame, on: str, values: Sequence[s
 
 def asof_scan(facts: DataFrame, versions: DataFrame, on: str, fact_order: Sequence[Column],
               version_order: Sequence[Column], payload: Column, *,
-              rows_per_block: int = ordered.ROWS_PER_BLOCK, out: str = "_match") -> DataFrame:
+              rows_per_block: int = ordered.ROWS_PER_BLOCK, out: str = "_match",
+              hot: DataFrame | None = None) -> DataFrame:
     """The general form: each fact gets the payload of the last version before it.
 
     Facts and versions are ordered per key by the given order tuples (same length, same
     types); a version counts for a fact when it sorts before it. Facts keep all their
-    columns and gain ``out``. Keys must be non-null.
+    columns and gain ``out``. Keys must be non-null. ``hot`` may pass a hot-key table (see
+    :func:`eventide.operators.ordered.hot_keys`) computed over a superset of both inputs.
     """
     fact_cols = facts.columns
     n = len(fact_order)
@@ -69,7 +71,7 @@ def asof_scan(facts: DataFrame, versions: DataFrame, on: str, fact_order: Sequen
     ver = versions.select(F.col(on), *[c.alias(f"_o{i}") for i, c in enumerate(version_order)],
                           payload.alias("_pl"), F.lit(0).alias("_side"))
     both = fac.unionByName(ver, allowMissingColumns=True)
-    both = ordered.key_blocks(both, [on], F.unix_micros(F.col("_o0")), rows_per_block)
+    both = ordered.key_blocks(both, [on], F.unix_micros(F.col("_o0")), rows_per_block, hot=hot)
     scanned = ordered.scan(both, F.col("_pl"), [f"_o{i}" for i in range(n)] + ["_side"], keys=[on],
                            how="last", inclusive=True, out=out)
     return scanned.where(F.col("_side") == 1).select(*fact_cols, out)

@@ -143,12 +143,17 @@ def _walk(pending: DataFrame, vers: DataFrame, on: str, payload: Column, *, seq:
     done_parts = []
     rounds = 0
     candidates = vers
+    # later rounds walk subsets of the first round's rows, so its hot keys serve them all;
+    # the table is tiny and materialized once
+    order = pending.select(on, F.unix_micros("_ub_ts").alias("_t")).unionByName(
+        vers.select(on, F.unix_micros(ts).alias("_t")))
+    hot = ordered.hot_keys(order, [on], F.col("_t"), rows_per_block).checkpoint()
     while True:
         rounds += 1
         matched = asof_scan(pending, candidates, on,
                             [F.col("_ub_ts"), F.col("_ub_seq"), F.col("_ub_sub")],
                             [F.col(ts), F.col(seq), F.lit(0)], payload,
-                            rows_per_block=rows_per_block, out="_c")
+                            rows_per_block=rows_per_block, out="_c", hot=hot)
         cand = F.col("_c")
         in0 = F.col("_need0") & (cand.isNull() | (cand["version_pos"] <= F.col("_b0")))
         in1 = F.col("_need1") & (cand.isNull() | F.col("_settle").isNull()

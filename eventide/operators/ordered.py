@@ -33,24 +33,36 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def hot_keys(df: DataFrame, keys: Sequence[str], order_value: Column,
+             rows_per_block: int = ROWS_PER_BLOCK) -> DataFrame:
+    """Keys with more than ``rows_per_block`` rows, with the slicing of their order values.
+
+    At most ``rows / rows_per_block`` rows, which bounds what :func:`key_blocks` broadcasts.
+    """
+    keys = list(keys)
+    return (df.groupBy(*keys)
+            .agg(F.count(F.lit(1)).alias("_n"),
+                 F.min(order_value).alias("_lo"),
+                 F.max(order_value).alias("_hi"))
+            .where(F.col("_n") > rows_per_block)
+            .select(*keys, "_lo",
+                    (F.floor((F.col("_hi") - F.col("_lo")) * F.lit(rows_per_block) / F.col("_n"))
+                     + 1).cast("long").alias("_width")))
+
+
 def key_blocks(df: DataFrame, keys: Sequence[str], order_value: Column,
-               rows_per_block: int = ROWS_PER_BLOCK, name: str = BLOCK) -> DataFrame:
+               rows_per_block: int = ROWS_PER_BLOCK, name: str = BLOCK,
+               hot: DataFrame | None = None) -> DataFrame:
     """Add a block number that splits hot keys into slices of ``order_value``.
 
     ``order_value`` must be a numeric expression that never decreases along the key's order
     (for example ``unix_micros(ts)``). Keys with at most ``rows_per_block`` rows get block 0.
-    The table of hot keys has at most ``rows / rows_per_block`` rows, which bounds what is
-    broadcast.
+    ``hot`` may pass a table from :func:`hot_keys` computed over a superset of ``df``: any
+    cut of a key's order into slices gives the same scan results, so it stays correct.
     """
     keys = list(keys)
-    hot = (df.groupBy(*keys)
-           .agg(F.count(F.lit(1)).alias("_n"),
-                F.min(order_value).alias("_lo"),
-                F.max(order_value).alias("_hi"))
-           .where(F.col("_n") > rows_per_block)
-           .select(*keys, "_lo",
-                   (F.floor((F.col("_hi") - F.col("_lo")) * F.lit(rows_per_block) / F.col("_n"))
-                    + 1).cast("long").alias("_width")))
+    if hot is None:
+        hot = hot_keys(df, keys, order_value, rows_per_block)
     joined = df.join(F.broadcast(hot), on=keys, how="left")
     block = F.when(F.col("_width").isNull(), F.lit(0).cast("long")).otherwise(
         F.floor((order_value - F.col("_lo")) / F.col("_width")).cast("long"))

@@ -17,7 +17,8 @@ position deleted with its profit). Ticks emit nothing, so they are applied lazil
 next event rather than by timers; event-time timers only release buffered events.
 
 The book is ordinary keyed state, so :func:`book_state` reads it from the checkpoint while
-the engine runs or after it stopped, for position lookups.
+the engine runs or after it stopped, for position lookups. At the end of a bounded replay,
+:func:`close_engine` folds the events still held back from that same saved state.
 """
 
 from __future__ import annotations
@@ -26,6 +27,8 @@ import datetime as dt
 from collections.abc import Iterator
 from decimal import Decimal
 
+import pandas as pd
+
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -33,7 +36,7 @@ from pyspark.sql.streaming.stateful_processor import StatefulProcessor, Stateful
 
 from eventide.functions import money
 from eventide.functions.parsing import parse_bid_lines, parse_position_lines
-from eventide.operators.matching import BID, POSITION, UNITS, Book, match_bids
+from eventide.operators.matching import BID, POSITION, UNITS, Book
 from eventide.plans import trading as trading_plans
 from eventide.sources.tables import table_path
 from eventide.streaming.runtime import AVAILABLE_NOW, feed, read_sink, read_state, run
@@ -65,6 +68,25 @@ def quarantined(spark: SparkSession, out: str) -> DataFrame:
     return read_sink(spark, out, QUARANTINE_SCHEMA)
 
 
+def apply_events(book: Book, events) -> list[tuple]:
+    """Apply events ``(ts_us, kind, seq, quantity, price_u, first_tick_us)`` in event-time
+    order to ``book``; returns the fills as ``(seq, ts_us, quantity, price_u)``."""
+    fills = []
+    for ts_us, kind, seq, qty, price, first in sorted(events, key=lambda e: (e[0], e[1], e[2])):
+        book.advance(ts_us)
+        if kind == POSITION:
+            book.position(qty, price, first)
+            continue
+        outcome, _, _ = book.bid(qty, price)
+        if outcome == "filled":
+            fills.append((seq, ts_us, qty, price))
+    return fills
+
+
+def _price(units: int) -> Decimal:
+    return Decimal(units).scaleb(-4).quantize(Decimal("0.0001"))
+
+
 class BookProcessor(StatefulProcessor):
     """One symbol's position, tick chains and not yet released events."""
 
@@ -105,16 +127,9 @@ class BookProcessor(StatefulProcessor):
             book.pos = list(self.book.get())
         if self.chains.exists():
             book.chains = [c[0] for c in self.chains.get()]
-        symbol = key[0]
-        for ts_us, kind, seq, qty, price, first in ready:
-            book.advance(ts_us)
-            if kind == POSITION:
-                book.position(qty, price, first)
-                continue
-            outcome, _, _ = book.bid(qty, price)
-            if outcome == "filled":
-                yield Row(seq=seq, ts=EPOCH + dt.timedelta(microseconds=ts_us), symbol=symbol, quantity=qty,
-                          price=Decimal(price).scaleb(-4).quantize(Decimal("0.0001")))
+        for seq, ts_us, qty, price in apply_events(book, ready):
+            yield Row(seq=seq, ts=EPOCH + dt.timedelta(microseconds=ts_us), symbol=key[0], quantity=qty,
+                      price=_price(price))
         if book.pos is None:
             self.book.clear()
         else:
@@ -196,23 +211,63 @@ def lookup_positions(spark: SparkSession, checkpoint: str, symbols: DataFrame, o
     return book.join(symbols.select("symbol").distinct(), on="symbol", how="left_semi")
 
 
-def close_engine(spark: SparkSession, landing_root: str, out: str, checkpoint: str) -> None:
-    """At end of input: the fills of events still held back by the watermark.
+def close_engine(spark: SparkSession, out: str, checkpoint: str, *, up_tick: str = money.UP_TICK,
+                 interval_ms: int = money.DECAY_INTERVAL_MS) -> None:
+    """At end of input: the fills of the events still held back by the watermark.
 
-    Only symbols with held-back events can fill again; their whole history is matched in
-    batch and the fills the stream already wrote are left out.
+    Each symbol's saved position, tick chains and held events are read from the checkpoint
+    and folded with the same rules, so the work is bounded by the held events (the lateness
+    window), not by the symbol's history.
     """
-    # the held symbols are written out first: read straight into the join below, the state
-    # source returned no rows
-    (read_state(spark, checkpoint, "pending").select(F.col("key.symbol").alias("symbol")).distinct()
-     .write.mode("overwrite").parquet(f"{out}/held_symbols"))
-    held = spark.read.parquet(f"{out}/held_symbols")
-    positions = trading_plans.good_positions(spark, landing_root).join(held, on="symbol", how="left_semi")
-    bids = trading_plans.good_bids(spark, landing_root).join(held, on="symbol", how="left_semi")
-    filled = (match_bids(positions, bids).where(F.col("outcome") == "filled")
-              .select("seq", "ts", "symbol", "quantity", "price"))
-    emitted = read_sink(spark, f"{out}/stream", FILL_SCHEMA).select("seq")
-    filled.join(emitted, on="seq", how="left_anti").write.mode("overwrite").parquet(f"{out}/closed")
+    tick = int(round(float(up_tick) * UNITS))
+    interval_us = interval_ms * 1000
+    none = F.lit(None).cast("long")
+    parts = {
+        "book": lambda st: st.select(F.col("key.symbol").alias("symbol"), F.lit(0).alias("part"),
+                                     "value.stock", "value.buy", "value.ask", "value.last", "value.profit",
+                                     none.alias("f")),
+        "chains": lambda st: st.select(F.col("key.symbol").alias("symbol"), F.lit(1).alias("part"),
+                                       F.col("list_element.due").alias("stock"), none.alias("buy"), none.alias("ask"),
+                                       none.alias("last"), none.alias("profit"), none.alias("f")),
+        "pending": lambda st: st.select(F.col("key.symbol").alias("symbol"), F.lit(2).alias("part"),
+                                        F.col("list_element.ts_us").alias("stock"),
+                                        F.col("list_element.kind").cast("long").alias("buy"),
+                                        F.col("list_element.seq").alias("ask"),
+                                        F.col("list_element.quantity").alias("last"),
+                                        F.col("list_element.price_u").alias("profit"),
+                                        F.col("list_element.first_tick_us").alias("f")),
+    }
+    # each state variable is written out before use: the state source read straight into a
+    # shuffle returned no rows
+    for name, shape in parts.items():
+        shape(read_state(spark, checkpoint, name)).write.mode("overwrite").parquet(f"{out}/held/{name}")
+    held = spark.read.parquet(*[f"{out}/held/{name}" for name in parts])
+
+    def finish(pdf: pd.DataFrame) -> pd.DataFrame:
+        book = Book(tick, interval_us)
+        rows = list(pdf.itertuples(index=False))
+
+        def num(v):
+            return None if pd.isna(v) else int(v)
+
+        events = []
+        for r in rows:
+            if r.part == 0:
+                book.pos = [int(r.stock), int(r.buy), int(r.ask), int(r.last), int(r.profit)]
+            elif r.part == 1:
+                book.chains.append(int(r.stock))
+            else:
+                events.append((int(r.stock), int(r.buy), int(r.ask), int(r.last), int(r.profit), num(r.f)))
+        fills = apply_events(book, events)
+        return pd.DataFrame({
+            "seq": pd.Series([f[0] for f in fills], dtype="int64"),
+            "ts": pd.to_datetime([f[1] for f in fills], unit="us", utc=True),
+            "symbol": pd.Series([rows[0].symbol] * len(fills), dtype="object"),
+            "quantity": pd.Series([f[2] for f in fills], dtype="int64"),
+            "price": pd.Series([_price(f[3]) for f in fills], dtype="object")})
+
+    fills = held.groupBy("symbol").applyInPandas(finish, FILL_SCHEMA)
+    fills.write.mode("overwrite").parquet(f"{out}/closed")
 
 
 def engine_fills(spark: SparkSession, out: str) -> DataFrame:

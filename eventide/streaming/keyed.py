@@ -32,7 +32,6 @@ from eventide.sources.tables import table_path
 from eventide.streaming.runtime import AVAILABLE_NOW, after, feed, read_sink, read_state, run
 
 READING_SCHEMA = "seq bigint, id bigint, value bigint"
-LATEST_SCHEMA = "id bigint, value bigint, seq bigint"
 WINDOW_SCHEMA = "id bigint, window_index bigint, first_seq bigint, last_seq bigint, window_values array<bigint>"
 OUTCOME_SCHEMA = "id bigint, start_seq bigint, start_ts timestamp, status string, end_seq bigint"
 LATEST_STATE = "latest"

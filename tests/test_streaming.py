@@ -191,3 +191,41 @@ def test_enrichment_stream_equals_batch_changelog(spark, tmp_path):
     assert by_trade[2] == {0: "bob v1 same time"}
     assert by_trade[4] == {0: "alice v1"}                         # late: enriched once
     assert by_trade[3] == {0: "No customer info available"}
+
+
+def test_late_tags_carry_across_batches_and_skip_late_copies(spark, tmp_path):
+    from eventide.operators.lateness import tag_late
+    from eventide.streaming import lateness
+
+    slices = [
+        [(1, at(10), "a"), (2, at(5), "b"), (3, at(20), "c")],
+        [(3, at(20), "c"),                       # a copy of a row of the first batch
+         (4, at(15), "d"), (5, at(25), "e")],    # 4 is behind the carried maximum (20 s)
+    ]
+    root, out, ckpt = str(tmp_path / "landing"), str(tmp_path / "out"), str(tmp_path / "ckpt")
+    for landing in land(spark, root, "bid_lines", slices):
+        lateness.tag_late_stream(spark, landing, "bid_lines", out, ckpt, timeout_s=300)
+    got = oracle.spark_rows(lateness.tagged_rows(spark, out))
+    lines = spark.read.parquet(table_path(root, "bid_lines")).select("seq", "ts").distinct()
+    want = oracle.spark_rows(tag_late(lines).select("seq", "ts", "watermark", "late"))
+    assert not oracle.diff(got, want), oracle.diff(got, want)
+    assert {r[0]: r[3] for r in got} == {1: False, 2: True, 3: False, 4: True, 5: False}
+
+
+def test_enrichment_skips_a_copy_delivered_in_a_later_batch(spark, tmp_path):
+    from eventide.streaming import enrichment
+
+    # made-up trades and versions; the copy of trade 2 shares the first batch's last arrival
+    versions = [[(1, at(0), at(0.5), 10, "alice v1")], [(2, at(12), at(12.5), 10, "alice v2")]]
+    trades = [[(1, at(3), at(3.5), 100, 10, "t1"), (2, at(4), at(6), 101, 10, "t2")],
+              [(2, at(4), at(6), 101, 10, "t2"), (3, at(13), at(13.5), 102, 10, "t3")]]
+    root, out, ckpt = str(tmp_path / "landing"), str(tmp_path / "out"), str(tmp_path / "ckpt")
+    for i in range(2):
+        for _ in land(spark, root, "customer_versions", [versions[i]]):
+            pass
+        for _ in land(spark, root, "trades", [trades[i]]):
+            pass
+        enrichment.enrichment_stream(spark, root, out, ckpt, timeout_s=300)
+    enrichment.close_enrichment(spark, out)
+    got = sorted((r.seq, r.revision, r.customer_info) for r in enrichment.enriched_rows(spark, out).collect())
+    assert got == [(1, 0, "alice v1"), (2, 0, "alice v1"), (3, 0, "alice v2")]

@@ -3,21 +3,21 @@
 Counter readings stream through a strict conversion to 32-bit integers; the rows pass on
 unchanged (with the converted value beside them) to a table, while ``observe`` computes a
 named set of metrics over each micro-batch. Spark reports the set with the batch's progress;
-:func:`record_progress_metrics` keeps each batch's figures in a small table (one file per
-batch id, so a replayed batch is not counted twice), and :func:`gauge_totals` adds them up
-over the whole input. A repeated ``seq`` is dropped before the metrics, so it counts once.
+each batch also keeps its figures in a small table (one folder per batch id, so a replayed
+batch is not counted twice), and :func:`gauge_totals` adds them up over the whole input. A
+repeated ``seq`` is dropped before the metrics, so it counts once.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from eventide.functions.parsing import strict_int
 from eventide.plans.records import counter_metrics_columns
 from eventide.sources.tables import table_path
-from eventide.streaming.runtime import AVAILABLE_NOW, feed, read_batches, run
+from eventide.streaming.runtime import AVAILABLE_NOW, feed, read_batches, run, write_batch
 
 METRICS = "counter_gauge"
 BATCH_SCHEMA = "batch_id bigint, rows bigint, converted bigint, failed bigint, max_value int"
@@ -25,26 +25,28 @@ BATCH_SCHEMA = "batch_id bigint, rows bigint, converted bigint, failed bigint, m
 
 def counter_gauge_stream(spark: SparkSession, landing_root: str, out: str, checkpoint: str,
                          trigger: str = AVAILABLE_NOW, timeout_s: float | None = None) -> StreamingQuery:
-    """Convert counter readings as they stream by, observing the ``counter_gauge`` metrics."""
+    """Convert counter readings as they stream by, observing the ``counter_gauge`` metrics.
+
+    The named metrics are reported with every batch's progress; each batch also records
+    its figures with the rows it writes (one folder per batch id), in the same pass.
+    """
     lines = feed(spark, table_path(landing_root, "counter_lines"), "counter_lines").dropDuplicates(["seq"])
     passed = (lines.withColumn("as_int", strict_int(F.col("value")))
               .observe(METRICS, *counter_metrics_columns()))
-    writer = passed.writeStream.outputMode("append").format("parquet").option("path", f"{out}/rows")
-    query = run(writer, checkpoint, trigger, METRICS, timeout_s)
-    record_progress_metrics(spark, query, f"{out}/metrics")
-    return query
-
-
-def record_progress_metrics(spark: SparkSession, query: StreamingQuery, path: str) -> None:
-    """Write the observed metrics of each batch in the query's recent progress to ``path``."""
-    rows = []
-    for progress in query.recentProgress or []:
-        observed = (progress.get("observedMetrics") or {}).get(METRICS)
-        if observed and progress.get("numInputRows", 0) > 0:
-            rows.append((int(progress["batchId"]), int(observed["rows"]), int(observed["converted"]),
-                         int(observed["failed"]), observed["max_value"]))
-    for row in rows:
-        spark.createDataFrame([row], BATCH_SCHEMA).write.mode("overwrite").parquet(f"{path}/batch={row[0]}")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        seen = Observation(f"{METRICS}_batch")
+        write_batch(batch.observe(seen, *counter_metrics_columns()), f"{out}/rows", batch_id)
+        m = seen.get
+        figures = (batch_id, int(m["rows"]), int(m["converted"]), int(m["failed"]), m["max_value"])
+        write_batch(spark.createDataFrame([figures], BATCH_SCHEMA), f"{out}/metrics", batch_id)
+
+    return run(passed.writeStream.foreachBatch(write), checkpoint, trigger, METRICS, timeout_s)
+
+
+def passed_rows(spark: SparkSession, out: str) -> DataFrame:
+    """The rows as they passed, each with its converted value."""
+    return read_batches(spark, f"{out}/rows", "seq bigint, value string, as_int int")
 
 
 def gauge_totals(spark: SparkSession, out: str) -> DataFrame:

@@ -229,3 +229,19 @@ def test_enrichment_skips_a_copy_delivered_in_a_later_batch(spark, tmp_path):
     enrichment.close_enrichment(spark, out)
     got = sorted((r.seq, r.revision, r.customer_info) for r in enrichment.enriched_rows(spark, out).collect())
     assert got == [(1, 0, "alice v1"), (2, 0, "alice v1"), (3, 0, "alice v2")]
+
+
+def test_counter_gauge_reports_metrics_with_progress_and_in_total(spark, tmp_path):
+    from eventide.streaming import metrics
+
+    slices = [[(1, "12"), (2, " 12"), (3, "+5"), (4, "12.0"), (4, "12.0")],
+              [(5, ""), (6, None), (7, "99999999999"), (8, "٣"), (9, "-7"), (10, "2147483647")]]
+    root, out, ckpt = str(tmp_path / "landing"), str(tmp_path / "out"), str(tmp_path / "ckpt")
+    query = None
+    for landing in land(spark, root, "counter_lines", slices):
+        query = metrics.counter_gauge_stream(spark, landing, out, ckpt, timeout_s=300)
+    reported = [p["observedMetrics"][metrics.METRICS] for p in query.recentProgress
+                if p["numInputRows"] > 0 and metrics.METRICS in (p["observedMetrics"] or {})]
+    assert reported and int(reported[-1]["rows"]) == 6
+    total = metrics.gauge_totals(spark, out).first()
+    assert (total.rows, total.converted, total.failed, total.max_value) == (10, 4, 6, 2147483647)

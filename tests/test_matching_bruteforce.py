@@ -20,7 +20,7 @@ def _us(t: dt.datetime) -> int:
 
 
 def simulate(positions, bids):
-    """Reference outcomes: ``{seq: (outcome, stock, ask, last, profit)}``, money in 0.0001 units."""
+    """Simulated outcomes: ``{seq: (outcome, stock, ask, last, profit)}``, money in 0.0001 units."""
     events = [(p["ts"], 1, p["seq"], p) for p in positions] + [(b["ts"], 2, b["seq"], b) for b in bids]
     out = {}
     for symbol in {e[3]["symbol"] for e in events}:

@@ -149,6 +149,25 @@ def mix(docs: DataFrame, weights: Sequence[float] = (1, 2, 3), max_copies: int =
                     (F.col("copies") * F.col("size")).cast("long").alias("taken")))
 
 
+def repeated(docs: DataFrame, weights: Sequence[float] = (1, 2, 3), max_copies: int = 3) -> DataFrame:
+    """The mix itself: each row of ``docs`` as many times as the mix takes it, columns unchanged.
+
+    Rows with the same doc_id are told apart by their text; those without a word are left out.
+    """
+    text = F.coalesce(F.xxhash64("text"), F.lit(0))
+    keyed = docs.select(F.struct("*").alias("_row"), F.xxhash64("doc_id", "source", text).alias("_key"))
+    marked = docs.select("source", "text", F.xxhash64("doc_id", "source", text).alias("doc_id"))
+    copies = (mix(marked, weights, max_copies).where("copies > 0")
+              .groupBy(F.col("doc_id").alias("_key")).agg(
+                  F.sum("copies").alias("_copies"), F.count(F.lit(1)).alias("_rows")))
+    # equal rows share their copies: the average, rounded, for each
+    return (keyed.join(copies, "_key")
+            .withColumn("_times", F.round(F.col("_copies") / F.col("_rows")).cast("int"))
+            .where("_times > 0")
+            .select("_row", F.explode(F.sequence(F.lit(1), F.col("_times"))))
+            .select("_row.*"))
+
+
 def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents with the words that a mix with source weights 1, 2, 3, repeating, takes."""
     return mix(documents(spark, tables_dir)).drop("copies")

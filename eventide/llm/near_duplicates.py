@@ -29,13 +29,15 @@ from pyspark.sql import functions as F
 from eventide.llm.common import documents, saved
 
 WORDS = 5
-#: Links need ``SHARE`` % of the union in common, so sets differ in at most SIZE_PART of either.
+#: Links need ``SHARE`` % of the union in common, so sets differ in at most a third of the smaller.
 SHARE = 75
 BAND = 4
 #: Counters that tell rare cells from common ones; cells share counters, which only affects speed.
 COUNTERS, CHUNKS = 1 << 18, 4
-#: Bits of the small sketch that screens the last comparisons, and sets compared in one go.
+#: Fewest bits of the sketch that screens comparisons, and sets compared in one go.
 BITS, BLOCK = 2048, 1000
+#: Up to this many documents (16 bytes each) are looked up by broadcast.
+BROADCAST_ROWS = 1_000_000
 ODD = np.uint64(0x9E3779B97F4A7C15)
 PLACES = np.cumprod(np.full(WORDS, 0xD6E8FEB86659FD93, np.uint64))
 
@@ -104,37 +106,63 @@ def offered(shingles: np.ndarray, band: int, counters: np.ndarray) -> tuple[np.n
     return found, common
 
 
-def described(docs: DataFrame) -> DataFrame:
-    """doc_id, n_shingles and set_id of every row of ``docs``; a set without shingles has no id."""
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            rows = [(i, len(s), set_id(s) if len(s) else None) for i, s in zip(batch["doc_id"], shingle_sets(batch["text"]))]
-            yield pd.DataFrame(rows, columns=["doc_id", "n_shingles", "set_id"], dtype=object)
-    return docs.mapInPandas(run, "doc_id long, n_shingles long, set_id long")
+def sketch(shingles: np.ndarray) -> bytes:
+    """The parity of each of some bits, at least four times as many as there are shingles."""
+    bits = max(BITS, 1 << (4 * len(shingles) - 1).bit_length())
+    found = np.bincount((shingles >> np.uint64(20) & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
+    return np.packbits(found.astype(np.uint8)).tobytes()
+
+
+def may_link(a: bytes, b: bytes, size_a: int, size_b: int) -> bool:
+    """False if sizes or sketches rule a link out.
 
+    The longer sketch is folded to the length of the other. Bits that then differ are at most the
+    symmetric difference, which for linked sets is at most a seventh of the sum of their sizes.
+    """
+    if 100 * min(size_a, size_b) < SHARE * max(size_a, size_b):
+        return False
+    short, long = sorted((np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64)), key=len)
+    folded = np.bitwise_xor.reduce(long.reshape(-1, len(short)), axis=0)
+    return 7 * int(np.bitwise_count(short ^ folded).sum()) <= size_a + size_b
+
+
+DESCRIBED = "doc_id long, n_shingles long, set_id long, bits binary, part int, chunk int, counts binary"
 
-def count_cells(docs: DataFrame) -> np.ndarray:
-    """How many documents use each counter's cells, over the whole corpus.
 
-    Tasks add up their own counts; these are summed in two steps, so no task holds many at once.
+def described(docs: DataFrame) -> DataFrame:
+    """Two kinds of rows from one reading of ``docs``.
+
+    Each document gives doc_id, n_shingles, set_id and a bit sketch (the last two null without
+    shingles). Each task also gives its counts of cells, in chunks, for :func:`cell_counts`.
     """
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = np.zeros(COUNTERS, np.int64)
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total, columns = np.zeros(COUNTERS, np.int64), [c.split()[0] for c in DESCRIBED.split(", ")]
         for batch in batches:
-            found = [cells(s, b) >> np.uint64(46) for s in shingle_sets(batch["text"]) if len(s) for b in bands(len(s))]
-            if found:
-                total += np.bincount(np.concatenate(found).astype(np.int64), minlength=COUNTERS)
+            rows, found = [], [np.zeros(0, np.uint64)]
+            for doc_id, s in zip(batch["doc_id"], shingle_sets(batch["text"])):
+                rows.append((None if pd.isna(doc_id) else int(doc_id), len(s),
+                             *((set_id(s), sketch(s)) if len(s) else (None, None)), None, None, None))
+                found += [cells(s, b) >> np.uint64(46) for b in bands(len(s)) if len(s)]
+            total += np.bincount(np.concatenate(found).astype(np.int64), minlength=COUNTERS)
+            yield pd.DataFrame(rows, columns=columns, dtype=object)
         part = TaskContext.get().partitionId() // 1000
-        yield pd.DataFrame([(part, k, c.tobytes()) for k, c in enumerate(np.split(total.astype("<u4"), CHUNKS))],
-                           columns=["part", "chunk", "counts"], dtype=object)
+        yield pd.DataFrame([(None, None, None, None, part, k, c.tobytes()) for k, c in enumerate(
+            np.split(total.astype("<u4"), CHUNKS))], columns=columns, dtype=object)
+    return docs.mapInPandas(run, DESCRIBED)
+
+
+def cell_counts(counts: DataFrame) -> np.ndarray:
+    """How many documents use each counter's cells, summed over all tasks.
 
+    The sum takes two steps, so no task holds the counts of many others at once.
+    """
     def add(group: pd.DataFrame) -> pd.DataFrame:
         total = sum(np.frombuffer(c, "<u4").astype(np.int64) for c in group["counts"])
         return pd.DataFrame([(group["part"][0], group["chunk"][0], np.minimum(total, 2 ** 32 - 1).astype("<u4").tobytes())],
                             columns=["part", "chunk", "counts"], dtype=object)
 
     schema = "part int, chunk int, counts binary"
-    parts = docs.select("text").mapInPandas(count, schema).groupBy("part", "chunk").applyInPandas(add, schema)
+    parts = counts.groupBy("part", "chunk").applyInPandas(add, schema)
     whole = parts.groupBy("chunk").applyInPandas(add, schema).collect()
     return np.concatenate([np.zeros(0, "<u4"), *[np.frombuffer(r.counts, "<u4") for r in sorted(whole, key=lambda r: r.chunk)]])
 
@@ -174,38 +202,44 @@ def meetings(docs: DataFrame, counters: np.ndarray) -> DataFrame:
             .select("meeting", "set_id", "hub", "members").distinct())
 
 
-def members(docs: DataFrame, sets: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The shingles and a small bit sketch of each wanted set, read from one document that has it."""
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            rows = []
-            for name, s in zip(batch["set_id"], shingle_sets(batch["text"])):
-                if len(s) and set_id(s) == name:  # rows that repeat an id may hold another text
-                    bits = np.bincount((s >> np.uint64(20) & np.uint64(BITS - 1)).astype(np.int64), minlength=BITS) & 1
-                    rows.append((name, len(s), s.tobytes(), np.packbits(bits.astype(np.uint8)).tobytes()))
-            yield pd.DataFrame(rows, columns=["set_id", "size", "shingles", "bits"], dtype=object)
+def screened(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
+    """The rows of ``pairs`` (a, b) that sizes and sketches allow to link."""
+    @F.pandas_udf("boolean")
+    def test(a: pd.Series, b: pd.Series, size_a: pd.Series, size_b: pd.Series) -> pd.Series:
+        return pd.Series([may_link(*x) for x in zip(a, b, size_a, size_b)], dtype=bool)
 
-    first = sets.join(wanted, "set_id", "left_semi").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
-    return (docs.select("doc_id", "text").join(first.hint("shuffle_hash"), "doc_id").select("set_id", "text")
-            .mapInPandas(run, "set_id long, size long, shingles binary, bits binary").dropDuplicates(["set_id"]))
+    one, two = (sketches.select(F.col("set_id").alias(x), F.col("size").alias(f"_size_{x}"),
+                                F.col("bits").alias(f"_{x}")) for x in "ab")
+    close = 100 * F.least("_size_a", "_size_b") >= SHARE * F.greatest("_size_a", "_size_b")
+    return (pairs.join(two, "b").join(one, "a").where(close)
+            .where(test("_a", "_b", "_size_a", "_size_b")).select("a", "b"))
 
 
-def verified(pairs: DataFrame, content: DataFrame) -> DataFrame:
-    """The rows of ``pairs`` (a, b) whose sets really link."""
+def verified(pairs: DataFrame, docs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The rows of ``pairs`` (a, b) whose sets really link, by the shingles of one document each."""
+    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            rows = [(name, s.tobytes()) for name, s in zip(batch["set_id"], shingle_sets(batch["text"]))
+                    if len(s) and set_id(s) == name]  # rows that repeat an id may hold another text
+            yield pd.DataFrame(rows, columns=["set_id", "shingles"], dtype=object)
+
     @F.pandas_udf("boolean")
     def link(a: pd.Series, b: pd.Series) -> pd.Series:
         def test(x: bytes, y: bytes) -> bool:
-            x, y = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
-            if 100 * min(len(x), len(y)) < SHARE * max(len(x), len(y)):
-                return False
-            both = np.sort(np.concatenate([x, y]))
+            both = np.sort(np.concatenate([np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)]))
             common = int((both[1:] == both[:-1]).sum())
             return 100 * common >= SHARE * (len(both) - common)
         return pd.Series([test(x, y) for x, y in zip(a, b)], dtype=bool)
 
-    one = content.select(F.col("set_id").alias("a"), F.col("shingles").alias("_a"))
-    two = content.select(F.col("set_id").alias("b"), F.col("shingles").alias("_b"))
-    return pairs.join(two, "b").join(one, "a").where(link("_a", "_b")).select("a", "b")
+    pairs = saved(pairs, "near_duplicates")
+    named = pairs.select(F.col("a").alias("set_id")).union(pairs.select("b")).distinct()
+    first = saved(sets.join(named, "set_id").groupBy("set_id").agg(F.min("doc_id").alias("doc_id")), "near_duplicates")
+    if first.count() <= BROADCAST_ROWS:  # beyond that, the texts are shuffled to their sets
+        first = F.broadcast(first)
+    content = saved(docs.join(first, "doc_id").select("set_id", "text").mapInPandas(
+        read, "set_id long, shingles binary").dropDuplicates(["set_id"]), "near_duplicates")
+    one, two = (content.select(F.col("set_id").alias(x), F.col("shingles").alias(f"_{x}")) for x in "ab")
+    return saved(pairs.join(two, "b").join(one, "a").where(link("_a", "_b")).select("a", "b"), "near_duplicates")
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -228,7 +262,7 @@ def components(links: DataFrame) -> DataFrame:
             return labels
 
 
-def left_apart(met: DataFrame, groups: DataFrame, content: DataFrame) -> DataFrame:
+def left_apart(met: DataFrame, groups: DataFrame, sketches: DataFrame) -> DataFrame:
     """Pairs (a, b) that met but are in different groups so far, if their sketches allow a link.
 
     Meetings whose members are all in one group are settled. The others are compared in blocks of
@@ -240,7 +274,7 @@ def left_apart(met: DataFrame, groups: DataFrame, content: DataFrame) -> DataFra
              .where("low <> high").select("meeting"))
     blocks = F.ceil(F.col("members") / BLOCK).cast("int")
     mine = F.pmod(F.xxhash64("set_id"), blocks).cast("int")
-    dealt = (grouped.join(open_, "meeting").join(content.select("set_id", "size", "bits"), "set_id")
+    dealt = (grouped.join(open_, "meeting").join(sketches, "set_id")
              .withColumn("mine", mine).withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
              .groupBy("meeting", F.least("mine", "other").alias("i"), F.greatest("mine", "other").alias("j"))
              .agg(F.collect_list("set_id").alias("ids"), F.collect_list("component").alias("groups"),
@@ -251,13 +285,14 @@ def left_apart(met: DataFrame, groups: DataFrame, content: DataFrame) -> DataFra
             pairs: set[tuple[int, int]] = set()
             for ids, group, sizes, bits in zip(batch["ids"], batch["groups"], batch["sizes"], batch["bits"]):
                 ids, group, sizes = map(np.asarray, (ids, group, sizes))
-                sketch = np.frombuffer(b"".join(bits), np.uint64).reshape(len(ids), -1)
+                short = np.stack([np.bitwise_xor.reduce(np.frombuffer(x, np.uint64).reshape(-1, BITS // 64), axis=0)
+                                  for x in bits])
                 for k in range(len(ids) - 1):
                     far = np.flatnonzero(group[k + 1:] != group[k]) + k + 1
-                    differ = np.bitwise_count(sketch[far] ^ sketch[k]).sum(axis=1, dtype=np.int64)
-                    # a symmetric difference of linked sets is at most a seventh of their sizes' sum
+                    differ = np.bitwise_count(short[far] ^ short[k]).sum(axis=1, dtype=np.int64)
                     for m in far[7 * differ <= sizes[far] + sizes[k]]:
-                        pairs.add((min(ids[k], ids[m]), max(ids[k], ids[m])))
+                        if may_link(bits[k], bits[m], int(sizes[k]), int(sizes[m])):
+                            pairs.add((min(ids[k], ids[m]), max(ids[k], ids[m])))
             yield pd.DataFrame(sorted(pairs), columns=["a", "b"]).astype("int64")
     return dealt.select("ids", "groups", "sizes", "bits").mapInPandas(run, "a long, b long").distinct()
 
@@ -271,12 +306,15 @@ def link(docs: DataFrame) -> DataFrame:
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     searched = docs.where(F.col("doc_id").isNotNull())
-    sets = saved(described(docs), "near_duplicates")
-    met = saved(meetings(searched, count_cells(searched)), "near_duplicates")
-    content = saved(members(searched, sets, met.select("set_id").distinct()), "near_duplicates")
-    links = saved(verified(met.where("set_id <> hub").select(F.col("hub").alias("a"), F.col("set_id").alias("b")).distinct(),
-                           content), "near_duplicates")
-    more = saved(verified(left_apart(met, components(links), content), content), "near_duplicates")
+    seen = saved(described(docs), "near_duplicates")
+    sets = seen.where("chunk is null").select("doc_id", "n_shingles", "set_id")
+    met = saved(meetings(searched, cell_counts(seen.where("chunk is not null").select("part", "chunk", "counts"))),
+                "near_duplicates")
+    sketches = saved(seen.join(met.select("set_id").distinct(), "set_id").groupBy("set_id").agg(
+        F.first("n_shingles").alias("size"), F.first("bits").alias("bits")), "near_duplicates")
+    stars = met.where("set_id <> hub").select(F.col("hub").alias("a"), F.col("set_id").alias("b")).distinct()
+    links = verified(screened(stars, sketches), searched, sets)
+    more = verified(left_apart(met, components(links), sketches), searched, sets)
     groups = components(links.union(more))
     placed = (sets.join(groups, sets["set_id"] == groups["node"], "left")
               .select("doc_id", "n_shingles", F.coalesce("component", "set_id").alias("_group")))

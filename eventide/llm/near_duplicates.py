@@ -126,14 +126,19 @@ def may_link(a: bytes, b: bytes, size_a: int, size_b: int) -> bool:
     return 7 * int(np.bitwise_count(short ^ folded).sum()) <= size_a + size_b
 
 
-DESCRIBED = "doc_id long, n_shingles long, set_id long, bits binary, part int, chunk int, counts binary"
+def folded(bits: bytes) -> bytes:
+    """A sketch folded to its shortest form."""
+    return np.bitwise_xor.reduce(np.frombuffer(bits, np.uint64).reshape(-1, BITS // 64), axis=0).tobytes()
+
+
+DESCRIBED = "doc_id long, n_shingles long, set_id long, bits binary, short binary, part int, chunk int, counts binary"
 
 
 def described(docs: DataFrame) -> DataFrame:
     """Two kinds of rows from one reading of ``docs``.
 
-    Each document gives doc_id, n_shingles, set_id and a bit sketch (the last two null without
-    shingles). Each task also gives its counts of cells, in chunks, for :func:`cell_counts`.
+    Each document gives doc_id, n_shingles, set_id and a bit sketch in full and folded (the
+    last three null without shingles). Each task also gives its counts of cells, in chunks, for :func:`cell_counts`.
     """
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total, columns = np.zeros(COUNTERS, np.int64), [c.split()[0] for c in DESCRIBED.split(", ")]
@@ -141,12 +146,13 @@ def described(docs: DataFrame) -> DataFrame:
             rows, found = [], [np.zeros(0, np.uint64)]
             for doc_id, s in zip(batch["doc_id"], shingle_sets(batch["text"])):
                 rows.append((None if pd.isna(doc_id) else int(doc_id), len(s),
-                             *((set_id(s), sketch(s)) if len(s) else (None, None)), None, None, None))
+                             *((set_id(s), bits := sketch(s), folded(bits)) if len(s) else (None, None, None)),
+                             None, None, None))
                 found += [cells(s, b) >> np.uint64(46) for b in bands(len(s)) if len(s)]
             total += np.bincount(np.concatenate(found).astype(np.int64), minlength=COUNTERS)
             yield pd.DataFrame(rows, columns=columns, dtype=object)
         part = TaskContext.get().partitionId() // 1000
-        yield pd.DataFrame([(None, None, None, None, part, k, c.tobytes()) for k, c in enumerate(
+        yield pd.DataFrame([(*[None] * 5, part, k, c.tobytes()) for k, c in enumerate(
             np.split(total.astype("<u4"), CHUNKS))], columns=columns, dtype=object)
     return docs.mapInPandas(run, DESCRIBED)
 
@@ -263,7 +269,7 @@ def components(links: DataFrame) -> DataFrame:
 
 
 def left_apart(met: DataFrame, groups: DataFrame, sketches: DataFrame) -> DataFrame:
-    """Pairs (a, b) that met but are in different groups so far, if their sketches allow a link.
+    """Pairs (a, b) that met but are in different groups so far, if their folded sketches allow a link.
 
     Meetings whose members are all in one group are settled. The others are compared in blocks of
     bounded size, whatever the size of the meeting.
@@ -274,25 +280,23 @@ def left_apart(met: DataFrame, groups: DataFrame, sketches: DataFrame) -> DataFr
              .where("low <> high").select("meeting"))
     blocks = F.ceil(F.col("members") / BLOCK).cast("int")
     mine = F.pmod(F.xxhash64("set_id"), blocks).cast("int")
-    dealt = (grouped.join(open_, "meeting").join(sketches, "set_id")
+    dealt = (grouped.join(open_, "meeting").join(sketches.select("set_id", "size", "short"), "set_id")
              .withColumn("mine", mine).withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
              .groupBy("meeting", F.least("mine", "other").alias("i"), F.greatest("mine", "other").alias("j"))
              .agg(F.collect_list("set_id").alias("ids"), F.collect_list("component").alias("groups"),
-                  F.collect_list("size").alias("sizes"), F.collect_list("bits").alias("bits")))
+                  F.collect_list("size").alias("sizes"), F.collect_list("short").alias("bits")))
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             pairs: set[tuple[int, int]] = set()
             for ids, group, sizes, bits in zip(batch["ids"], batch["groups"], batch["sizes"], batch["bits"]):
                 ids, group, sizes = map(np.asarray, (ids, group, sizes))
-                short = np.stack([np.bitwise_xor.reduce(np.frombuffer(x, np.uint64).reshape(-1, BITS // 64), axis=0)
-                                  for x in bits])
+                short = np.frombuffer(b"".join(bits), np.uint64).reshape(len(ids), -1)
                 for k in range(len(ids) - 1):
                     far = np.flatnonzero(group[k + 1:] != group[k]) + k + 1
                     differ = np.bitwise_count(short[far] ^ short[k]).sum(axis=1, dtype=np.int64)
                     for m in far[7 * differ <= sizes[far] + sizes[k]]:
-                        if may_link(bits[k], bits[m], int(sizes[k]), int(sizes[m])):
-                            pairs.add((min(ids[k], ids[m]), max(ids[k], ids[m])))
+                        pairs.add((min(ids[k], ids[m]), max(ids[k], ids[m])))
             yield pd.DataFrame(sorted(pairs), columns=["a", "b"]).astype("int64")
     return dealt.select("ids", "groups", "sizes", "bits").mapInPandas(run, "a long, b long").distinct()
 
@@ -311,10 +315,11 @@ def link(docs: DataFrame) -> DataFrame:
     met = saved(meetings(searched, cell_counts(seen.where("chunk is not null").select("part", "chunk", "counts"))),
                 "near_duplicates")
     sketches = saved(seen.join(met.select("set_id").distinct(), "set_id").groupBy("set_id").agg(
-        F.first("n_shingles").alias("size"), F.first("bits").alias("bits")), "near_duplicates")
+        F.first("n_shingles").alias("size"), F.first("bits").alias("bits"), F.first("short").alias("short")),
+        "near_duplicates")
     stars = met.where("set_id <> hub").select(F.col("hub").alias("a"), F.col("set_id").alias("b")).distinct()
     links = verified(screened(stars, sketches), searched, sets)
-    more = verified(left_apart(met, components(links), sketches), searched, sets)
+    more = verified(screened(left_apart(met, components(links), sketches), sketches), searched, sets)
     groups = components(links.union(more))
     placed = (sets.join(groups, sets["set_id"] == groups["node"], "left")
               .select("doc_id", "n_shingles", F.coalesce("component", "set_id").alias("_group")))
@@ -323,6 +328,22 @@ def link(docs: DataFrame) -> DataFrame:
         "doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("_first", "doc_id")).alias("component_id"))
 
 
+def without_copies(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` without near-duplicates: of each group the one with the smallest doc_id.
+
+    Columns stay as they are. Rows without a word or a doc_id are nobody's copy and stay. Of rows that
+    repeat a doc_id one stays.
+    """
+    linked = saved(link(docs), "near_duplicates")
+    copies = linked.where("doc_id <> component_id").select(F.col("doc_id").alias("_copy")).distinct()
+    if copies.count() <= BROADCAST_ROWS:
+        copies = F.broadcast(copies)
+    kept = docs.join(copies, docs["doc_id"] == copies["_copy"], "left_anti")
+    if linked.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").isEmpty():
+        return kept
+    return kept.where("doc_id is not null").dropDuplicates(["doc_id"]).unionByName(kept.where("doc_id is null"))
+
+
 def linked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents with their groups of near-duplicates."""
     return link(documents(spark, tables_dir))

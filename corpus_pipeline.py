@@ -7,11 +7,31 @@ Each stage takes ``(spark, docs, tables_dir)`` and returns the rows that the nex
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from eventide.llm import mixing, packing
+from eventide.llm import credentials, mixing, near_duplicates, packing, toxicity
 from eventide.llm.common import documents, saved
 
 
+def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Leave out documents that score as toxic; the grammar learns from the ``labels`` table."""
+    grammar = toxicity.learn(docs, spark.read.parquet(f"{tables_dir}/labels.parquet"))
+    return docs.where(grammar.score(F.col("text")) < 0.3)
+
+
+def drop_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Keep one document of each group of near-duplicates."""
+    return near_duplicates.without_copies(docs)
+
+
+def mask_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Replace credentials in the texts by a mark; every document stays."""
+    scanned = saved(credentials.scan(docs), "secrets")
+    network = credentials.learn(credentials.rule_labels(scanned))
+    return docs.withColumn("text", credentials.masked(F.col("text"), network)).withColumn(
+        "n_chars", F.char_length("text").cast("long"))
+
+
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Each document as often as the mix of sources takes it."""
     return mixing.repeated(docs)
@@ -23,6 +43,9 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 
 
 STAGES = [
+    ("toxicity", drop_toxic),
+    ("near duplicates", drop_copies),
+    ("secrets", mask_secrets),
     ("mix sources", mix_sources),
     ("pack sequences", pack_sequences),
 ]

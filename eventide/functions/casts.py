@@ -10,7 +10,7 @@ from eventide.functions.parsing import strict_int, strict_long
 __all__ = ["strict_int", "strict_long", "long_to_text", "ipv4_valid", "ipv4_normalized"]
 
 # Four dot-separated parts of 1 to 3 ASCII digits; each part's value is checked separately.
-IPV4_SHAPE = r"^[0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3}$"
+IPV4_SHAPE = r"^[0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3}\z"
 
 
 def long_to_text(value: Column) -> Column:

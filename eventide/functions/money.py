@@ -39,7 +39,8 @@ def ask_after(price: Column, first: Column, horizon: Column, *, up_tick: str = U
     up, down = F.lit(up_tick).cast("decimal(18,4)"), F.lit(down_tick).cast("decimal(18,4)")
     ask0 = (price + up).cast("decimal(19,4)")
     gap = F.unix_micros(horizon) - F.unix_micros(first)
-    due = F.when(gap < 0, F.lit(0)).otherwise(F.floor(gap / F.lit(interval_ms * 1000)) + 1)
+    # a first tick too far off for a timestamp is null and never falls due
+    due = F.when(gap.isNull() | (gap < 0), F.lit(0)).otherwise(F.floor(gap / F.lit(interval_ms * 1000)) + 1)
     needed = F.when(ask0 > 0, F.ceil(ask0 / down)).otherwise(F.lit(0))
     ticks = F.least(due.cast("long"), needed.cast("long"))
     ask = (ask0 - down * ticks.cast("decimal(20,0)")).cast("decimal(18,4)")

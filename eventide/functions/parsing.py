@@ -16,10 +16,10 @@ from pyspark.sql import functions as F
 
 MONEY = "decimal(18,4)"
 
-# An integer: optional sign and ASCII digits only, no blanks.
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+# An integer: optional sign and ASCII digits only, no blanks or line ends.
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 # A finite decimal: optional sign, digits, optional fraction, optional exponent.
-DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
+DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 
 
 def fields(value: Column) -> Column:

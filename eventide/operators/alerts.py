@@ -10,19 +10,20 @@ Deadlines never overlap, so the obvious ``lead(ts) - ts > timeout`` is wrong: a
 is consumed and starts no deadline of its own. But a gap longer than the timeout always
 closes the open deadline, so each key splits into *runs* at such gaps and runs are
 independent. Runs are found with two ordered scans (previous time, then a running run
-number) that stay parallel for hot keys; each run is then folded with the SQL ``aggregate``
-function over its sorted times.
+number) that stay parallel for hot keys; the sorted times of each run are then read once, in
+batches, with one open deadline in memory.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventide.operators import ordered
 
-_ANCHORS = "array<struct<at:bigint,followed:boolean>>"
-
 
 def anchors(df: DataFrame, key: str, ts: str = "ts", seq: str = "seq", timeout_ms: int = 1000,
             rows_per_block: int = ordered.ROWS_PER_BLOCK) -> DataFrame:
@@ -35,25 +36,28 @@ def anchors(df: DataFrame, key: str, ts: str = "ts", seq: str = "seq", timeout_m
     starts = F.col("_prev").isNull() | (us - F.col("_prev") > timeout_us)
     runs = ordered.scan(prev, starts.cast("long"), [ts, seq], keys=[key], how="sum",
                         inclusive=True, out="_run")
-    grouped = runs.groupBy(key, "_run").agg(F.array_sort(F.collect_list(us)).alias("_t"))
-    init = F.struct(F.lit(None).cast("bigint").alias("deadline"),
-                    F.array().cast(_ANCHORS).alias("anchors"))
-
-    def step(acc, t):
-        opens = acc["deadline"].isNull() | (t > acc["deadline"])
-        anchored = F.concat(acc["anchors"], F.array(F.struct(t.alias("at"), F.lit(False).alias("followed"))))
-        n = F.size(acc["anchors"])
-        followed = F.when(n > 0, F.concat(
-            F.slice(acc["anchors"], 1, n - 1),
-            F.array(F.struct(F.element_at(acc["anchors"], -1)["at"].alias("at"),
-                             F.lit(True).alias("followed")))))
-        return F.when(opens, F.struct((t + F.lit(timeout_us)).alias("deadline"), anchored.alias("anchors"))
-                      ).otherwise(F.struct(acc["deadline"].alias("deadline"), followed.alias("anchors")))
-
-    folded = grouped.select(key, F.explode(F.aggregate("_t", init, step)["anchors"]).alias("_a"))
-    return folded.select(key, F.timestamp_micros(F.col("_a.at")).alias("anchor_ts"),
-                         F.timestamp_micros(F.col("_a.at") + F.lit(timeout_us)).alias("deadline"),
-                         F.col("_a.followed").alias("followed"))
+
+    def fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        run, opened, followed = None, 0, False
+        for batch in batches:
+            closed = []
+            for at, us_ in zip(zip(batch[key], batch["_run"]), batch["_t"]):
+                if at == run and us_ <= opened + timeout_us:
+                    followed = True
+                    continue
+                if run is not None:
+                    closed.append((run[0], opened, followed))
+                run, opened, followed = at, us_, False
+            yield pd.DataFrame(closed, columns=[key, "_at", "followed"])
+        if run is not None:
+            yield pd.DataFrame([(run[0], opened, followed)], columns=[key, "_at", "followed"])
+
+    kind = df.schema[key].dataType.simpleString()
+    folded = (runs.where(F.col(key).isNotNull()).select(key, "_run", us.alias("_t"))
+              .repartition(key, "_run").sortWithinPartitions(key, "_run", "_t")
+              .mapInPandas(fold, f"`{key}` {kind}, _at bigint, followed boolean"))
+    return folded.select(key, F.timestamp_micros("_at").alias("anchor_ts"),
+                         F.timestamp_micros(F.col("_at") + F.lit(timeout_us)).alias("deadline"), "followed")
 
 
 def missing_followups(df: DataFrame, key: str, ts: str = "ts", seq: str = "seq",

@@ -39,7 +39,7 @@ def lateness_summary(tagged: DataFrame, source: str) -> DataFrame:
 
 def lateness_quantiles(tagged: DataFrame, source: str, accuracy: int = 10_000) -> DataFrame:
     """Approximate 0.5, 0.9 and 0.99 quantiles of the lag of late rows (rank error 1/accuracy)."""
-    lag = lag_ms().cast("double")
+    lag = (F.unix_micros("watermark") - F.unix_micros("ts")) / F.lit(1000.0)
     q = F.percentile_approx(lag, [0.5, 0.9, 0.99], accuracy)
     return (tagged.where("late").agg(q.alias("_q"), F.count(F.lit(1)).alias("_n"))
             .where(F.col("_n") > 0)

@@ -46,8 +46,9 @@ def hot_keys(df: DataFrame, keys: Sequence[str], order_value: Column,
                  F.max(order_value).alias("_hi"))
             .where(F.col("_n") > rows_per_block)
             .select(*keys, "_lo",
-                    (F.floor((F.col("_hi") - F.col("_lo")) * F.lit(rows_per_block) / F.col("_n"))
-                     + 1).cast("long").alias("_width")))
+                    # as doubles: the range of a key can exceed a BIGINT
+                    (F.floor((F.col("_hi").cast("double") - F.col("_lo").cast("double"))
+                             / F.col("_n") * F.lit(rows_per_block)) + 1.0).alias("_width")))
 
 
 def key_blocks(df: DataFrame, keys: Sequence[str], order_value: Column,
@@ -65,7 +66,7 @@ def key_blocks(df: DataFrame, keys: Sequence[str], order_value: Column,
         hot = hot_keys(df, keys, order_value, rows_per_block)
     joined = df.join(F.broadcast(hot), on=keys, how="left")
     block = F.when(F.col("_width").isNull(), F.lit(0).cast("long")).otherwise(
-        F.floor((order_value - F.col("_lo")) / F.col("_width")).cast("long"))
+        F.floor((order_value.cast("double") - F.col("_lo").cast("double")) / F.col("_width")).cast("long"))
     return joined.withColumn(name, block).drop("_lo", "_width")
 
 
@@ -82,7 +83,8 @@ def range_blocks(df: DataFrame, order_value: Column, rows_per_block: int = ROWS_
         return df.withColumn(name, F.lit(0).cast("long"))
     lo, hi, n = int(stats["lo"]), int(stats["hi"]), int(stats["n"])
     width = max(1, (hi - lo) * rows_per_block // max(n, 1) + 1)
-    return df.withColumn(name, F.floor((order_value - F.lit(lo)) / F.lit(width)).cast("long"))
+    return df.withColumn(name, F.floor(
+        (order_value.cast("double") - F.lit(float(lo))) / F.lit(float(width))).cast("long"))
 
 
 def scan(df: DataFrame, value: Column, order: Sequence[str | Column], *,

@@ -51,6 +51,8 @@ def scratch_root(spark: SparkSession) -> str:
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="eventide-")
         spark.sparkContext.setCheckpointDir(root)
     elif spark.sparkContext.getCheckpointDir() is None:
@@ -61,6 +63,6 @@ def scratch_root(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh, unique folder for one run of a job under the scratch root."""
     path = f"{scratch_root(spark)}/eventide/{job}/{uuid.uuid4().hex}"
-    if "://" not in path or path.startswith("file:"):
+    if path.startswith("file:") or "://" not in path and spark.sparkContext.master.startswith("local"):
         os.makedirs(path.replace("file:", "", 1), exist_ok=True)
     return path

@@ -24,6 +24,9 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from eventide.sources.tables import SCHEMAS
 
 AVAILABLE_NOW = "available_now"
+#: Keyed state needs a store with several column families, which Spark's default store lacks.
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
 
 
@@ -46,7 +49,7 @@ def run(writer: DataStreamWriter, checkpoint: str, trigger: str = AVAILABLE_NOW,
     w = w.trigger(availableNow=True) if trigger == AVAILABLE_NOW else w.trigger(processingTime=trigger)
     if name:
         w = w.queryName(name)
-    query = w.start()
+    query = _started(w)
     if trigger != AVAILABLE_NOW:
         return query
     if timeout_s is None:
@@ -57,6 +60,20 @@ def run(writer: DataStreamWriter, checkpoint: str, trigger: str = AVAILABLE_NOW,
     return query
 
 
+def _started(writer: DataStreamWriter) -> StreamingQuery:
+    """Start with state in RocksDB on any session; the query keeps the setting, the session does not."""
+    conf = SparkSession.getActiveSession().conf
+    before = conf.get(STATE_STORE, None)
+    conf.set(STATE_STORE, ROCKSDB)
+    try:
+        return writer.start()
+    finally:
+        if before is None:
+            conf.unset(STATE_STORE)
+        else:
+            conf.set(STATE_STORE, before)
+
+
 def last_watermark(query: StreamingQuery) -> dt.datetime:
     """The event-time watermark used by the query's last micro-batch (the epoch if none)."""
     for progress in reversed(query.recentProgress or []):

@@ -209,3 +209,49 @@ def test_asof_changelog_fixture(spark):
         ("trade-1", 0, "C0"), ("trade-1", 1, "C500"), ("trade-2", 0, "C500"), ("trade-3", 0, "C1500"),
         ("trade-4", 0, "C1500"), ("trade-4", 1, "C1600"), ("trade-5", 0, "C1500"), ("trade-5", 1, "C1600"),
         ("trade-6", 0, "C1500"), ("trade-6", 1, "C1600")])
+
+
+def test_numbers_and_addresses_end_with_the_text(spark):
+    from eventide.functions.casts import ipv4_valid, strict_long
+
+    df = spark.createDataFrame([("12", "1.2.3.4"), ("12\r", "1.2.3.4\n"), ("12\n", "1.2.3.4\r")], "n string, ip string")
+    got = df.select(strict_long(df.n).alias("n"), ipv4_valid(df.ip).alias("ip")).collect()
+    assert [tuple(r) for r in got] == [(12, True), (None, False), (None, False)]
+
+
+def test_lateness_quantiles_keep_microseconds(spark):
+    from eventide.operators.lateness import lateness_quantiles
+
+    df = spark.sql("select timestamp'2024-01-01 00:00:01.000500' watermark, timestamp'2024-01-01 00:00:00' ts, true late")
+    assert lateness_quantiles(df, "x").first()["p50_ms"] == 1000.5
+
+
+def test_hot_key_blocks_hold_over_a_wide_range(spark):
+    from pyspark.sql import functions as F
+
+    from eventide.operators import ordered
+
+    df = spark.range(2_100_000).selectExpr(
+        "7L AS k", "if(id = 0, -9000000000000000000L, id * 4000000000000L) AS v")
+    blocks = ordered.key_blocks(df, ["k"], F.col("v")).groupBy("_blk").agg(F.min("v").alias("lo"), F.max("v").alias("hi"))
+    rows = sorted(map(tuple, blocks.collect()))
+    assert all(a[2] < b[1] for a, b in zip(rows, rows[1:]))
+
+
+def test_anchors_of_one_long_run(spark):
+    from eventide.operators.alerts import anchors
+
+    df = spark.range(20_000).selectExpr("id AS seq", "7L AS k", "timestamp_micros(id * 250000) AS ts")
+    got = anchors(df, "k")
+    assert got.count() == 4000 and got.where("followed").count() == 4000
+
+
+def test_stateful_stream_runs_on_a_session_with_the_default_store(spark, tmp_path):
+    from eventide.streaming import keyed, runtime
+
+    spark.conf.unset(runtime.STATE_STORE)
+    (spark.sql("select 1L seq, timestamp'2024-01-01' ts, 5L id, 9L value")
+     .write.parquet(str(tmp_path / "in" / "observations.parquet")))
+    before = spark.conf.get(runtime.STATE_STORE, None)
+    keyed.latest_value_stream(spark, str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "chk"))
+    assert spark.conf.get(runtime.STATE_STORE, None) == before

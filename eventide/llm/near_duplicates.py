@@ -35,7 +35,7 @@ BAND = 4
 #: Counters that tell rare cells from common ones; cells share counters, which only affects speed.
 COUNTERS, CHUNKS = 1 << 18, 4
 #: Fewest bits of the sketch that screens comparisons, and sets compared in one go.
-BITS, BLOCK = 2048, 1000
+BITS, BLOCK = 512, 1000
 #: Up to this many documents (16 bytes each) are looked up by broadcast.
 BROADCAST_ROWS = 1_000_000
 ODD = np.uint64(0x9E3779B97F4A7C15)
@@ -107,12 +107,17 @@ def offered(shingles: np.ndarray, band: int, counters: np.ndarray) -> tuple[np.n
 
 
 def sketch(shingles: np.ndarray) -> bytes:
-    """The parity of each of some bits, at least four times as many as there are shingles."""
-    bits = max(BITS, 1 << (4 * len(shingles) - 1).bit_length())
+    """The parity of each of some bits, a power of two above the number of shingles."""
+    bits = max(BITS, 1 << len(shingles).bit_length())
     found = np.bincount((shingles >> np.uint64(20) & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
     return np.packbits(found.astype(np.uint8)).tobytes()
 
 
+def folded(bits: bytes, length: int) -> np.ndarray:
+    """A sketch folded to a shorter length in bytes."""
+    return np.bitwise_xor.reduce(np.frombuffer(bits, np.uint64).reshape(-1, length // 8), axis=0)
+
+
 def may_link(a: bytes, b: bytes, size_a: int, size_b: int) -> bool:
     """False if sizes or sketches rule a link out.
 
@@ -121,24 +126,18 @@ def may_link(a: bytes, b: bytes, size_a: int, size_b: int) -> bool:
     """
     if 100 * min(size_a, size_b) < SHARE * max(size_a, size_b):
         return False
-    short, long = sorted((np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64)), key=len)
-    folded = np.bitwise_xor.reduce(long.reshape(-1, len(short)), axis=0)
-    return 7 * int(np.bitwise_count(short ^ folded).sum()) <= size_a + size_b
-
-
-def folded(bits: bytes) -> bytes:
-    """A sketch folded to its shortest form."""
-    return np.bitwise_xor.reduce(np.frombuffer(bits, np.uint64).reshape(-1, BITS // 64), axis=0).tobytes()
+    length = min(len(a), len(b))
+    return 7 * int(np.bitwise_count(folded(a, length) ^ folded(b, length)).sum()) <= size_a + size_b
 
 
-DESCRIBED = "doc_id long, n_shingles long, set_id long, bits binary, short binary, part int, chunk int, counts binary"
+DESCRIBED = "doc_id long, n_shingles long, set_id long, bits binary, part int, chunk int, counts binary"
 
 
 def described(docs: DataFrame) -> DataFrame:
     """Two kinds of rows from one reading of ``docs``.
 
-    Each document gives doc_id, n_shingles, set_id and a bit sketch in full and folded (the
-    last three null without shingles). Each task also gives its counts of cells, in chunks, for :func:`cell_counts`.
+    Each document gives doc_id, n_shingles, set_id and a bit sketch (the last two null without
+    shingles). Each task also gives its counts of cells, in chunks, for :func:`cell_counts`.
     """
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total, columns = np.zeros(COUNTERS, np.int64), [c.split()[0] for c in DESCRIBED.split(", ")]
@@ -146,13 +145,13 @@ def described(docs: DataFrame) -> DataFrame:
             rows, found = [], [np.zeros(0, np.uint64)]
             for doc_id, s in zip(batch["doc_id"], shingle_sets(batch["text"])):
                 rows.append((None if pd.isna(doc_id) else int(doc_id), len(s),
-                             *((set_id(s), bits := sketch(s), folded(bits)) if len(s) else (None, None, None)),
+                             *((set_id(s), sketch(s)) if len(s) else (None, None)),
                              None, None, None))
                 found += [cells(s, b) >> np.uint64(46) for b in bands(len(s)) if len(s)]
             total += np.bincount(np.concatenate(found).astype(np.int64), minlength=COUNTERS)
             yield pd.DataFrame(rows, columns=columns, dtype=object)
         part = TaskContext.get().partitionId() // 1000
-        yield pd.DataFrame([(*[None] * 5, part, k, c.tobytes()) for k, c in enumerate(
+        yield pd.DataFrame([(*[None] * 4, part, k, c.tobytes()) for k, c in enumerate(
             np.split(total.astype("<u4"), CHUNKS))], columns=columns, dtype=object)
     return docs.mapInPandas(run, DESCRIBED)
 
@@ -269,7 +268,7 @@ def components(links: DataFrame) -> DataFrame:
 
 
 def left_apart(met: DataFrame, groups: DataFrame, sketches: DataFrame) -> DataFrame:
-    """Pairs (a, b) that met but are in different groups so far, if their folded sketches allow a link.
+    """Pairs (a, b) that met but are in different groups so far, if sizes and sketches allow a link.
 
     Meetings whose members are all in one group are settled. The others are compared in blocks of
     bounded size, whatever the size of the meeting.
@@ -280,23 +279,29 @@ def left_apart(met: DataFrame, groups: DataFrame, sketches: DataFrame) -> DataFr
              .where("low <> high").select("meeting"))
     blocks = F.ceil(F.col("members") / BLOCK).cast("int")
     mine = F.pmod(F.xxhash64("set_id"), blocks).cast("int")
-    dealt = (grouped.join(open_, "meeting").join(sketches.select("set_id", "size", "short"), "set_id")
+    dealt = (grouped.join(open_, "meeting").join(sketches.select("set_id", "size", "bits"), "set_id")
              .withColumn("mine", mine).withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
              .groupBy("meeting", F.least("mine", "other").alias("i"), F.greatest("mine", "other").alias("j"))
              .agg(F.collect_list("set_id").alias("ids"), F.collect_list("component").alias("groups"),
-                  F.collect_list("size").alias("sizes"), F.collect_list("short").alias("bits")))
+                  F.collect_list("size").alias("sizes"), F.collect_list("bits").alias("bits")))
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             pairs: set[tuple[int, int]] = set()
             for ids, group, sizes, bits in zip(batch["ids"], batch["groups"], batch["sizes"], batch["bits"]):
                 ids, group, sizes = map(np.asarray, (ids, group, sizes))
-                short = np.frombuffer(b"".join(bits), np.uint64).reshape(len(ids), -1)
-                for k in range(len(ids) - 1):
-                    far = np.flatnonzero(group[k + 1:] != group[k]) + k + 1
-                    differ = np.bitwise_count(short[far] ^ short[k]).sum(axis=1, dtype=np.int64)
-                    for m in far[7 * differ <= sizes[far] + sizes[k]]:
-                        pairs.add((min(ids[k], ids[m]), max(ids[k], ids[m])))
+                lengths = np.array([len(x) for x in bits])
+                for length in np.unique(lengths):  # sets that link have sketches of equal or double length
+                    rows = np.flatnonzero(lengths == length)
+                    own = len(rows)
+                    rows = np.append(rows, np.flatnonzero(lengths == 2 * length))
+                    short = np.array([folded(bits[k], length) for k in rows])
+                    for k, row in enumerate(rows[:own]):
+                        far = np.flatnonzero(group[rows[k + 1:]] != group[row]) + k + 1
+                        differ = np.bitwise_count(short[far] ^ short[k]).sum(axis=1, dtype=np.int64)
+                        far = rows[far[7 * differ <= sizes[rows[far]] + sizes[row]]]
+                        close = 100 * np.minimum(sizes[far], sizes[row]) >= SHARE * np.maximum(sizes[far], sizes[row])
+                        pairs |= {(min(ids[row], x), max(ids[row], x)) for x in ids[far[close]]}
             yield pd.DataFrame(sorted(pairs), columns=["a", "b"]).astype("int64")
     return dealt.select("ids", "groups", "sizes", "bits").mapInPandas(run, "a long, b long").distinct()
 
@@ -315,11 +320,10 @@ def link(docs: DataFrame) -> DataFrame:
     met = saved(meetings(searched, cell_counts(seen.where("chunk is not null").select("part", "chunk", "counts"))),
                 "near_duplicates")
     sketches = saved(seen.join(met.select("set_id").distinct(), "set_id").groupBy("set_id").agg(
-        F.first("n_shingles").alias("size"), F.first("bits").alias("bits"), F.first("short").alias("short")),
-        "near_duplicates")
+        F.first("n_shingles").alias("size"), F.first("bits").alias("bits")), "near_duplicates")
     stars = met.where("set_id <> hub").select(F.col("hub").alias("a"), F.col("set_id").alias("b")).distinct()
     links = verified(screened(stars, sketches), searched, sets)
-    more = verified(screened(left_apart(met, components(links), sketches), sketches), searched, sets)
+    more = verified(left_apart(met, components(links), sketches), searched, sets)
     groups = components(links.union(more))
     placed = (sets.join(groups, sets["set_id"] == groups["node"], "left")
               .select("doc_id", "n_shingles", F.coalesce("component", "set_id").alias("_group")))

@@ -31,11 +31,13 @@ from eventide.llm.common import documents, saved
 WORDS = 5
 #: Links need ``SHARE`` % of the union in common, so sets differ in at most a third of the smaller.
 SHARE = 75
-BAND = 4
+BAND = 64
 #: Counters that tell rare cells from common ones; cells share counters, which only affects speed.
 COUNTERS, CHUNKS = 1 << 18, 4
 #: Fewest bits of the sketch that screens comparisons, and sets compared in one go.
 BITS, BLOCK = 512, 1000
+#: Logarithm of a ratio just above 4/3, the most by which the sizes of linked sets differ.
+SIZE_STEP = 0.29
 #: Up to this many documents (16 bytes each) are looked up by broadcast.
 BROADCAST_ROWS = 1_000_000
 ODD = np.uint64(0x9E3779B97F4A7C15)
@@ -101,7 +103,8 @@ def offered(shingles: np.ndarray, band: int, counters: np.ndarray) -> tuple[np.n
     found = found[best]
     if len(found) < need:
         n = 2 * BAND ** (band + 1)
-        empty = np.setdiff1d(np.arange(n).astype(np.uint64), shingles & np.uint64(n - 1))[:need - len(found)]
+        first = np.arange(min(n, need + len(shingles))).astype(np.uint64)  # enough of these are empty
+        empty = np.setdiff1d(first, shingles & np.uint64(n - 1))[:need - len(found)]
         found = np.append(found, _mix(empty * np.uint64(64) + np.uint64(band)))
     return found, common
 
@@ -203,7 +206,7 @@ def meetings(docs: DataFrame, counters: np.ndarray) -> DataFrame:
             .withColumn("other", F.min("set_id").over(together) != F.max("set_id").over(together)).where("other")
             .distinct()
             .withColumn("members", F.count(F.lit(1)).over(together))
-            .withColumn("meeting", F.sum(F.xxhash64("set_id").cast("decimal(20,0)")).over(together).cast("string"))
+            .withColumn("meeting", F.xxhash64("members", F.bit_xor(F.xxhash64("set_id")).over(together)))
             .select("meeting", "set_id", "hub", "members").distinct())
 
 
@@ -242,7 +245,7 @@ def verified(pairs: DataFrame, docs: DataFrame, sets: DataFrame) -> DataFrame:
     if first.count() <= BROADCAST_ROWS:  # beyond that, the texts are shuffled to their sets
         first = F.broadcast(first)
     content = saved(docs.join(first, "doc_id").select("set_id", "text").mapInPandas(
-        read, "set_id long, shingles binary").dropDuplicates(["set_id"]), "near_duplicates")
+        read, "set_id long, shingles binary"), "near_duplicates").dropDuplicates(["set_id"])
     one, two = (content.select(F.col("set_id").alias(x), F.col("shingles").alias(f"_{x}")) for x in "ab")
     return saved(pairs.join(two, "b").join(one, "a").where(link("_a", "_b")).select("a", "b"), "near_duplicates")
 
@@ -270,16 +273,18 @@ def components(links: DataFrame) -> DataFrame:
 def left_apart(met: DataFrame, groups: DataFrame, sketches: DataFrame) -> DataFrame:
     """Pairs (a, b) that met but are in different groups so far, if sizes and sketches allow a link.
 
-    Meetings whose members are all in one group are settled. The others are compared in blocks of
-    bounded size, whatever the size of the meeting.
+    A member is settled if those of about its size are all in its group. The others are compared in
+    blocks of bounded size, whatever the size of the meeting.
     """
     grouped = (met.where("members > 2").join(groups, met["set_id"] == groups["node"], "left")
-               .select("meeting", "set_id", "members", F.coalesce("component", "set_id").alias("component")))
-    open_ = (grouped.groupBy("meeting").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-             .where("low <> high").select("meeting"))
+               .join(sketches.select("set_id", F.floor(F.log("size") / SIZE_STEP).alias("scale")), "set_id")
+               .select("meeting", "set_id", "members", "scale", F.coalesce("component", "set_id").alias("component")))
+    open_ = (grouped.select("meeting", "component", F.explode(F.sequence(F.col("scale") - 1, F.col("scale") + 1)).alias("scale"))
+             .groupBy("meeting", "scale").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+             .where("low <> high").select("meeting", "scale"))
     blocks = F.ceil(F.col("members") / BLOCK).cast("int")
     mine = F.pmod(F.xxhash64("set_id"), blocks).cast("int")
-    dealt = (grouped.join(open_, "meeting").join(sketches.select("set_id", "size", "bits"), "set_id")
+    dealt = (grouped.join(open_, ["meeting", "scale"]).join(sketches.select("set_id", "size", "bits"), "set_id")
              .withColumn("mine", mine).withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
              .groupBy("meeting", F.least("mine", "other").alias("i"), F.greatest("mine", "other").alias("j"))
              .agg(F.collect_list("set_id").alias("ids"), F.collect_list("component").alias("groups"),

@@ -35,11 +35,13 @@ BAND = 64
 #: Counters that tell rare cells from common ones; cells share counters, which only affects speed.
 COUNTERS, CHUNKS = 1 << 18, 4
 #: Fewest bits of the sketch that screens comparisons, and sets compared in one go.
-BITS, BLOCK = 512, 1000
+BITS, BLOCK = 1024, 1000
 #: Logarithm of a ratio just above 4/3, the most by which the sizes of linked sets differ.
 SIZE_STEP = 0.29
 #: Up to this many documents (16 bytes each) are looked up by broadcast.
 BROADCAST_ROWS = 1_000_000
+#: Bits of a cell that are sent. Zeros at the end compress well; cells that become equal only cost a comparison.
+SENT = np.uint64(2 ** 64 - 2 ** 16)
 ODD = np.uint64(0x9E3779B97F4A7C15)
 PLACES = np.cumprod(np.full(WORDS, 0xD6E8FEB86659FD93, np.uint64))
 
@@ -193,7 +195,7 @@ def meetings(docs: DataFrame, counters: np.ndarray) -> DataFrame:
                 seen.add(name)
                 for band in bands(len(s)):
                     found, common = offered(s, band, shared.value)
-                    out.append((found.astype(np.int64), np.full(len(found), name), np.full(len(found), common)))
+                    out.append(((found & SENT).astype(np.int64), np.full(len(found), name), np.full(len(found), common)))
                 if len(out) >= 2000:
                     yield pd.DataFrame(dict(zip(("cell", "set_id", "common"), map(np.concatenate, zip(*out)))))
                     out = []

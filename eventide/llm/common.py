@@ -11,6 +11,7 @@ from eventide.session import new_run_dir
 
 #: Java and Python form of one word: everything between ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
+BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -18,6 +19,16 @@ def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/documents.parquet")
 
 
+def small_batches(spark: SparkSession) -> None:
+    """Hand texts to Python workers in batches of about 4 MB, however long the texts are.
+
+    Spark's own limit lets a batch grow to 64 MB, which each worker and its executor hold several
+    times over. A limit that the session already has stays.
+    """
+    if spark.conf.get(BATCH_BYTES, None) is None:
+        spark.conf.set(BATCH_BYTES, str(4 << 20))
+
+
 def saved(df: DataFrame, job: str) -> DataFrame:
     """Write ``df`` to the shared scratch folder and read it back.
 

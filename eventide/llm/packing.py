@@ -25,7 +25,7 @@ PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 #: The tokenizer's rule for cutting text before merges: contractions, letters, digits, other marks, space.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 END_OF_TEXT = "<|endoftext|>"
-MAX_CACHED = 400_000
+MAX_CACHED = 100_000
 
 
 def byte_bpe(folder: str) -> Callable[[str], bytes]:

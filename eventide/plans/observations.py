@@ -25,8 +25,8 @@ def observations(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def last_value_by_key(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The latest value of every id, by arrival order."""
-    return latest_by_key(observations(spark, tables_dir), "id", "value", "seq")
+    """The latest value of every id, by arrival order; redeliveries cannot change it."""
+    return latest_by_key(read_table(spark, tables_dir, "observations"), "id", "value", "seq")
 
 
 def keyed_parallelism_report(spark: SparkSession, tables_dir: str) -> DataFrame:

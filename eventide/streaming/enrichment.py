@@ -17,8 +17,8 @@ reads the state of the batches before it and rewrites its own output:
 
 * ``versions/batch=N``: the versions delivered in batch N (what later trades match against);
 * ``pending/batch=N``: the trades still waiting to settle after batch N, with their first answer;
-* ``carry/batch=N``: the two watermarks and the last arrival instant, with the ids of the rows
-  delivered at that instant, so a redelivered copy in a later batch is recognised;
+* ``carry/batch=N``: the watermark and the highest ``seq`` of each feed, so a redelivered copy in
+  a later batch is recognised, also when one feed lands later than the other;
 * ``rows/batch=N``: the revision rows emitted by batch N.
 
 :func:`close_enrichment` settles the trades still pending when the input ends.
@@ -28,6 +28,7 @@ from __future__ import annotations
 
 import bisect
 import datetime as dt
+import math
 from collections.abc import Iterator
 
 from pyspark import StorageLevel
@@ -45,8 +46,7 @@ FACT_COLS = [*TRADE_COLS, "arrival"]
 VERSION_COLS = ["seq", "ts", "arrival", "customer_id", "customer_info"]
 ROW_SCHEMA = ("seq bigint, trade_id bigint, ts timestamp, customer_id bigint, trade_info string, "
               "customer_info string, version_ts timestamp, revision int")
-CARRY_SCHEMA = ("batch bigint, fact_ts timestamp, version_ts timestamp, arrival timestamp, "
-                "edge_facts array<bigint>, edge_versions array<bigint>")
+CARRY_SCHEMA = "batch bigint, fact_ts timestamp, version_ts timestamp, fact_seq bigint, version_seq bigint"
 
 
 def _empty(spark: SparkSession, table: str, cols) -> DataFrame:
@@ -75,14 +75,10 @@ def _state(spark: SparkSession, out: str, before: int):
     return carry, seen, pending
 
 
-def _fresh(rows: DataFrame, carry, edge: str) -> DataFrame:
-    """Drop copies of rows delivered by earlier batches (same arrival instant and ``seq``)."""
+def _fresh(rows: DataFrame, last_seq: int | None) -> DataFrame:
+    """Drop copies of rows that earlier batches delivered: ``seq`` rises along each feed."""
     rows = rows.distinct()
-    if carry is None or carry["arrival"] is None:
-        return rows
-    last = F.lit(carry["arrival"]).cast("timestamp")
-    repeated = (F.col("arrival") < last) | ((F.col("arrival") == last) & F.col("seq").isin(list(carry[edge] or [])))
-    return rows.where(~repeated)
+    return rows if last_seq is None else rows.where(F.col("seq") > last_seq)
 
 
 def _revision_rows(answers: DataFrame) -> DataFrame:
@@ -97,9 +93,10 @@ def _revision_rows(answers: DataFrame) -> DataFrame:
 def _step(spark: SparkSession, out: str, batch_id: int, facts: DataFrame, versions: DataFrame,
           final: bool = False, rows_out: str | None = None) -> None:
     carry, seen, pending = _state(spark, out, batch_id)
-    facts = _fresh(facts, carry, "edge_facts").persist(StorageLevel.MEMORY_AND_DISK)
-    versions = _fresh(versions, carry, "edge_versions").persist(StorageLevel.MEMORY_AND_DISK)
-    marks = (None, None) if carry is None else (carry["fact_ts"], carry["version_ts"])
+    *marks, last_fact, last_version = (None,) * 4 if carry is None else (
+        carry[c] for c in ("fact_ts", "version_ts", "fact_seq", "version_seq"))
+    facts = _fresh(facts, last_fact).persist(StorageLevel.MEMORY_AND_DISK)
+    versions = _fresh(versions, last_version).persist(StorageLevel.MEMORY_AND_DISK)
     answers, still = changelog_step(facts, versions, seen, pending, marks, "customer_id", ["customer_info"],
                                     final=final)
     answers = answers.checkpoint()
@@ -109,19 +106,11 @@ def _step(spark: SparkSession, out: str, batch_id: int, facts: DataFrame, versio
         return
     write_batch(versions, f"{out}/versions", batch_id)
     write_batch(still, f"{out}/pending", batch_id)
-    seen_arrival = facts.select("arrival", "seq", F.lit(1).alias("_f")).unionByName(
-        versions.select("arrival", "seq", F.lit(0).alias("_f")))
-    top = seen_arrival.agg(F.max("arrival").alias("a")).first()["a"]
-    last_arrival = top if top is not None else (carry["arrival"] if carry is not None else None)
-    at_edge = seen_arrival.where(F.col("arrival") == F.lit(last_arrival).cast("timestamp")) if top is not None else None
+    fact_ts, fact_seq = facts.agg(F.max("ts"), F.max("seq")).first()
+    version_ts, version_seq = versions.agg(F.max("ts"), F.max("seq")).first()
     new_carry = spark.createDataFrame([(
-        batch_id,
-        _greatest(carry["fact_ts"] if carry else None, facts.agg(F.max("ts")).first()[0]),
-        _greatest(carry["version_ts"] if carry else None, versions.agg(F.max("ts")).first()[0]),
-        last_arrival,
-        [r.seq for r in at_edge.where("_f = 1").collect()] if at_edge is not None else list(carry["edge_facts"] or []),
-        [r.seq for r in at_edge.where("_f = 0").collect()] if at_edge is not None else list(carry["edge_versions"] or []),
-    )], CARRY_SCHEMA).drop("batch")
+        batch_id, _greatest(marks[0], fact_ts), _greatest(marks[1], version_ts),
+        _greatest(last_fact, fact_seq), _greatest(last_version, version_seq))], CARRY_SCHEMA).drop("batch")
     write_batch(new_carry, f"{out}/carry", batch_id)
     facts.unpersist()
     versions.unpersist()
@@ -186,7 +175,6 @@ def enriched_rows(spark: SparkSession, out: str) -> DataFrame:
 
 LATE_ROW_SCHEMA = ("seq bigint, trade_id bigint, ts timestamp, customer_id bigint, trade_info string, "
                    "customer_info string, version_ts timestamp, revision int")
-DAY_US = 86_400_000_000
 
 
 class LateRowEnrichment(StatefulProcessor):
@@ -195,12 +183,14 @@ class LateRowEnrichment(StatefulProcessor):
     A trade gets revision 0 from the versions the key has received. A version, on time or
     late, is applied at once to the retained trades whose answer it changes (those at or
     after its time and before the key's next newer version), each getting its next
-    revision, so its effect leaves with the key's next call. Trades older than ``retain_us``
-    behind the key's newest trade, and versions no retained or later trade can match, are
-    dropped from state.
+    revision, so its effect leaves with the key's next call.
+
+    State holds every trade and version of the key, unless ``retain_us`` bounds it: trades older
+    than that behind the key's newest one, and the versions before them, are then dropped and no
+    longer corrected.
     """
 
-    def __init__(self, retain_us: int = DAY_US):
+    def __init__(self, retain_us: int | None = None):
         self.retain = retain_us
 
     def init(self, handle: StatefulProcessorHandle) -> None:
@@ -223,6 +213,7 @@ class LateRowEnrichment(StatefulProcessor):
         versions = sorted(tuple(v) for v in self.versions.get()) if self.versions.exists() else []
         trades = {t[1]: list(t) for t in self.trades.get()} if self.trades.exists() else {}
         known = {v[1] for v in versions}
+        order = sorted((t[0], t[1]) for t in trades.values())
         incoming = sorted(rows, key=lambda r: (r.arrival, r.side, r.seq))
         for r in incoming:
             ts_us = _micros(r.ts)
@@ -230,15 +221,14 @@ class LateRowEnrichment(StatefulProcessor):
                 if key[0] is None or r.seq in known:
                     continue
                 known.add(r.seq)
-                bisect.insort(versions, (ts_us, r.seq, r.customer_info))
-                for t in trades.values():  # retained trades this version now answers
-                    if t[0] < ts_us:
-                        continue
-                    v = self._answer(versions, t[0])
-                    if v is None or v[1] != r.seq:
-                        continue
-                    changed = t[4] != v[2]
-                    t[4], t[5] = v[2], v[0]
+                i = bisect.bisect(versions, (ts_us, r.seq))
+                until = versions[i][0] if i < len(versions) else math.inf
+                versions.insert(i, (ts_us, r.seq, r.customer_info))
+                # the trades this version now answers: from its time up to the next newer version
+                for _, seq in order[bisect.bisect(order, (ts_us,)):bisect.bisect(order, (until,))]:
+                    t = trades[seq]
+                    changed = t[4] != r.customer_info
+                    t[4], t[5] = r.customer_info, ts_us
                     if changed:
                         t[6] += 1
                         yield self._row(key, t)
@@ -248,14 +238,14 @@ class LateRowEnrichment(StatefulProcessor):
             v = self._answer(versions, ts_us) if key[0] is not None else None
             t = [ts_us, r.seq, r.trade_id, r.trade_info, v[2] if v else NO_CUSTOMER, v[0] if v else None, 0]
             trades[r.seq] = t
+            bisect.insort(order, (ts_us, r.seq))
             yield self._row(key, t)
         if trades:
-            horizon = max(t[0] for t in trades.values()) - self.retain
-            kept = [tuple(t) for t in trades.values() if t[0] >= horizon]
-            self.trades.put(kept)
-            oldest = min(t[0] for t in kept)
-            i = bisect.bisect_right(versions, (oldest, LONG_MAX)) - 1
-            versions = versions[max(i, 0):]
+            if self.retain is not None:
+                order = order[bisect.bisect(order, (order[-1][0] - self.retain,)):]
+                i = bisect.bisect_right(versions, (order[0][0], LONG_MAX)) - 1
+                versions = versions[max(i, 0):]
+            self.trades.put([tuple(trades[seq]) for _, seq in order])
         if versions:
             self.versions.put(versions)
 
@@ -264,7 +254,7 @@ class LateRowEnrichment(StatefulProcessor):
 
 
 def late_rows_stream(spark: SparkSession, landing_root: str, out: str, checkpoint: str,
-                     retain_us: int = DAY_US, trigger: str = AVAILABLE_NOW,
+                     retain_us: int | None = None, trigger: str = AVAILABLE_NOW,
                      timeout_s: float | None = None) -> StreamingQuery:
     """Enrichment that keeps late trades and versions; every revision goes to ``out``."""
     tagged = _tagged(spark, landing_root).select(F.col("_side").alias("side"), "seq", "ts", "arrival",

@@ -4,8 +4,8 @@ Two queries read the position and bid line feeds from a landing root (lines with
 ``seq`` and sender time ``ts``), each feed with a watermark one hour behind its highest time
 so that no line is dropped as late, and redeliveries dropped while a copy can still arrive:
 
-* :func:`quarantine_stream` appends every line that fails to parse, with its raw text, to a
-  quarantine table, so no input is lost;
+* :func:`quarantine_stream` sets aside every line that fails to parse, with its raw text, and
+  passes the others on unchanged, so no input is lost;
 * :func:`engine_stream` shuffles parsed events by symbol into :class:`BookProcessor`, which
   keeps one position per symbol in the state store and appends every fill to a table.
 
@@ -37,7 +37,6 @@ from pyspark.sql.streaming.stateful_processor import StatefulProcessor, Stateful
 from eventide.functions import money
 from eventide.functions.parsing import parse_bid_lines, parse_position_lines
 from eventide.operators.matching import BID, POSITION, UNITS, Book
-from eventide.plans import trading as trading_plans
 from eventide.sources.tables import table_path
 from eventide.streaming.runtime import AVAILABLE_NOW, feed, read_sink, read_state, run
 
@@ -56,16 +55,24 @@ def _lines(spark: SparkSession, landing_root: str, table: str) -> DataFrame:
 
 def quarantine_stream(spark: SparkSession, landing_root: str, out: str, checkpoint: str,
                       trigger: str = AVAILABLE_NOW, timeout_s: float | None = None) -> StreamingQuery:
-    """Append every rejected bid or position line, with its raw text, to ``out``."""
-    bids = parse_bid_lines(_lines(spark, landing_root, "bid_lines"))
-    positions = parse_position_lines(_lines(spark, landing_root, "position_lines"))
-    rejected = trading_plans.quarantine(bids, positions)
-    writer = rejected.writeStream.outputMode("append").format("parquet").option("path", out)
+    """Set aside every bid or position line that fails to parse and pass the others on unchanged.
+
+    All lines keep their raw text; rejected ones go to ``out/ok=false``, accepted ones to ``out/ok=true``.
+    """
+    bids = parse_bid_lines(_lines(spark, landing_root, "bid_lines")).withColumn("feed", F.lit("bid"))
+    positions = parse_position_lines(_lines(spark, landing_root, "position_lines")).withColumn("feed", F.lit("position"))
+    columns = ["feed", "seq", "ts", "value", "ok"]
+    writer = (bids.select(*columns).unionByName(positions.select(*columns)).writeStream.outputMode("append")
+              .partitionBy("ok").format("parquet").option("path", out))
     return run(writer, checkpoint, trigger, "quarantine", timeout_s)
 
 
 def quarantined(spark: SparkSession, out: str) -> DataFrame:
-    return read_sink(spark, out, QUARANTINE_SCHEMA)
+    return read_sink(spark, out, f"{QUARANTINE_SCHEMA}, ok boolean").where("not ok").drop("ok")
+
+
+def accepted_lines(spark: SparkSession, out: str) -> DataFrame:
+    return read_sink(spark, out, f"{QUARANTINE_SCHEMA}, ok boolean").where("ok").drop("ok")
 
 
 def apply_events(book: Book, events) -> list[tuple]:

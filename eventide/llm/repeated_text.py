@@ -13,6 +13,8 @@ string alone. Equal strings share their anchor, so only suffixes around equal an
 2. Anchors with equal hashes in different contexts are where repeated text begins or ends. Their
    contexts are sent to one place per anchor hash, where the suffixes are sorted by the hash of their
    first ``LENGTH`` bytes. Neighbours that agree are then checked byte by byte.
+3. A passage that stands in very many documents gives its anchors about one context each, too many for
+   one place. Each string of such anchors is counted by its digest instead, all over the cluster.
 """
 
 from __future__ import annotations
@@ -33,6 +35,8 @@ GRAM = 64
 BASE = 0x9E3779B97F4A7C15
 #: Suffixes sorted in one go, unless a single anchor hash has more.
 SORTED = 1_000_000
+#: Contexts of one anchor hash that are sorted in one place: no more than ``SORTED`` suffixes.
+CROWDED = SORTED // (LENGTH - GRAM + 1)
 
 
 def _mix(x: np.ndarray) -> np.ndarray:
@@ -153,6 +157,27 @@ def borders(contexts: DataFrame) -> DataFrame:
             .mapInPandas(run, "row long, begin long, end long"))
 
 
+def counted(contexts: DataFrame) -> DataFrame:
+    """Repeated strings (row, begin, end) among ``contexts`` (row, first, data), however many share an anchor."""
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for at in range(0, len(batch), 256):
+                part = batch[at:at + 256]
+                count = part["data"].map(len).to_numpy() - LENGTH + 1
+                digests = [hashlib.blake2b(data[k:k + LENGTH], digest_size=16).digest()
+                           for data, n in zip(part["data"], count.tolist()) for k in range(n)]
+                place = np.arange(len(digests)) - np.repeat(np.cumsum(count) - count, count)
+                yield pd.DataFrame({"digest": digests, "row": np.repeat(part["row"].to_numpy(), count),
+                                    "begin": np.repeat(part["first"].to_numpy(), count) + place})
+
+    strings = contexts.select("row", "first", "data").mapInPandas(run, "digest binary, row long, begin long")
+    repeated = saved(strings.groupBy("digest").count().where("count > 1").select("digest"), "repeated_text")
+    order = F.dense_rank().over(Window.partitionBy("row").orderBy("begin"))
+    return (strings.join(repeated, "digest", "left_semi").withColumn("run", F.col("begin") - order)
+            .groupBy("row", "run").agg(F.min("begin").alias("begin"), (F.max("begin") + LENGTH).alias("end"))
+            .drop("run"))
+
+
 def remove(docs: DataFrame) -> DataFrame:
     """What is left of every row of ``docs`` (doc_id, text) without its repeated strings.
 
@@ -162,11 +187,11 @@ def remove(docs: DataFrame) -> DataFrame:
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.xxhash64("doc_id", "text").alias("row"))
     same, near = Window.partitionBy("anchor", "context"), Window.partitionBy("anchor")
-    marked = saved(anchors(docs.select("row", "text"))
-                   .withColumn("mixed", F.min("context").over(near) != F.max("context").over(near))
+    marked = saved(anchors(docs.select("row", "text")).repartition("anchor")
+                   .withColumn("turn", F.row_number().over(same.orderBy("row", "first")))
                    .withColumn("times", F.count(F.lit(1)).over(same))
-                   .where("mixed or times > 1")
-                   .withColumn("turn", F.row_number().over(same.orderBy("row", "first"))), "repeated_text")
+                   .withColumn("contexts", F.count(F.when(F.col("turn") == 1, 1)).over(near))
+                   .where("contexts > 1 or times > 1"), "repeated_text")
     whole = marked.where("times > 1").select("row", F.col("first").alias("begin"), (F.col("last") + LENGTH).alias("end"))
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -174,15 +199,20 @@ def remove(docs: DataFrame) -> DataFrame:
             out = []
             for row, text, wanted in zip(batch["row"], batch["text"], batch["wanted"]):
                 raw = _bytes(text)
-                out += [(w["anchor"], row, w["first"], raw[w["first"]:w["last"] + LENGTH]) for w in wanted]
-            yield pd.DataFrame(out, columns=["anchor", "row", "first", "data"], dtype=object)
+                out += [(w["anchor"], row, w["first"], raw[w["first"]:w["last"] + LENGTH], w["crowded"]) for w in wanted]
+            yield pd.DataFrame(out, columns=["anchor", "row", "first", "data", "crowded"], dtype=object)
 
-    wanted = marked.where("mixed and turn = 1").groupBy("row").agg(
-        F.collect_list(F.struct("anchor", "first", "last")).alias("wanted"))
+    crowded = F.col("contexts") > CROWDED
+    wanted = marked.where("contexts > 1 and turn = 1").groupBy("row").agg(
+        F.collect_list(F.struct("anchor", "first", "last", crowded.alias("crowded"))).alias("wanted"))
     contexts = docs.join(wanted, "row").select("row", "text", "wanted").mapInPandas(
-        cut, "anchor long, row long, first long, data binary")
-    spans = (whole.union(borders(contexts)).groupBy("row")
-             .agg(F.collect_list(F.struct("begin", "end")).alias("spans")))
+        cut, "anchor long, row long, first long, data binary, crowded boolean")
+    if marked.where(crowded).isEmpty():
+        found = whole.union(borders(contexts))
+    else:
+        contexts = saved(contexts, "repeated_text")
+        found = whole.union(borders(contexts.where("not crowded"))).union(counted(contexts.where("crowded")))
+    spans = found.groupBy("row").agg(F.collect_list(F.struct("begin", "end")).alias("spans"))
 
     def keep(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

@@ -177,77 +177,174 @@ LATE_ROW_SCHEMA = ("seq bigint, trade_id bigint, ts timestamp, customer_id bigin
                    "customer_info string, version_ts timestamp, revision int")
 
 
+#: Length of the slices of time that state is kept in.
+SLICE_US = 3_600_000_000
+#: Rows of state that a call holds before it writes back the slices it used longest ago.
+HELD_ROWS = 50_000
+#: Trades without a customer only need their copies told apart, so they are spread over this many keys.
+SHARES = 64
+
+
+class TimeSlices:
+    """Rows [ts_us, seq, ...] of one key, in order; a call reads only the slices of time it asks for."""
+
+    def __init__(self, handle: StatefulProcessorHandle, name: str, columns: str):
+        self.stored = handle.getMapState(name, "slice bigint", f"rows array<struct<{columns}>>")
+        self.index = handle.getValueState(f"{name}_slices", "slices array<bigint>")
+
+    def open(self) -> None:
+        """Begin a call: the key may be another one than before."""
+        found = self.index.get()
+        self.slices = list(found[0]) if found else []
+        self.known = list(self.slices)
+        self.held, self.changed, self.size = {}, set(), 0
+
+    def rows(self, n: int) -> list:
+        """The rows of slice ``n``; valid until the next slice is asked for."""
+        rows = self.held.pop(n, None)
+        if rows is None:
+            i = bisect.bisect_left(self.slices, n)
+            there = i < len(self.slices) and self.slices[i] == n
+            rows = [list(x) for x in self.stored.getValue((n,))[0]] if there else []
+            self.size += len(rows)
+            while self.held and self.size > HELD_ROWS:
+                self._release(next(iter(self.held)))
+        self.held[n] = rows
+        return rows
+
+    def _release(self, n: int) -> None:
+        rows = self.held.pop(n)
+        self.size -= len(rows)
+        if n in self.changed:
+            self.changed.remove(n)
+            if rows:
+                self.stored.updateValue((n,), ([tuple(x) for x in rows],))
+            elif self.stored.containsKey((n,)):
+                self.stored.removeKey((n,))
+
+    def add(self, row: list) -> bool:
+        """Keep ``row``, unless it is a copy of one that is there."""
+        n = row[0] // SLICE_US
+        rows = self.rows(n)
+        i = bisect.bisect_left(rows, row[:2])
+        if i < len(rows) and rows[i][:2] == row[:2]:
+            return False
+        if not rows:
+            bisect.insort(self.slices, n)
+        rows.insert(i, row)
+        self.size += 1
+        self.changed.add(n)
+        return True
+
+    def last(self, ts_us: int) -> list | None:
+        """The newest row at or before ``ts_us``."""
+        for i in range(bisect.bisect(self.slices, ts_us // SLICE_US) - 1, -1, -1):
+            rows = self.rows(self.slices[i])
+            k = bisect.bisect_left(rows, [ts_us + 1])
+            if k:
+                return rows[k - 1]
+        return None
+
+    def following(self, ts_us: int, seq: int) -> float:
+        """The time of the first row after (``ts_us``, ``seq``), or infinity."""
+        for i in range(bisect.bisect_left(self.slices, ts_us // SLICE_US), len(self.slices)):
+            rows = self.rows(self.slices[i])
+            k = bisect.bisect_left(rows, [ts_us, seq + 1])
+            if k < len(rows):
+                return rows[k][0]
+        return math.inf
+
+    def between(self, ts_us: int, until: float) -> Iterator[list]:
+        """Rows from ``ts_us`` up to ``until``, which the caller may change."""
+        for i in range(bisect.bisect_left(self.slices, ts_us // SLICE_US), len(self.slices)):
+            n = self.slices[i]
+            if n * SLICE_US >= until:
+                return
+            rows = self.rows(n)
+            found = rows[bisect.bisect_left(rows, [ts_us]):bisect.bisect_left(rows, [until])]
+            if found:
+                self.changed.add(n)
+                yield from found
+
+    def drop_before(self, ts_us: int, seq: int) -> None:
+        n = ts_us // SLICE_US
+        for old in self.slices[:bisect.bisect_left(self.slices, n)]:
+            self.size -= len(self.held.pop(old, ()))
+            self.changed.discard(old)
+            if self.stored.containsKey((old,)):
+                self.stored.removeKey((old,))
+        self.slices = self.slices[bisect.bisect_left(self.slices, n):]
+        rows = self.rows(n)
+        gone = bisect.bisect_left(rows, [ts_us, seq])
+        if gone:
+            del rows[:gone]
+            self.size -= gone
+            self.changed.add(n)
+            if not rows:
+                self.slices.remove(n)
+
+    def close(self) -> None:
+        """End the call: write what changed."""
+        for n in list(self.held):
+            self._release(n)
+        if self.slices != self.known:
+            self.index.update((self.slices,))
+
+
 class LateRowEnrichment(StatefulProcessor):
-    """Per customer: versions and recent trades; no rows are dropped as late.
+    """Per customer: versions and trades; no rows are dropped as late.
 
     A trade gets revision 0 from the versions the key has received. A version, on time or
     late, is applied at once to the retained trades whose answer it changes (those at or
     after its time and before the key's next newer version), each getting its next
     revision, so its effect leaves with the key's next call.
 
-    State holds every trade and version of the key, unless ``retain_us`` bounds it: trades older
-    than that behind the key's newest one, and the versions before them, are then dropped and no
-    longer corrected.
+    State holds every trade and version of the key in slices of time, and a call reads only the
+    slices that its rows touch. ``retain_us`` bounds it: trades older than that behind the key's
+    newest one, and the versions before them, are then dropped and no longer corrected.
     """
 
     def __init__(self, retain_us: int | None = None):
         self.retain = retain_us
 
     def init(self, handle: StatefulProcessorHandle) -> None:
-        self.versions = handle.getListState("versions", "ts_us bigint, seq bigint, info string")
-        self.trades = handle.getListState(
-            "trades", "ts_us bigint, seq bigint, trade_id bigint, trade_info string, info string, "
-                      "vts_us bigint, revision int")
-
-    @staticmethod
-    def _answer(versions: list, ts_us: int):
-        """The newest version at or before ``ts_us`` (versions sorted by (ts, seq)), or None."""
-        i = bisect.bisect_right(versions, (ts_us, LONG_MAX)) - 1
-        return versions[i] if i >= 0 else None
+        self.versions = TimeSlices(handle, "versions", "ts_us:bigint,seq:bigint,info:string")
+        self.trades = TimeSlices(handle, "trades", "ts_us:bigint,seq:bigint,trade_id:bigint,trade_info:string,"
+                                                   "info:string,vts_us:bigint,revision:int")
 
     def _row(self, key, t: list) -> Row:
         return Row(seq=t[1], trade_id=t[2], ts=_instant(t[0]), customer_id=key[0], trade_info=t[3],
                    customer_info=t[4], version_ts=None if t[5] is None else _instant(t[5]), revision=t[6])
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
-        versions = sorted(tuple(v) for v in self.versions.get()) if self.versions.exists() else []
-        trades = {t[1]: list(t) for t in self.trades.get()} if self.trades.exists() else {}
-        known = {v[1] for v in versions}
-        order = sorted((t[0], t[1]) for t in trades.values())
-        incoming = sorted(rows, key=lambda r: (r.arrival, r.side, r.seq))
-        for r in incoming:
+        versions, trades = self.versions, self.trades
+        versions.open()
+        trades.open()
+        for r in sorted(rows, key=lambda r: (r.arrival, r.side, r.seq)):
             ts_us = _micros(r.ts)
             if r.side == 0:
-                if key[0] is None or r.seq in known:
+                if key[0] is None or not versions.add([ts_us, r.seq, r.customer_info]):
                     continue
-                known.add(r.seq)
-                i = bisect.bisect(versions, (ts_us, r.seq))
-                until = versions[i][0] if i < len(versions) else math.inf
-                versions.insert(i, (ts_us, r.seq, r.customer_info))
                 # the trades this version now answers: from its time up to the next newer version
-                for _, seq in order[bisect.bisect(order, (ts_us,)):bisect.bisect(order, (until,))]:
-                    t = trades[seq]
+                for t in trades.between(ts_us, versions.following(ts_us, r.seq)):
                     changed = t[4] != r.customer_info
                     t[4], t[5] = r.customer_info, ts_us
                     if changed:
                         t[6] += 1
                         yield self._row(key, t)
                 continue
-            if r.seq in trades:
-                continue
-            v = self._answer(versions, ts_us) if key[0] is not None else None
+            v = versions.last(ts_us) if key[0] is not None else None
             t = [ts_us, r.seq, r.trade_id, r.trade_info, v[2] if v else NO_CUSTOMER, v[0] if v else None, 0]
-            trades[r.seq] = t
-            bisect.insort(order, (ts_us, r.seq))
-            yield self._row(key, t)
-        if trades:
-            if self.retain is not None:
-                order = order[bisect.bisect(order, (order[-1][0] - self.retain,)):]
-                i = bisect.bisect_right(versions, (order[0][0], LONG_MAX)) - 1
-                versions = versions[max(i, 0):]
-            self.trades.put([tuple(trades[seq]) for _, seq in order])
-        if versions:
-            self.versions.put(versions)
+            if trades.add(t):
+                yield self._row(key, t)
+        if self.retain is not None and trades.slices:
+            trades.drop_before(trades.rows(trades.slices[-1])[-1][0] - self.retain, -LONG_MAX)
+            oldest = next(trades.between(-LONG_MAX, math.inf))
+            v = versions.last(oldest[0])
+            if v:
+                versions.drop_before(v[0], v[1])
+        versions.close()
+        trades.close()
 
     def close(self) -> None:
         pass
@@ -259,7 +356,8 @@ def late_rows_stream(spark: SparkSession, landing_root: str, out: str, checkpoin
     """Enrichment that keeps late trades and versions; every revision goes to ``out``."""
     tagged = _tagged(spark, landing_root).select(F.col("_side").alias("side"), "seq", "ts", "arrival",
                                                   "customer_id", "trade_id", "trade_info", "customer_info")
-    enriched = tagged.groupBy("customer_id").transformWithState(
+    share = F.when(F.col("customer_id").isNull(), F.pmod(F.xxhash64("seq"), F.lit(SHARES))).otherwise(0)
+    enriched = tagged.withColumn("share", share).groupBy("customer_id", "share").transformWithState(
         LateRowEnrichment(retain_us), LATE_ROW_SCHEMA, "Append", "None")
     writer = enriched.writeStream.outputMode("append").format("parquet").option("path", out)
     return run(writer, checkpoint, trigger, "late_row_enrichment", timeout_s)

@@ -1,8 +1,11 @@
 """Trading reports, audience and streams on small made-up feeds, with results worked out by hand."""
 
 import datetime as dt
+import random
 from decimal import Decimal as D
 
+from pyspark.sql import Row
+
 from eventide.plans import audience, text, trading
 from eventide.sources.tables import SCHEMAS, table_path
 from eventide.streaming import count_windows, enrichment
@@ -87,3 +90,70 @@ def test_late_rows_correct_trades_of_any_age(spark, tmp_path):
     enrichment.late_rows_stream(spark, root, out, ckpt)
     got = sorted((r.seq, r.revision, r.customer_info) for r in enrichment.late_row_revisions(spark, out).collect())
     assert got == [(1, 0, "v1"), (1, 1, "late"), (2, 0, "v2"), (3, 0, "v1")]
+
+
+class Store(dict):
+    """State of one key in memory; ``read`` counts the rows of state handed out."""
+
+    read = 0
+
+    def getMapState(self, name, *schemas):
+        return self.setdefault(name, Store())
+
+    getValueState = getListState = getMapState
+
+    def getValue(self, key):
+        self.read += len(self[key][0])
+        return self[key]
+
+    def updateValue(self, key, value):
+        self[key] = value
+
+    def containsKey(self, key):
+        return key in self
+
+    def removeKey(self, key):
+        del self[key]
+
+    def exists(self):
+        return "all" in self
+
+    def get(self):
+        self.read += len(self.get_all() or ())
+        return self.get_all()
+
+    def get_all(self):
+        return dict.get(self, "all")
+
+    def put(self, value):
+        self["all"] = value
+
+    update = put
+
+
+def test_late_rows_read_only_the_state_they_touch(monkeypatch):
+    monkeypatch.setattr(enrichment, "HELD_ROWS", 20, raising=False)
+    chance, store, day = random.Random(5), Store(), 86_400
+    rows = [Row(side=int(chance.random() < 0.8), seq=i, ts=at(chance.randrange(30 * day)), arrival=at(i), trade_id=i,
+                trade_info="t", customer_info=f"v{i % 50}") for i in range(1500)]
+    want, versions, trades = [], [], {}
+    for r in rows:  # every trade is answered anew after every row
+        if r.side:
+            trades[r.seq] = [r.ts, None, -1]
+        else:
+            versions.append((r.ts, r.seq, r.customer_info))
+        for seq, t in trades.items():
+            info = max((v for v in versions if v[0] <= t[0]), default=(0, 0, enrichment.NO_CUSTOMER))[2]
+            if info != t[1]:
+                t[1], t[2] = info, t[2] + 1
+                want.append((seq, t[2], info))
+    job = enrichment.LateRowEnrichment()
+    job.init(store)
+    got = []
+    for i in range(0, 1500, 100):
+        got += job.handleInputRows((10,), iter(rows[i:i + 100] + rows[max(i - 5, 0):i]), None)  # with copies
+    assert sorted((r.seq, r.revision, r.customer_info) for r in got) == sorted(want)
+    before = sum(s.read for n, s in store.items() if not n.endswith("_slices"))
+    newest = Row(side=1, seq=1500, ts=at(31 * day), arrival=at(1500), trade_id=1, trade_info="t", customer_info=None)
+    assert len(list(job.handleInputRows((10,), iter([newest]), None))) == 1
+    assert sum(s.read for n, s in store.items() if not n.endswith("_slices")) - before < 50

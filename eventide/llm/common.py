@@ -57,3 +57,24 @@ def rank_within(rows: DataFrame, keys: Sequence[str], order: Sequence[str | Colu
     return (split.join(starts, [*keys, part])
             .withColumn(out, F.col(before) + F.row_number().over(inside) - 1)
             .drop(part, before))
+
+
+def numbered(rows: DataFrame, group: str, order: Sequence[str]) -> DataFrame:
+    """Add ``at``, a gapless number from 0 in the order of ``order``, and ``n``, the rows of the group.
+
+    The rows are dealt into sorted ranges, so a huge group spreads over many tasks; counts per range
+    tell where each one starts. Equal rows are numbered in any order. The group must not be null.
+    """
+    # the row's own number splits a range of equal rows
+    own, part, first = "_own", "_part", "_first"
+    ranged = rows.withColumn(own, F.monotonically_increasing_id())
+    keys = [group, *order, own]
+    placed = saved(ranged.repartitionByRange(*keys).sortWithinPartitions(*keys).drop(own)
+                   .withColumn("at", F.monotonically_increasing_id()), "numbered")
+    placed = placed.withColumn(part, F.shiftright("at", 33))
+    parts = placed.groupBy(group, part).agg(F.min("at").alias(first), F.count(F.lit(1)).alias("n"))
+    whole = Window.partitionBy(group)
+    ahead = whole.orderBy(part).rowsBetween(Window.unboundedPreceding, -1)
+    starts = parts.select(group, part, (F.col(first) - F.coalesce(F.sum("n").over(ahead), F.lit(0))).alias(first),
+                          F.sum("n").over(whole).alias("n"))
+    return placed.join(starts, [group, part]).withColumn("at", F.col("at") - F.col(first)).drop(part, first)

@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from eventide.llm import whitening
+from eventide.llm import nearest, whitening
 
 NAN, INF = float("nan"), float("inf")
 SCHEMA = "vec_id long, embedding array<float>, component string, whitened string, score string, rank string"
@@ -55,3 +55,47 @@ def test_clustered_eigenvalues_are_refined():
 def test_whitening_without_variance(spark, vectors):
     got = whitening.whiten(table(spark, vectors)).collect()
     assert len(got) == 2 * sum(v is not None for _, v in vectors) and all(r.whitened is None for r in got)
+
+
+def brute_force(rows, queries, k=10):
+    """Nearest rows by distance and id; an id with several vectors counts once."""
+    best = {}
+    for q, a in queries:
+        for i, b in rows:
+            if i != q:
+                apart = float(np.sqrt(((np.array(a) - np.array(b)) ** 2).sum()))
+                best.setdefault(q, {})[i] = min(best.get(q, {}).get(i, INF), apart)
+    return {(q, rank, i, s) for q, near in best.items()
+            for rank, (s, i) in enumerate(sorted((s, i) for i, s in near.items())[:k], 1)}
+
+
+def test_nearest_of_a_few_vectors_are_exact(spark):
+    good, odd = odd_vectors(n=60)
+    good = [*good[:-1], *[(100 + i, good[3][1]) for i in range(30)], (7, good[9][1])]
+    rows = table(spark, good + odd + [(9000, [0.0] * 12), (None, good[0][1])])
+    got = nearest.search(nearest.index(rows), rows).collect()
+    want = brute_force(good, good)
+    assert len(got) == len(want) == 10 * len({i for i, _ in good})
+    near = {(q, rank): (i, s) for q, rank, i, s in want}
+    assert all(near[r.query_id, r["rank"]] == (r.vec_id, pytest.approx(r.score, abs=1e-12)) for r in got)
+
+
+def test_most_neighbours_are_found_among_lists(spark, monkeypatch):
+    monkeypatch.setattr(nearest, "LIST_ROWS", 64)
+    monkeypatch.setattr(nearest, "BLOCK_NUMBERS", 1 << 10)  # lists of several blocks
+    rng = np.random.default_rng(3)
+    x = (rng.normal(size=(40, 16)).repeat(100, 0) + 0.4 * rng.normal(size=(4000, 16))).astype("f4")
+    x[:1300] = x[0] + 0.01 * rng.normal(size=(1300, 16))  # a third of all are near copies
+    vectors = [(i, [float(a) for a in v]) for i, v in enumerate(x)]
+    rows = table(spark, vectors)
+    index = nearest.index(rows)
+    assert len(index.centres.points) >= 32 and index.postings.select("vec_id").distinct().count() == 4000
+    got = {(r.query_id, r.vec_id) for r in nearest.search(index, rows.where("vec_id % 40 = 0")).collect()}
+    want = {(q, i) for q, _, i, _ in brute_force(vectors, vectors[::40])}
+    assert len(got) == len(want) and len(got & want) >= 0.9 * len(want)
+
+
+@pytest.mark.parametrize("vectors", [[], [(1, None)], [(1, [0.0])], [(1, [1.0])]])
+def test_nearest_without_candidates(spark, vectors):
+    rows = table(spark, vectors)
+    assert nearest.search(nearest.index(rows), rows).count() == 0

@@ -222,7 +222,7 @@ def book_events(positions: DataFrame, bids: DataFrame) -> DataFrame:
     return pos.unionByName(bid)
 
 
-def _sorted_by_symbol(events: DataFrame) -> DataFrame:
+def sorted_by_symbol(events: DataFrame) -> DataFrame:
     return (events.repartition("symbol")
             .sortWithinPartitions("symbol", "ts_us", "kind", "seq"))
 
@@ -240,7 +240,7 @@ def match_bids(positions: DataFrame, bids: DataFrame, *, up_tick: str = "0.10",
     Extra columns ``buy_price`` and ``stock_left`` describe each fill.
     """
     tick = int(round(float(up_tick) * UNITS))
-    folded = _sorted_by_symbol(book_events(positions, bids)).mapInPandas(
+    folded = sorted_by_symbol(book_events(positions, bids)).mapInPandas(
         _bid_fold(tick, interval_ms * 1000), BID_SCHEMA)
     return folded.select(
         "seq", F.timestamp_micros("ts_us").alias("ts"), "symbol", "quantity",
@@ -259,15 +259,15 @@ def position_book(positions: DataFrame, bids: DataFrame, as_of, *, up_tick: str
     tick = int(round(float(up_tick) * UNITS))
     cutoff = F.lit(as_of).cast("timestamp")
     events = book_events(positions.where(F.col("ts") <= cutoff), bids.where(F.col("ts") <= cutoff))
-    as_of_us = _micros(as_of)
-    folded = _sorted_by_symbol(events).mapInPandas(
+    as_of_us = micros(as_of)
+    folded = sorted_by_symbol(events).mapInPandas(
         _book_fold(tick, interval_ms * 1000, as_of_us), BOOK_SCHEMA)
     return folded.select(
         "symbol", "shares", _money("buy_u").alias("buy_price"), _money("ask_u").alias("ask_price"),
         _money("last_u").alias("last_price"), _money("profit_u").alias("profit"))
 
 
-def _micros(instant) -> int:
+def micros(instant) -> int:
     import datetime as dt
     if isinstance(instant, str):
         instant = dt.datetime.fromisoformat(instant.replace("Z", "+00:00"))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from eventide.functions import money
 from eventide.functions.parsing import field, fields, parse_bid_lines, parse_position_lines
 from eventide.operators.matching import match_bids, position_book
+from eventide.operators.replay import book_values, try_settings
 from eventide.sources.tables import distinct_by, read_table
 
 AS_OF = dt.datetime(2024, 3, 4, 12, 0, 0, tzinfo=dt.timezone.utc)
@@ -22,6 +23,9 @@ LOOKUP_EXTRA = "NOSUCH"
 ASK_HORIZON_MS = 600_000
 HOUR_US = 3_600_000_000
 MINUTE_US = 60_000_000
+#: Every minute of the trading day, both ends included.
+OPEN, TRADING_MINUTES = dt.datetime(2024, 3, 4, 9, 30, tzinfo=dt.timezone.utc), 390
+TRIAL_TICKS, TRIAL_INTERVALS_MS = ("0.05", "0.10", "0.20"), (1_000, 3_000, 10_000)
 
 
 def bid_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -206,6 +210,18 @@ def bid_eligibility(spark: SparkSession, tables_dir: str) -> DataFrame:
             .select("seq", "symbol", "quantity", "price", F.coalesce(eligible, F.lit(False)).alias("eligible")))
 
 
+def inventory_value_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What the whole inventory is worth at cost and as asked, at every minute of the trading day."""
+    minutes = [OPEN + dt.timedelta(minutes=m) for m in range(TRADING_MINUTES + 1)]
+    return book_values(good_positions(spark, tables_dir), good_bids(spark, tables_dir), minutes)
+
+
+def pricing_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The day replayed under nine price settings: what each earns on each symbol."""
+    return try_settings(good_positions(spark, tables_dir), good_bids(spark, tables_dir), TRIAL_TICKS,
+                        TRIAL_INTERVALS_MS)
+
+
 # ---- reference SQL (DuckDB) -----------------------------------------------------------
 
 _INT = "'^[+-]?[0-9]+$'"

@@ -24,7 +24,7 @@ from eventide.llm.vectors import holds_numbers, matrix, usable
 #: Vectors a list should hold, and the most lists: all tasks hold their centres.
 LIST_ROWS, MOST_LISTS = 512, 1 << 14
 #: The sample holds at most so many numbers, and so many vectors for each list.
-SAMPLE_NUMBERS, ROWS_PER_CENTRE = 1 << 24, 16
+SAMPLE_NUMBERS, ROWS_PER_CENTRE = 1 << 23, 16
 LINKS = 24
 #: Rounds that even out the lists, and what a list of average length weighs against the vectors' variance.
 ROUNDS, BALANCE = 8, 0.05
@@ -123,9 +123,11 @@ class Centres:
     def measure_reach(self, sample: np.ndarray, k: int) -> None:
         """Set the reach at which the target share of the sample's true neighbours is found."""
         trials = np.linspace(0, len(sample) - 1, min(TRIALS, len(sample))).astype(int)
-        apart = squares(sample[trials], sample)
-        apart[np.arange(len(trials)), trials] = np.inf
-        near = np.argsort(apart, 1)[:, :min(k, len(sample) - 1)]
+        near = np.empty((len(trials), min(k, len(sample) - 1)), int)
+        for i, trial in enumerate(trials):
+            apart = squares(sample[trial:trial + 1], sample)[0]
+            apart[trial] = np.inf
+            near[i] = np.argsort(apart)[:near.shape[1]]
         to_centres = np.sqrt(squares(sample[trials], self.points))
         farther = to_centres / np.maximum(to_centres.min(1), 1e-30)[:, None]
         held = np.full((len(sample), MOST_COPIES), -1)

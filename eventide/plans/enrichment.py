@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from eventide.operators.asof import VERSION, asof_join, prune_versions
 from eventide.operators.changelog import asof_changelog, revisions
+from eventide.operators.history import spans
 from eventide.sources.tables import distinct_by, read_table
 
 NO_CUSTOMER = "No customer info available"
@@ -50,6 +51,11 @@ def unmatched_trades(spark: SparkSession, tables_dir: str) -> DataFrame:
             .select("seq", "trade_id", "ts", "customer_id", "customer_info"))
 
 
+def customer_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The span of time in which each text of a customer held, from the region with late changes."""
+    return spans(distinct_by(read_table(spark, tables_dir, "delayed_versions"), "seq"), "customer_id", "customer_info")
+
+
 def prune_versions_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Customer versions still needed by trades at or after the noon cutoff."""
     versions = load_versions(spark, tables_dir)
@@ -169,3 +175,13 @@ SELECT p.customer_id, count(*) AS trades, count(*) FILTER (WHERE top = 1) AS cor
        count(*) FILTER (WHERE final_ts IS NULL) AS unmatched, count(*) FILTER (WHERE lt.late) AS late
 FROM p JOIN lt ON lt.seq = p.seq GROUP BY p.customer_id
 """
+
+CUSTOMER_HISTORY_SQL = """
+WITH single AS (SELECT customer_id, ts, customer_info,
+                       lag(customer_info) OVER w AS before, row_number() OVER w AS n
+                FROM (SELECT * FROM delayed_versions WHERE customer_id IS NOT NULL
+                      QUALIFY row_number() OVER (PARTITION BY customer_id, ts ORDER BY seq DESC) = 1)
+                WINDOW w AS (PARTITION BY customer_id ORDER BY ts))
+SELECT customer_id, ts AS valid_from, lead(ts) OVER (PARTITION BY customer_id ORDER BY ts) AS valid_to, customer_info
+FROM single WHERE n = 1 OR customer_info IS DISTINCT FROM before
+"""

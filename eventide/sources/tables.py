@@ -26,6 +26,8 @@ SCHEMAS: dict[str, T.StructType] = {
                       ("customer_id", _L), ("trade_info", _S)),
     "customer_versions": _schema(("seq", _L), ("ts", _TS), ("arrival", _TS),
                                  ("customer_id", _L), ("customer_info", _S)),
+    "delayed_versions": _schema(("seq", _L), ("ts", _TS), ("arrival", _TS),
+                                ("customer_id", _L), ("customer_info", _S)),
     "playbacks": _schema(("seq", _L), ("ts", _TS), ("user_id", _L)),
     "session_maps": _schema(("seq", _L), ("ts", _TS), ("user_id", _L), ("session_id", _L)),
     "heartbeats": _schema(("seq", _L), ("ts", _TS), ("device_id", _L)),

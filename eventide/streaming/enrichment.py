@@ -26,8 +26,6 @@ reads the state of the batches before it and rewrites its own output:
 
 from __future__ import annotations
 
-import bisect
-import datetime as dt
 import math
 from collections.abc import Iterator
 
@@ -41,6 +39,7 @@ from eventide.operators.changelog import LONG_MAX, changelog_step
 from eventide.plans.enrichment import NO_CUSTOMER, TRADE_COLS, render_version
 from eventide.sources.tables import SCHEMAS, table_path
 from eventide.streaming.runtime import AVAILABLE_NOW, feed, read_batches, read_sink, run, write_batch
+from eventide.streaming.slices import TimeSlices, instant, micros
 
 FACT_COLS = [*TRADE_COLS, "arrival"]
 VERSION_COLS = ["seq", "ts", "arrival", "customer_id", "customer_info"]
@@ -116,20 +115,6 @@ def _step(spark: SparkSession, out: str, batch_id: int, facts: DataFrame, versio
     versions.unpersist()
 
 
-EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
-
-
-def _micros(t: dt.datetime) -> int:
-    if t.tzinfo is None:
-        t = t.replace(tzinfo=dt.timezone.utc)
-    d = t - EPOCH
-    return (d.days * 86_400 + d.seconds) * 1_000_000 + d.microseconds
-
-
-def _instant(us: int) -> dt.datetime:
-    return EPOCH + dt.timedelta(microseconds=us)
-
-
 def _greatest(a, b):
     if a is None:
         return b
@@ -177,120 +162,10 @@ LATE_ROW_SCHEMA = ("seq bigint, trade_id bigint, ts timestamp, customer_id bigin
                    "customer_info string, version_ts timestamp, revision int")
 
 
-#: Length of the slices of time that state is kept in.
-SLICE_US = 3_600_000_000
-#: Rows of state that a call holds before it writes back the slices it used longest ago.
-HELD_ROWS = 50_000
 #: Trades without a customer only need their copies told apart, so they are spread over this many keys.
 SHARES = 64
 
 
-class TimeSlices:
-    """Rows [ts_us, seq, ...] of one key, in order; a call reads only the slices of time it asks for."""
-
-    def __init__(self, handle: StatefulProcessorHandle, name: str, columns: str):
-        self.stored = handle.getMapState(name, "slice bigint", f"rows array<struct<{columns}>>")
-        self.index = handle.getValueState(f"{name}_slices", "slices array<bigint>")
-
-    def open(self) -> None:
-        """Begin a call: the key may be another one than before."""
-        found = self.index.get()
-        self.slices = list(found[0]) if found else []
-        self.known = list(self.slices)
-        self.held, self.changed, self.size = {}, set(), 0
-
-    def rows(self, n: int) -> list:
-        """The rows of slice ``n``; valid until the next slice is asked for."""
-        rows = self.held.pop(n, None)
-        if rows is None:
-            i = bisect.bisect_left(self.slices, n)
-            there = i < len(self.slices) and self.slices[i] == n
-            rows = [list(x) for x in self.stored.getValue((n,))[0]] if there else []
-            self.size += len(rows)
-            while self.held and self.size > HELD_ROWS:
-                self._release(next(iter(self.held)))
-        self.held[n] = rows
-        return rows
-
-    def _release(self, n: int) -> None:
-        rows = self.held.pop(n)
-        self.size -= len(rows)
-        if n in self.changed:
-            self.changed.remove(n)
-            if rows:
-                self.stored.updateValue((n,), ([tuple(x) for x in rows],))
-            elif self.stored.containsKey((n,)):
-                self.stored.removeKey((n,))
-
-    def add(self, row: list) -> bool:
-        """Keep ``row``, unless it is a copy of one that is there."""
-        n = row[0] // SLICE_US
-        rows = self.rows(n)
-        i = bisect.bisect_left(rows, row[:2])
-        if i < len(rows) and rows[i][:2] == row[:2]:
-            return False
-        if not rows:
-            bisect.insort(self.slices, n)
-        rows.insert(i, row)
-        self.size += 1
-        self.changed.add(n)
-        return True
-
-    def last(self, ts_us: int) -> list | None:
-        """The newest row at or before ``ts_us``."""
-        for i in range(bisect.bisect(self.slices, ts_us // SLICE_US) - 1, -1, -1):
-            rows = self.rows(self.slices[i])
-            k = bisect.bisect_left(rows, [ts_us + 1])
-            if k:
-                return rows[k - 1]
-        return None
-
-    def following(self, ts_us: int, seq: int) -> float:
-        """The time of the first row after (``ts_us``, ``seq``), or infinity."""
-        for i in range(bisect.bisect_left(self.slices, ts_us // SLICE_US), len(self.slices)):
-            rows = self.rows(self.slices[i])
-            k = bisect.bisect_left(rows, [ts_us, seq + 1])
-            if k < len(rows):
-                return rows[k][0]
-        return math.inf
-
-    def between(self, ts_us: int, until: float) -> Iterator[list]:
-        """Rows from ``ts_us`` up to ``until``, which the caller may change."""
-        for i in range(bisect.bisect_left(self.slices, ts_us // SLICE_US), len(self.slices)):
-            n = self.slices[i]
-            if n * SLICE_US >= until:
-                return
-            rows = self.rows(n)
-            found = rows[bisect.bisect_left(rows, [ts_us]):bisect.bisect_left(rows, [until])]
-            if found:
-                self.changed.add(n)
-                yield from found
-
-    def drop_before(self, ts_us: int, seq: int) -> None:
-        n = ts_us // SLICE_US
-        for old in self.slices[:bisect.bisect_left(self.slices, n)]:
-            self.size -= len(self.held.pop(old, ()))
-            self.changed.discard(old)
-            if self.stored.containsKey((old,)):
-                self.stored.removeKey((old,))
-        self.slices = self.slices[bisect.bisect_left(self.slices, n):]
-        rows = self.rows(n)
-        gone = bisect.bisect_left(rows, [ts_us, seq])
-        if gone:
-            del rows[:gone]
-            self.size -= gone
-            self.changed.add(n)
-            if not rows:
-                self.slices.remove(n)
-
-    def close(self) -> None:
-        """End the call: write what changed."""
-        for n in list(self.held):
-            self._release(n)
-        if self.slices != self.known:
-            self.index.update((self.slices,))
-
-
 class LateRowEnrichment(StatefulProcessor):
     """Per customer: versions and trades; no rows are dropped as late.
 
@@ -313,15 +188,15 @@ class LateRowEnrichment(StatefulProcessor):
                                                    "info:string,vts_us:bigint,revision:int")
 
     def _row(self, key, t: list) -> Row:
-        return Row(seq=t[1], trade_id=t[2], ts=_instant(t[0]), customer_id=key[0], trade_info=t[3],
-                   customer_info=t[4], version_ts=None if t[5] is None else _instant(t[5]), revision=t[6])
+        return Row(seq=t[1], trade_id=t[2], ts=instant(t[0]), customer_id=key[0], trade_info=t[3],
+                   customer_info=t[4], version_ts=None if t[5] is None else instant(t[5]), revision=t[6])
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
         versions, trades = self.versions, self.trades
         versions.open()
         trades.open()
         for r in sorted(rows, key=lambda r: (r.arrival, r.side, r.seq)):
-            ts_us = _micros(r.ts)
+            ts_us = micros(r.ts)
             if r.side == 0:
                 if key[0] is None or not versions.add([ts_us, r.seq, r.customer_info]):
                     continue

@@ -8,7 +8,7 @@ from pyspark.sql import Row
 
 from eventide.plans import audience, text, trading
 from eventide.sources.tables import SCHEMAS, table_path
-from eventide.streaming import count_windows, enrichment
+from eventide.streaming import count_windows, enrichment, slices
 
 NOON = dt.datetime(2024, 3, 4, 12, 0, 0)
 
@@ -132,7 +132,7 @@ class Store(dict):
 
 
 def test_late_rows_read_only_the_state_they_touch(monkeypatch):
-    monkeypatch.setattr(enrichment, "HELD_ROWS", 20, raising=False)
+    monkeypatch.setattr(slices, "HELD_ROWS", 20)
     chance, store, day = random.Random(5), Store(), 86_400
     rows = [Row(side=int(chance.random() < 0.8), seq=i, ts=at(chance.randrange(30 * day)), arrival=at(i), trade_id=i,
                 trade_info="t", customer_info=f"v{i % 50}") for i in range(1500)]

@@ -11,6 +11,7 @@ CASES = [
     (enrichment.prune_versions_query, enrichment.PRUNE_VERSIONS_SQL),
     (enrichment.asof_changelog_query, enrichment.ASOF_CHANGELOG_SQL),
     (enrichment.enrichment_quality_by_customer, enrichment.ENRICHMENT_QUALITY_BY_CUSTOMER_SQL),
+    (enrichment.customer_history, enrichment.CUSTOMER_HISTORY_SQL),
     (audit.tag_late_query, audit.TAG_LATE_SQL),
     (audit.late_rows_by_source, audit.LATE_ROWS_BY_SOURCE_SQL),
     (devices.missing_heartbeat_alerts, devices.MISSING_HEARTBEAT_ALERTS_SQL),

@@ -17,6 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from eventide.functions.parsing import strict_int
 from eventide.plans.records import counter_metrics_columns
 from eventide.sources.tables import table_path
+from eventide.streaming.once import once
 from eventide.streaming.runtime import AVAILABLE_NOW, feed, read_batches, run, write_batch
 
 METRICS = "counter_gauge"
@@ -30,7 +31,7 @@ def counter_gauge_stream(spark: SparkSession, landing_root: str, out: str, check
     The named metrics are reported with every batch's progress; each batch also records
     its figures with the rows it writes (one folder per batch id), in the same pass.
     """
-    lines = feed(spark, table_path(landing_root, "counter_lines"), "counter_lines").dropDuplicates(["seq"])
+    lines = once(feed(spark, table_path(landing_root, "counter_lines"), "counter_lines"))
     passed = (lines.withColumn("as_int", strict_int(F.col("value")))
               .observe(METRICS, *counter_metrics_columns()))
 

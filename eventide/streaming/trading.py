@@ -1,12 +1,12 @@
 """The trading engine on streams: parse, quarantine, match bids against decaying inventory.
 
 Two queries read the position and bid line feeds from a landing root (lines with their
-``seq`` and sender time ``ts``), each feed with a watermark one hour behind its highest time
-so that no line is dropped as late, and redeliveries dropped while a copy can still arrive:
+``seq`` and sender time ``ts``):
 
 * :func:`quarantine_stream` sets aside every line that fails to parse, with its raw text, and
-  passes the others on unchanged, so no input is lost;
-* :func:`engine_stream` shuffles parsed events by symbol into :class:`BookProcessor`, which
+  passes the others on unchanged, so no input is lost, however late it arrives;
+* :func:`engine_stream` reads each feed with a watermark one hour behind its highest time, drops
+  redeliveries while a copy can still arrive, and shuffles parsed events by symbol into :class:`BookProcessor`, which
   keeps one position per symbol in the state store and appends every fill to a table.
 
 The fills must not depend on arrival order within the lateness bound, so the processor
@@ -38,6 +38,7 @@ from eventide.functions import money
 from eventide.functions.parsing import parse_bid_lines, parse_position_lines
 from eventide.operators.matching import BID, POSITION, UNITS, Book
 from eventide.sources.tables import table_path
+from eventide.streaming.once import once
 from eventide.streaming.runtime import AVAILABLE_NOW, feed, read_sink, read_state, run
 
 LATENESS = "1 hour"
@@ -58,9 +59,13 @@ def quarantine_stream(spark: SparkSession, landing_root: str, out: str, checkpoi
     """Set aside every bid or position line that fails to parse and pass the others on unchanged.
 
     All lines keep their raw text; rejected ones go to ``out/ok=false``, accepted ones to ``out/ok=true``.
+    A line passes once, however late it arrives.
     """
-    bids = parse_bid_lines(_lines(spark, landing_root, "bid_lines")).withColumn("feed", F.lit("bid"))
-    positions = parse_position_lines(_lines(spark, landing_root, "position_lines")).withColumn("feed", F.lit("position"))
+    def lines(table: str) -> DataFrame:
+        return once(feed(spark, table_path(landing_root, table), table))
+
+    bids = parse_bid_lines(lines("bid_lines")).withColumn("feed", F.lit("bid"))
+    positions = parse_position_lines(lines("position_lines")).withColumn("feed", F.lit("position"))
     columns = ["feed", "seq", "ts", "value", "ok"]
     writer = (bids.select(*columns).unionByName(positions.select(*columns)).writeStream.outputMode("append")
               .partitionBy("ok").format("parquet").option("path", out))

@@ -11,8 +11,10 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 import zlib
 from collections.abc import Callable, Iterator
+from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -25,15 +27,20 @@ PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 #: The tokenizer's rule for cutting text before merges: contractions, letters, digits, other marks, space.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 END_OF_TEXT = "<|endoftext|>"
-MAX_CACHED = 100_000
+#: The fast encoder fails on about a million blanks in a row; texts with this many go to another one.
+LONG_BLANK = 100_000
+BLANKS = re.compile(r"\s{%d}" % LONG_BLANK)
 
 
-def byte_bpe(folder: str) -> Callable[[str], bytes]:
-    """The 50k byte-level BPE vocabulary in ``folder``, as text -> little-endian 32-bit ids.
+@cache
+def slower(folder: str):
+    from tokenizers import Tokenizer
 
-    The rule above never joins a character and a following space, so a text can be cut before
-    every single space and the parts, most of which repeat, are encoded once.
-    """
+    return Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
+
+
+def byte_bpe(folder: str) -> Callable[[str], bytes]:
+    """The 50k byte-level BPE vocabulary in ``folder``, as text -> little-endian 32-bit ids."""
     import tiktoken
 
     with open(os.path.join(folder, "byte_bpe_50k.tiktoken"), "rb") as f:
@@ -42,24 +49,11 @@ def byte_bpe(folder: str) -> Callable[[str], bytes]:
                                  special_tokens={END_OF_TEXT: len(ranks)})
 
     def encode(text: str) -> bytes:
-        return np.array(encoding.encode(text, allowed_special="all"), "<u4").tobytes()
-
-    class Parts(dict):
-        def __missing__(self, part: str) -> bytes:
-            if len(self) >= MAX_CACHED:
-                self.clear()
-            self[part] = ids = encode(part)
-            return ids
-
-    parts = Parts()
-
-    def by_parts(text: str) -> bytes:
-        if "  " in text:
-            return encode(text)
-        first, *rest = text.split(" ")
-        return b"".join([parts[first], *[parts[" " + x] for x in rest]])
+        if len(text) > LONG_BLANK and BLANKS.search(text):
+            return np.array(slower(folder).encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        return encoding.encode_to_numpy(text, allowed_special="all").astype("<u4").tobytes()
 
-    return by_parts
+    return encode
 
 
 def pieces(docs: DataFrame, tokenizer_dir: str, capacity: int = 2048, end_id: int = 0) -> DataFrame:

@@ -26,7 +26,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from eventide.llm.common import documents, saved
+from eventide.llm.common import documents, numbered, saved
 
 WORDS = 5
 #: Links need ``SHARE`` % of the union in common, so sets differ in at most a third of the smaller.
@@ -342,17 +342,21 @@ def link(docs: DataFrame) -> DataFrame:
 def without_copies(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` without near-duplicates: of each group the one with the smallest doc_id.
 
-    Columns stay as they are. Rows without a word or a doc_id are nobody's copy and stay. Of rows that
-    repeat a doc_id one stays.
+    Columns stay as they are. Rows without a word or a doc_id are nobody's copy and stay. Rows that
+    share a doc_id are told apart: those with other texts stay, and of equal ones one does.
     """
+    named = docs.where("doc_id is not null")
+    if not named.groupBy("doc_id").count().where("count > 1").isEmpty():
+        rows = numbered(named.select(F.lit(0).alias("all"), "doc_id", F.xxhash64("text").alias("hash"),
+                                     F.struct("*").alias("row")), "all", ["doc_id", "hash"])
+        alone = rows.select(F.col("at").alias("doc_id"), "row.text", "row")
+        return (without_copies(alone).select("row.*")
+                .unionByName(docs.where("doc_id is null")))
     linked = saved(link(docs), "near_duplicates")
-    copies = linked.where("doc_id <> component_id").select(F.col("doc_id").alias("_copy")).distinct()
+    copies = linked.where("doc_id <> component_id").select(F.col("doc_id").alias("_copy"))
     if copies.count() <= BROADCAST_ROWS:
         copies = F.broadcast(copies)
-    kept = docs.join(copies, docs["doc_id"] == copies["_copy"], "left_anti")
-    if linked.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").isEmpty():
-        return kept
-    return kept.where("doc_id is not null").dropDuplicates(["doc_id"]).unionByName(kept.where("doc_id is null"))
+    return docs.join(copies, docs["doc_id"] == copies["_copy"], "left_anti")
 
 
 def linked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -2,7 +2,8 @@
 
 Fixed limits reject what is broken anywhere: very short texts and texts that mostly repeat
 themselves. Further measures are judged against the documents of the same language and source:
-quantile sketches describe each group, and a document fails when a measure lies far outside. The
+quantile sketches describe each group, and a document fails when a measure lies far above what most
+of the group have, so long German compounds or a source full of code set limits of their own. The
 sketches merge, so a group with few documents is judged by all documents of its language. All of
 it is built-in expressions.
 """
@@ -15,9 +16,10 @@ from pyspark.sql import functions as F
 from eventide.llm.common import WORD, documents, saved
 
 WINDOW = 8
-#: A measure fails above median + SPREAD * (median - 10th percentile) + its slack here.
-SPREAD = 4.0
-SLACK = {"symbol_share": 0.1, "mark_share": 0.5, "line_repeat_share": 0.4}
+#: A measure fails above UPPER's quantile + SPREAD * (that quantile - the median) + its slack here. The slack
+#: is what most groups may have of marks that few documents use at all.
+UPPER, SPREAD = 0.9, 3.0
+SLACK = {"word_length": 0.25, "symbol_share": 0.1, "mark_share": 0.5, "line_repeat_share": 0.4}
 #: Groups with fewer documents are judged by their language as a whole.
 LEAST_ROWS = 200
 
@@ -54,7 +56,7 @@ def measured(docs: DataFrame) -> DataFrame:
 
     lines = F.filter(F.split("text", "\n"), lambda x: x.rlike(WORD))
     return (docs.select(
-        "doc_id", F.coalesce("lang", F.lit("")).alias("_lang"), F.coalesce("source", F.lit("")).alias("_source"),
+        "doc_id", *[F.coalesce(F.concat(F.lit("."), c), F.lit("")).alias(f"_{c}") for c in ("lang", "source")],
         F.coalesce("text", F.lit("")).alias("text"))
         .withColumn("_words", F.regexp_extract_all("text", F.lit(WORD), F.lit(0)))
         .select("doc_id", "_lang", "_source",
@@ -66,6 +68,7 @@ def measured(docs: DataFrame) -> DataFrame:
                     F.array_distinct(x))).alias("dup"))).alias("_lines"),
                 repeated_words(F.col("_words")).alias("n_repeat_words"))
         .withColumn("n_dup_lines", F.col("_lines.dup").cast("long"))
+        .withColumn("word_length", F.col("word_chars") / F.greatest("n_words", F.lit(1)))
         .withColumn("symbol_share", F.col("n_symbols") / F.greatest("n_words", F.lit(1)))
         .withColumn("mark_share", F.col("_marks") / F.greatest("n_words", F.lit(1)))
         .withColumn("line_repeat_share", F.col("n_dup_lines") / F.greatest("_lines.n", F.lit(1)))
@@ -80,8 +83,8 @@ def thresholds(rows: DataFrame) -> DataFrame:
 
     def limit(m: str) -> Column:
         sketch = F.when(F.col("_n") >= LEAST_ROWS, F.col(m)).otherwise(F.col(f"{m}_all"))
-        middle, low = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.5, 0.1))
-        return (middle + SPREAD * (middle - low) + SLACK[m]).alias(f"{m}_limit")
+        middle, upper = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.5, UPPER))
+        return (upper + SPREAD * (upper - middle) + SLACK[m]).alias(f"{m}_limit")
 
     return own.join(language, "_lang").select("_lang", "_source", *[limit(m) for m in SLACK])
 
@@ -91,7 +94,7 @@ def judge(docs: DataFrame) -> DataFrame:
 
     Returns doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, base_failed (under
     20 words, or over 30 % of the words in repeated windows) and kept. Null languages and sources
-    are groups of their own. Repeated rows are judged alike. An empty table gives no rows.
+    are groups of their own, apart from empty ones. Repeated rows are judged alike. An empty table gives no rows.
     """
     rows = saved(measured(docs), "quality")
     failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))

@@ -1,8 +1,8 @@
 """Find credentials in documents, by rules and by a small character network.
 
 Rules find what has a fixed form: assignments to names such as ``password`` or ``api_key``,
-access keys that start with AKIA, and long hexadecimal runs. Every other token with a digit and
-enough length is a candidate, and a convolutional network in numpy judges it together with the
+access keys that start with AKIA, and long hexadecimal runs. Other tokens are candidates if they hold a digit
+or follow a word such as "key" or "login", and a convolutional network in numpy judges it together with the
 characters around it. The network learns from labelled findings; its scores are calibrated on
 findings it has not seen, and its threshold is an even chance, or lower where it takes that to find
 the wanted share of the true ones.
@@ -31,10 +31,18 @@ ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x2
 ASSIGN_HINT = re.compile(r"passw|secret|token|api_?key")
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{24,}")
-#: Candidates for the network: runs of these characters with a digit and at least MIN_TOKEN long.
+#: Candidates for the network: runs of these characters, at least MIN_TOKEN long, with a digit ...
 TOKEN_TAIL = re.compile(r"\d[A-Za-z0-9+/_=-]*")
 TOKEN_HEAD = re.compile(r"[A-Za-z+/_=-]*\Z")
-MIN_TOKEN = 12
+MIN_TOKEN = 10
+#: ... or within a few words of one that speaks of credentials.
+CONTEXT_HINT = re.compile(r"pass(?:w|phrase|code)|pwd|secret|token|credential|login|\bkeys?\b")
+NEAR = 40
+TOKEN = re.compile(r"[A-Za-z0-9+/_=-]{%d,}" % MIN_TOKEN)
+TOKEN_REST = re.compile(r"[A-Za-z0-9+/_=-]*")
+#: What is certainly no credential: numbers and dates, and words in lower case or with one capital.
+PLAIN = re.compile(r"[\d/_=+-]+|[A-Z]?[a-z]+(?:[-/][A-Za-z]?[a-z]+)*")
+LONG_WORD = re.compile(r"\b[a-z]{%d,}\b" % MIN_TOKEN)
 MASK = "[SECRET]"
 
 #: Characters shown to the network: before the candidate, of the candidate, and after it.
@@ -53,16 +61,28 @@ def rule_spans(text: str) -> list[tuple[str, int, int]]:
     return sorted(found, key=lambda s: (s[1], RULES.index(s[0])))
 
 
-def candidates(text: str) -> Iterator[tuple[int, int]]:
-    """Spans of tokens that may be credentials."""
-    done = 0
+def candidates(text: str) -> list[tuple[int, int]]:
+    """Spans of tokens that may be credentials, in order."""
+    spans, done = set(), 0
     for m in TOKEN_TAIL.finditer(text):
         start, end = m.span()
         while start > done and TOKEN_HEAD.match(text[start - 1]) and text[start - 1:start].isascii():
             start -= 1
         done = end
         if end - start >= MIN_TOKEN:
-            yield start, end
+            spans.add((start, end))
+    low = text.lower()
+    if len(low) > len(text):  # a few capitals become two characters
+        low = "".join(c.lower()[0] for c in text)
+    for hint in CONTEXT_HINT.finditer(low):
+        word = TOKEN_REST.match(text, hint.end()).end()
+        for m in TOKEN.finditer(text, word, word + NEAR):
+            spans.add((m.start(), TOKEN_REST.match(text, m.end()).end()))
+    found: list[tuple[int, int]] = []
+    for start, end in sorted(spans):
+        if not found or start >= found[-1][1]:
+            found.append((start, end))
+    return found
 
 
 def window(text: str, start: int, end: int) -> str:
@@ -160,13 +180,13 @@ def train(windows: list[str], labels: np.ndarray, recall: float = 0.98, epochs:
 
 
 SCANNED = ("doc_id long, found array<struct<kind:string,start:long,end:long>>, "
-           "open array<struct<start:long,end:long,window:string>>, known array<string>")
+           "open array<struct<start:long,end:long,window:string,plain:boolean>>, known array<string>, word string")
 
 
 def scan(docs: DataFrame) -> DataFrame:
     """Rule matches and open candidates of every row of ``docs`` (doc_id, text).
 
-    ``known`` holds the windows of rule matches, which serve as examples of true findings.
+    ``known`` holds the windows of rule matches, and ``word`` that of a long word, if there is one.
     """
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -178,8 +198,10 @@ def scan(docs: DataFrame) -> DataFrame:
                 known = [window(text, e - len(v[-1]), e) for _, s, e in found
                          if (v := re.split(r"""[\s"':]""", text[s:e]))[-1]]
                 rows.append((doc_id, [{"kind": k, "start": s, "end": e} for k, s, e in found],
-                             [{"start": s, "end": e, "window": window(text, s, e)} for s, e in free], known))
-            yield pd.DataFrame(rows, columns=["doc_id", "found", "open", "known"], dtype=object)
+                             [{"start": s, "end": e, "window": window(text, s, e),
+                               "plain": bool(PLAIN.fullmatch(text, s, e))} for s, e in free], known,
+                             (m := LONG_WORD.search(text)) and window(text, *m.span())))
+            yield pd.DataFrame(rows, columns=["doc_id", "found", "open", "known", "word"], dtype=object)
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInPandas(run, SCANNED)
 
@@ -187,20 +209,25 @@ def scan(docs: DataFrame) -> DataFrame:
 def rule_labels(scanned: DataFrame) -> DataFrame:
     """Labelled findings (window, label) for a corpus nobody has labelled by hand.
 
-    Rule matches are true findings and open candidates count as false. The network then flags only
-    those candidates that look like a match in spite of that.
+    Rule matches are true findings, once as they stand and once without what stands before them, so
+    that the network learns what credentials look like and not only the names that the rules know.
+    Numbers, dates and ordinary words are false ones. All other candidates are left to the network.
     """
-    return (scanned.select(F.explode("known").alias("window"), F.lit(1).alias("label"))
-            .union(scanned.select(F.explode("open.window"), F.lit(0))).distinct())
+    known = scanned.select(F.explode("known").alias("window"))
+    bare = known.select(F.concat(F.lit("\0" * BEFORE), F.substring("window", BEFORE + 1, INSIDE + AFTER)))
+    plain = scanned.select(F.explode("open").alias("c")).where("c.plain").select("c.window")
+    words = scanned.where("word is not null").select("word")
+    return (known.union(bare).withColumn("label", F.lit(1))
+            .union(plain.union(words).withColumn("label", F.lit(0))).distinct())
 
 
 def learn(findings: DataFrame, max_examples: int = 6000) -> Network | None:
     """Train on at most about ``max_examples`` of ``findings`` (window, label), chosen by hash, half of each label."""
     windows, labels = [], []
     for label, n in findings.groupBy("label").count().collect():
-        share = min(1.0, max_examples / 2 / n)
+        share = int(min(1.0, max_examples / 2 / n) * (1 << 62))
         picked = findings.where((F.col("label") == label) & (
-            F.pmod(F.xxhash64("window"), F.lit(1_000_000)) < int(share * 1_000_000))).collect()
+            F.pmod(F.xxhash64("window"), F.lit(1 << 62)) < share)).collect()
         windows += [r.window for r in sorted(picked)]
         labels += [label] * len(picked)
     return train(windows, np.array(labels)) if windows else None

@@ -209,28 +209,32 @@ def scan(docs: DataFrame) -> DataFrame:
 def rule_labels(scanned: DataFrame) -> DataFrame:
     """Labelled findings (window, label) for a corpus nobody has labelled by hand.
 
-    Rule matches are true findings, once as they stand and once without what stands before them, so
-    that the network learns what credentials look like and not only the names that the rules know.
-    Numbers, dates and ordinary words are false ones. All other candidates are left to the network.
+    Rule matches are true findings; numbers, dates and ordinary words are false ones. All other
+    candidates are left to the network.
     """
     known = scanned.select(F.explode("known").alias("window"))
-    bare = known.select(F.concat(F.lit("\0" * BEFORE), F.substring("window", BEFORE + 1, INSIDE + AFTER)))
     plain = scanned.select(F.explode("open").alias("c")).where("c.plain").select("c.window")
     words = scanned.where("word is not null").select("word")
-    return (known.union(bare).withColumn("label", F.lit(1))
+    return (known.withColumn("label", F.lit(1))
             .union(plain.union(words).withColumn("label", F.lit(0))).distinct())
 
 
 def learn(findings: DataFrame, max_examples: int = 6000) -> Network | None:
-    """Train on at most about ``max_examples`` of ``findings`` (window, label), chosen by hash, half of each label."""
-    windows, labels = [], []
+    """Train on at most about ``max_examples`` of ``findings`` (window, label), chosen by hash, half of each label.
+
+    Every true finding is also shown after the text before a false one, so that the network learns what
+    credentials look like and not only the names that stand before them.
+    """
+    chosen: dict[int, list[str]] = {0: [], 1: []}
     for label, n in findings.groupBy("label").count().collect():
         share = int(min(1.0, max_examples / 2 / n) * (1 << 62))
         picked = findings.where((F.col("label") == label) & (
             F.pmod(F.xxhash64("window"), F.lit(1 << 62)) < share)).collect()
-        windows += [r.window for r in sorted(picked)]
-        labels += [label] * len(picked)
-    return train(windows, np.array(labels)) if windows else None
+        chosen[label] = sorted(r.window for r in picked)
+    true, false = chosen[1], chosen[0]
+    moved = [false[i * 7919 % len(false)][:BEFORE] + w[BEFORE:] for i, w in enumerate(true)] if false else []
+    windows = true + moved + false
+    return train(windows, np.arange(len(windows)) < len(true + moved)) if windows else None
 
 
 def find(scanned: DataFrame, network: Network | None) -> DataFrame:

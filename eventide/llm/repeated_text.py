@@ -186,13 +186,14 @@ def remove(docs: DataFrame) -> DataFrame:
     400 bytes stay whole. An empty table gives no rows.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.xxhash64("doc_id", "text").alias("row"))
-    same, near = Window.partitionBy("anchor", "context"), Window.partitionBy("anchor")
-    marked = saved(anchors(docs.select("row", "text")).repartition("anchor")
-                   .withColumn("turn", F.row_number().over(same.orderBy("row", "first")))
-                   .withColumn("times", F.count(F.lit(1)).over(same))
-                   .withColumn("contexts", F.count(F.when(F.col("turn") == 1, 1)).over(near))
-                   .where("contexts > 1 or times > 1"), "repeated_text")
-    whole = marked.where("times > 1").select("row", F.col("first").alias("begin"), (F.col("last") + LENGTH).alias("end"))
+    found = saved(anchors(docs.select("row", "text")), "repeated_text")
+    # one occurrence stands for all of a context, so a passage in every document shrinks before it travels
+    kinds = saved(found.groupBy("anchor", "context").agg(
+        F.count(F.lit(1)).alias("times"), *[F.first(c).alias(c) for c in ("row", "first", "last")]), "repeated_text")
+    several = kinds.groupBy("anchor").agg(F.count(F.lit(1)).alias("contexts")).where("contexts > 1")
+    marked = kinds.select("anchor", "row", "first", "last").join(several, "anchor")
+    whole = found.join(kinds.where("times > 1").select("anchor", "context"), ["anchor", "context"]).select(
+        "row", F.col("first").alias("begin"), (F.col("last") + LENGTH).alias("end"))
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -203,16 +204,16 @@ def remove(docs: DataFrame) -> DataFrame:
             yield pd.DataFrame(out, columns=["anchor", "row", "first", "data", "crowded"], dtype=object)
 
     crowded = F.col("contexts") > CROWDED
-    wanted = marked.where("contexts > 1 and turn = 1").groupBy("row").agg(
+    wanted = marked.groupBy("row").agg(
         F.collect_list(F.struct("anchor", "first", "last", crowded.alias("crowded"))).alias("wanted"))
     contexts = docs.join(wanted, "row").select("row", "text", "wanted").mapInPandas(
         cut, "anchor long, row long, first long, data binary, crowded boolean")
-    if marked.where(crowded).isEmpty():
-        found = whole.union(borders(contexts))
+    if several.where(crowded).isEmpty():
+        repeats = whole.union(borders(contexts))
     else:
         contexts = saved(contexts, "repeated_text")
-        found = whole.union(borders(contexts.where("not crowded"))).union(counted(contexts.where("crowded")))
-    spans = found.groupBy("row").agg(F.collect_list(F.struct("begin", "end")).alias("spans"))
+        repeats = whole.union(borders(contexts.where("not crowded"))).union(counted(contexts.where("crowded")))
+    spans = repeats.groupBy("row").agg(F.collect_list(F.struct("begin", "end")).alias("spans"))
 
     def keep(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

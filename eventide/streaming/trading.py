@@ -17,7 +17,7 @@ position deleted with its profit). Ticks emit nothing, so they are applied lazil
 next event rather than by timers; event-time timers only release buffered events.
 
 The book is ordinary keyed state, so :func:`book_state` reads it from the checkpoint while
-the engine runs or after it stopped, for position lookups. At the end of a bounded replay,
+the engine runs or after it stopped, and :func:`positions_at` rolls it forward to an instant. At the end of a bounded replay,
 :func:`close_engine` folds the events still held back from that same saved state.
 """
 
@@ -36,13 +36,16 @@ from pyspark.sql.streaming.stateful_processor import StatefulProcessor, Stateful
 
 from eventide.functions import money
 from eventide.functions.parsing import parse_bid_lines, parse_position_lines
-from eventide.operators.matching import BID, POSITION, UNITS, Book
+from eventide.operators.matching import BID, POSITION, UNITS, Book, micros
+from eventide.session import new_run_dir
 from eventide.sources.tables import table_path
 from eventide.streaming.once import once
 from eventide.streaming.runtime import AVAILABLE_NOW, feed, read_sink, read_state, run
 
 LATENESS = "1 hour"
 FILL_SCHEMA = "seq bigint, ts timestamp, symbol string, quantity bigint, price decimal(18,4)"
+POSITION_SCHEMA = ("symbol string, shares bigint, buy_price decimal(18,4), ask_price decimal(18,4), "
+                   "last_price decimal(18,4), profit decimal(18,4)")
 QUARANTINE_SCHEMA = "feed string, seq bigint, ts timestamp, value string"
 EVENT_STATE = "ts_us bigint, kind int, seq bigint, quantity bigint, price_u bigint, first_tick_us bigint"
 BOOK_STATE = "stock bigint, buy bigint, ask bigint, last bigint, profit bigint"
@@ -223,16 +226,13 @@ def lookup_positions(spark: SparkSession, checkpoint: str, symbols: DataFrame, o
     return book.join(symbols.select("symbol").distinct(), on="symbol", how="left_semi")
 
 
-def close_engine(spark: SparkSession, out: str, checkpoint: str, *, up_tick: str = money.UP_TICK,
-                 interval_ms: int = money.DECAY_INTERVAL_MS) -> None:
-    """At end of input: the fills of the events still held back by the watermark.
+def _held(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """What the engine's last committed batch holds for each symbol: its position, tick chains and events.
 
-    Each symbol's saved position, tick chains and held events are read from the checkpoint
-    and folded with the same rules, so the work is bounded by the held events (the lateness
-    window), not by the symbol's history.
+    Each state variable is written to a table before use: the state source read straight into a
+    shuffle returned no rows.
     """
-    tick = int(round(float(up_tick) * UNITS))
-    interval_us = interval_ms * 1000
+    out = new_run_dir(spark, "engine_state")
     none = F.lit(None).cast("long")
     parts = {
         "book": lambda st: st.select(F.col("key.symbol").alias("symbol"), F.lit(0).alias("part"),
@@ -249,36 +249,68 @@ def close_engine(spark: SparkSession, out: str, checkpoint: str, *, up_tick: str
                                         F.col("list_element.price_u").alias("profit"),
                                         F.col("list_element.first_tick_us").alias("f")),
     }
-    # each state variable is written out before use: the state source read straight into a
-    # shuffle returned no rows
     for name, shape in parts.items():
-        shape(read_state(spark, checkpoint, name)).write.mode("overwrite").parquet(f"{out}/held/{name}")
-    held = spark.read.parquet(*[f"{out}/held/{name}" for name in parts])
+        shape(read_state(spark, checkpoint, name)).write.parquet(f"{out}/{name}")
+    return spark.read.parquet(*[f"{out}/{name}" for name in parts])
+
+
+def _restored(held: pd.DataFrame, tick: int, interval_us: int) -> tuple[Book, list[tuple]]:
+    """One symbol's book as saved, and the events not yet applied to it."""
+    def num(v):
+        return None if pd.isna(v) else int(v)
+
+    book, events = Book(tick, interval_us), []
+    for r in held.itertuples(index=False):
+        if r.part == 0:
+            book.pos = [int(r.stock), int(r.buy), int(r.ask), int(r.last), int(r.profit)]
+        elif r.part == 1:
+            book.chains.append(int(r.stock))
+        else:
+            events.append((int(r.stock), int(r.buy), int(r.ask), int(r.last), int(r.profit), num(r.f)))
+    return book, events
+
+
+def positions_at(spark: SparkSession, checkpoint: str, as_of: dt.datetime, *, up_tick: str = money.UP_TICK,
+                 interval_ms: int = money.DECAY_INTERVAL_MS) -> DataFrame:
+    """Every position as of an instant, from the engine's last committed batch; works while it runs.
+
+    Each saved book is rolled forward over the events held back by the watermark and over the ticks due
+    by then; no line of the feeds is read again. ``as_of`` must not lie before the watermark. Returns
+    symbol, shares, buy_price, ask_price, last_price and profit.
+    """
+    tick, until = int(round(float(up_tick) * UNITS)), micros(as_of)
+
+    def roll(held: pd.DataFrame) -> pd.DataFrame:
+        book, events = _restored(held, tick, interval_ms * 1000)
+        apply_events(book, [e for e in events if e[0] <= until])
+        book.advance(until)
+        rows = [] if book.pos is None else [(held["symbol"].iloc[0], book.pos[0], *map(_price, book.pos[1:]))]
+        return pd.DataFrame(rows, columns=["symbol", "shares", "buy_price", "ask_price", "last_price", "profit"])
+
+    return _held(spark, checkpoint).groupBy("symbol").applyInPandas(roll, POSITION_SCHEMA)
+
+
+def close_engine(spark: SparkSession, out: str, checkpoint: str, *, up_tick: str = money.UP_TICK,
+                 interval_ms: int = money.DECAY_INTERVAL_MS) -> None:
+    """At end of input: the fills of the events still held back by the watermark.
+
+    Each symbol's saved position, tick chains and held events are read from the checkpoint
+    and folded with the same rules, so the work is bounded by the held events (the lateness
+    window), not by the symbol's history.
+    """
+    tick = int(round(float(up_tick) * UNITS))
 
     def finish(pdf: pd.DataFrame) -> pd.DataFrame:
-        book = Book(tick, interval_us)
-        rows = list(pdf.itertuples(index=False))
-
-        def num(v):
-            return None if pd.isna(v) else int(v)
-
-        events = []
-        for r in rows:
-            if r.part == 0:
-                book.pos = [int(r.stock), int(r.buy), int(r.ask), int(r.last), int(r.profit)]
-            elif r.part == 1:
-                book.chains.append(int(r.stock))
-            else:
-                events.append((int(r.stock), int(r.buy), int(r.ask), int(r.last), int(r.profit), num(r.f)))
+        book, events = _restored(pdf, tick, interval_ms * 1000)
         fills = apply_events(book, events)
         return pd.DataFrame({
             "seq": pd.Series([f[0] for f in fills], dtype="int64"),
             "ts": pd.to_datetime([f[1] for f in fills], unit="us", utc=True),
-            "symbol": pd.Series([rows[0].symbol] * len(fills), dtype="object"),
+            "symbol": pd.Series([pdf["symbol"].iloc[0]] * len(fills), dtype="object"),
             "quantity": pd.Series([f[2] for f in fills], dtype="int64"),
             "price": pd.Series([_price(f[3]) for f in fills], dtype="object")})
 
-    fills = held.groupBy("symbol").applyInPandas(finish, FILL_SCHEMA)
+    fills = _held(spark, checkpoint).groupBy("symbol").applyInPandas(finish, FILL_SCHEMA)
     fills.write.mode("overwrite").parquet(f"{out}/closed")
 
 

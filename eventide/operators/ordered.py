@@ -8,8 +8,8 @@ it sends a whole key to one task, and an unkeyed one sends the whole table to on
 The scans below cut each key's order into **blocks** that are contiguous in that order:
 
 * ordinary keys form a single block;
-* a hot key (more rows than ``rows_per_block``) is cut into time slices of about
-  ``rows_per_block`` rows each;
+* a hot key (more rows than ``rows_per_block``) is cut at quantiles of its order values, into
+  slices of about ``rows_per_block`` rows each;
 * an unkeyed order is cut into ranges of the order value.
 
 A window runs inside each ``(key, block)``; each block is then reduced to one summary row
@@ -26,6 +26,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 ROWS_PER_BLOCK = 2_000_000
+#: The most slices that a hot key is cut into, a power of two.
+MOST_SLICES = 1024
 BLOCK = "_blk"
 
 
@@ -35,20 +37,26 @@ def _col(c: str | Column) -> Column:
 
 def hot_keys(df: DataFrame, keys: Sequence[str], order_value: Column,
              rows_per_block: int = ROWS_PER_BLOCK) -> DataFrame:
-    """Keys with more than ``rows_per_block`` rows, with the slicing of their order values.
+    """Keys with more than ``rows_per_block`` rows, with the order values (``_cuts``) at which their slices begin.
 
-    At most ``rows / rows_per_block`` rows, which bounds what :func:`key_blocks` broadcasts.
+    The cuts are approximate quantiles of the key's own values, so slices hold about equally many
+    rows however the values are spread. A key gets up to ``MOST_SLICES`` slices; those of a still
+    larger key hold more rows. Rows are counted first, and only hot keys are read again for their
+    quantiles. At most ``rows / rows_per_block`` cuts in all, which bounds what :func:`key_blocks`
+    broadcasts.
     """
     keys = list(keys)
-    return (df.groupBy(*keys)
-            .agg(F.count(F.lit(1)).alias("_n"),
-                 F.min(order_value).alias("_lo"),
-                 F.max(order_value).alias("_hi"))
-            .where(F.col("_n") > rows_per_block)
-            .select(*keys, "_lo",
-                    # as doubles: the range of a key can exceed a BIGINT
-                    (F.floor((F.col("_hi").cast("double") - F.col("_lo").cast("double"))
-                             / F.col("_n") * F.lit(rows_per_block)) + 1.0).alias("_width")))
+    rows = df.select(*keys, order_value.cast("long").alias("_v"))
+    # a key whose rows all have one order value cannot be cut
+    counts = (rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"), F.min("_v").alias("_lo"), F.max("_v").alias("_hi"))
+              .where((F.col("_n") > rows_per_block) & (F.col("_lo") < F.col("_hi"))).select(*keys, "_n"))
+    slices = F.least(F.ceil(F.col("_n") / rows_per_block), F.lit(MOST_SLICES)).cast("int")
+    grid = [i / MOST_SLICES for i in range(1, MOST_SLICES)]
+    return (rows.join(F.broadcast(counts), on=keys)
+           .groupBy(*keys).agg(F.max("_n").alias("_n"), F.percentile_approx("_v", grid, 10 * MOST_SLICES).alias("_q"))
+           .withColumn("_at", F.sequence(F.lit(1), slices - 1))
+           .select(*keys, F.expr(f"transform(_at, i -> _q[int(i * {MOST_SLICES} / (size(_at) + 1)) - 1])")
+                   .alias("_cuts")))
 
 
 def key_blocks(df: DataFrame, keys: Sequence[str], order_value: Column,
@@ -56,7 +64,7 @@ def key_blocks(df: DataFrame, keys: Sequence[str], order_value: Column,
                hot: DataFrame | None = None) -> DataFrame:
     """Add a block number that splits hot keys into slices of ``order_value``.
 
-    ``order_value`` must be a numeric expression that never decreases along the key's order
+    ``order_value`` must be an integer expression that never decreases along the key's order
     (for example ``unix_micros(ts)``). Keys with at most ``rows_per_block`` rows get block 0.
     ``hot`` may pass a table from :func:`hot_keys` computed over a superset of ``df``: any
     cut of a key's order into slices gives the same scan results, so it stays correct.
@@ -65,9 +73,12 @@ def key_blocks(df: DataFrame, keys: Sequence[str], order_value: Column,
     if hot is None:
         hot = hot_keys(df, keys, order_value, rows_per_block)
     joined = df.join(F.broadcast(hot), on=keys, how="left")
-    block = F.when(F.col("_width").isNull(), F.lit(0).cast("long")).otherwise(
-        F.floor((order_value.cast("double") - F.col("_lo").cast("double")) / F.col("_width")).cast("long"))
-    return joined.withColumn(name, block).drop("_lo", "_width")
+    # binary search for the number of cuts at or below the value
+    steps = F.array(*[F.lit(1 << i) for i in reversed(range(MOST_SLICES.bit_length() - 1))])
+    below = F.aggregate(steps, F.lit(0), lambda at, step: F.when(
+        F.get(F.col("_cuts"), at + step - 1) <= order_value, at + step).otherwise(at))
+    block = F.when(F.col("_cuts").isNull(), F.lit(0)).otherwise(below).cast("long")
+    return joined.withColumn(name, block).drop("_cuts")
 
 
 def range_blocks(df: DataFrame, order_value: Column, rows_per_block: int = ROWS_PER_BLOCK,

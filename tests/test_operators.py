@@ -238,6 +238,14 @@ def test_hot_key_blocks_hold_over_a_wide_range(spark):
     assert all(a[2] < b[1] for a, b in zip(rows, rows[1:]))
 
 
+def test_an_outlier_leaves_the_slices_of_a_hot_key_even(spark):
+    df = spark.range(50_000).selectExpr("if(id % 10 = 0, id, 7L) AS k", "if(id = 1, -9000000000000000L, id * id) AS v")
+    blocks = ordered.key_blocks(df, ["k"], F.col("v"), 5_000)
+    rows = {(r.k, r["_blk"]): r["count"] for r in blocks.where("k = 7").groupBy("k", "_blk").count().collect()}
+    assert len(rows) == 9 and max(rows.values()) < 5_200
+    assert blocks.count() == 50_000 and blocks.where("k <> 7 and _blk <> 0").isEmpty()
+
+
 def test_anchors_of_one_long_run(spark):
     from eventide.operators.alerts import anchors
 

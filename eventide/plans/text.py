@@ -37,16 +37,16 @@ def approx_distinct_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     return words.agg(F.approx_count_distinct("word", DISTINCT_RSD).cast("long").alias("words"))
 
 
-def scan_text_folder(spark: SparkSession, path: str) -> DataFrame:
-    """Lines of a folder of ``<doc_id>.txt`` files: ``doc_id, line_no, line``."""
-    files = text_files.read_files(spark, path)
+def scan_text_folder(spark: SparkSession, path: str, boundary: str | None = None) -> DataFrame:
+    """Lines of a folder of ``<doc_id>.txt`` files, single or in bundles: ``doc_id, line_no, line``."""
+    files = text_files.read_files(spark, path, boundary)
     doc = F.regexp_extract(F.col("file_name"), r"^(\d+)", 1).cast("long")
     return text_files.numbered_lines(files.withColumn("doc_id", doc)).select("doc_id", "line_no", "line")
 
 
-def count_text_folder(spark: SparkSession, path: str) -> DataFrame:
-    """The number of lines in a folder of text files."""
-    return text_files.count_lines(spark, path)
+def count_text_folder(spark: SparkSession, path: str, boundary: str | None = None) -> DataFrame:
+    """The number of lines in a folder of text files, single or in bundles."""
+    return text_files.count_lines(spark, path, boundary)
 
 
 _TOKENS = r"""(SELECT doc_id, list_filter(regexp_split_to_array(lower(text), '[^A-Za-z0-9_]+'),

@@ -23,6 +23,8 @@ at the epoch. Money is exact, carried as integer units of 1e-4.
 
 from __future__ import annotations
 
+import bisect
+import heapq
 from collections.abc import Iterator
 
 import pandas as pd
@@ -33,6 +35,8 @@ from eventide.functions.money import DECAY_INTERVAL_MS
 
 UNITS = 10_000  # money is carried as integer multiples of 0.0001
 POSITION, BID = 1, 2
+#: Before every time in microseconds.
+NEVER = -(1 << 70)
 
 FOLD_INPUT = ["symbol", "ts_us", "kind", "seq", "quantity", "price_u", "first_tick_us"]
 
@@ -42,74 +46,82 @@ BOOK_SCHEMA = ("symbol string, shares long, buy_u long, ask_u long, last_u long,
 
 
 class Book:
-    """State of one symbol: the position (or None) and the next due time of each chain."""
+    """State of one symbol: the position (or None) and its chains of decay ticks.
 
-    __slots__ = ("pos", "chains", "tick", "interval")
+    Chains that have begun all tick once per interval, each at a phase of its own, so the ticks of any
+    span of time are counted by two searches in the sorted phases, however many chains there are.
+    """
+
+    __slots__ = ("pos", "later", "phases", "now", "tick", "interval")
 
     def __init__(self, tick: int, interval: int):
         self.pos: list[int] | None = None  # [stock, buy, ask, last, profit]
-        self.chains: list[int] = []
         self.tick = tick
         self.interval = interval
+        self.chains = []
+
+    @property
+    def chains(self) -> list[int]:
+        """The next due time of each chain."""
+        after = self.now + 1
+        return self.later + [after + (phase - after) % self.interval for phase in self.phases]
+
+    @chains.setter
+    def chains(self, due: list[int]) -> None:
+        self.later = sorted(due)  # a heap of chains that have not begun
+        self.phases: list[int] = []
+        self.now = NEVER
 
     def advance(self, t: int) -> None:
         """Apply every tick due at or before ``t``, in time order."""
-        chains = self.chains
-        if not chains:
-            return
-        due = [n for n in chains if n <= t]
-        if not due:
-            return
-        rest = [n for n in chains if n > t]
-        pos, step = self.pos, self.interval
-        if pos is None:
-            self.chains = rest  # each due chain finds no position and ends
+        later = self.later
+        while later and later[0] <= t:
+            first = heapq.heappop(later)
+            if first > self.now:
+                self._tick_until(first - 1)
+            else:
+                first = self._caught_up(first)
+            if first is not None:
+                bisect.insort(self.phases, first % self.interval)
+        self._tick_until(t)
+
+    def _needed(self) -> int:
+        """Ticks until the ask is no longer above 0; none without a position."""
+        return -(-self.pos[2] // self.tick) if self.pos is not None and self.pos[2] > 0 else 0
+
+    def _caught_up(self, first: int) -> int | None:
+        """Apply the ticks of a chain first due in the past; returns when it is due next, if it goes on."""
+        ticks, needed = (self.now - first) // self.interval + 1, self._needed()
+        if needed:
+            self.pos[2] -= self.tick * min(ticks, needed)
+        return first + ticks * self.interval if ticks <= needed else None
+
+    def _tick_until(self, t: int) -> None:
+        phases, now, step = self.phases, self.now, self.interval
+        if t <= now:
             return
-        ask = pos[2]
-        need = -(-ask // self.tick) if ask > 0 else 0  # ticks until ask <= 0
-        counts = [(t - n) // step + 1 for n in due]
-        total = sum(counts)
-        if total <= need:
-            pos[2] = ask - self.tick * total
-            self.chains = rest + [n + c * step for n, c in zip(due, counts)]
+        self.now = t
+        if not phases:
             return
-        pos[2] = ask - self.tick * need
-        if need == 0:
-            self.chains = rest
+        n, start, end = len(phases), now % step, t % step
+        at = bisect.bisect_right(phases, start)  # the chain due next
+        ticks = (t - now) // step * n + bisect.bisect_right(phases, end) - at + (n if end < start else 0)
+        if not ticks:
             return
-
-        def ticks_until(x: int) -> int:
-            return sum((x - n) // step + 1 for n in due if n <= x)
-
-        lo, hi = min(due), t
-        while lo < hi:  # the time of the need-th tick
-            mid = (lo + hi) // 2
-            if ticks_until(mid) >= need:
-                hi = mid
-            else:
-                lo = mid + 1
-        tau = lo
-        slots = need - ticks_until(tau - 1)
-        alive = []
-        for n in due:
-            if n > tau:
-                continue  # first due after the ask reached 0: ends there
-            if (tau - n) % step == 0:
-                if slots > 0:
-                    slots -= 1
-                    nxt = tau + step
-                else:
-                    continue  # ticked at tau after the ask reached 0
-            else:
-                nxt = n + ((tau - n) // step + 1) * step
-            if nxt > t:
-                alive.append(nxt)
-        self.chains = rest + alive
+        needed = self._needed()
+        if needed:
+            self.pos[2] -= self.tick * min(ticks, needed)
+        if ticks > needed:  # the chains due after the ask reached 0 end, one by one
+            first = (at + needed) % n
+            last = first + min(n, ticks - needed)
+            del phases[first:last]
+            if last > n:
+                del phases[:last - n]
 
     def position(self, quantity: int, price: int, first_tick: int | None) -> None:
         self.pos = [quantity, price, price + self.tick, price, 0]
         if first_tick is not None:
-            self.chains.append(first_tick)
+            heapq.heappush(self.later, first_tick)
 
     def bid(self, quantity: int, price: int):
         pos = self.pos

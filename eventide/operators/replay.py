@@ -106,6 +106,8 @@ def try_settings(positions: DataFrame, bids: DataFrame, up_ticks: Sequence[str],
             for _, t, kind, _, quantity, price, start in held:
                 found = True
                 for book, sums in books:
+                    if kind != POSITION and (book.pos is None or book.pos[0] < quantity):
+                        continue  # nothing to sell, whatever the ask
                     done = apply(book, t, kind, quantity, price, start + book.interval)
                     if done and done[0] == "filled":
                         profit = (price - done[1]) * quantity

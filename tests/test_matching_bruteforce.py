@@ -6,9 +6,10 @@ of every chain as its own event, so the two share nothing but the rules.
 
 import datetime as dt
 import random
+import time
 from decimal import Decimal
 
-from eventide.operators.matching import match_bids
+from eventide.operators.matching import Book, match_bids
 
 BASE = dt.datetime(2024, 3, 4, 10, 0, 0)
 TICK = 1000          # 0.10 in units of 0.0001
@@ -101,3 +102,35 @@ def test_match_bids_equals_tick_by_tick_simulation(spark):
                for r in match_bids(p, b).collect()}
         want = simulate(positions, bids)
         assert got == want, (trial, {k: (got.get(k), want.get(k)) for k in want if got.get(k) != want.get(k)})
+
+
+def test_many_waiting_chains_cost_an_event_nothing():
+    book, n = Book(TICK, INTERVAL), 30_000
+    for i in range(n):  # each chain begins hours after the last event
+        book.advance(i)
+        book.position(100, 100_000, 10**10 + i)
+    start = time.process_time()
+    for t in range(n, 2 * n):
+        book.advance(t)
+        book.bid(0, 200_000)
+    assert time.process_time() - start < 5
+    assert len(book.chains) == n
+
+
+def test_saved_chains_go_on_as_before():
+    rng = random.Random(3)
+    kept, saved, t = Book(TICK, 50), Book(TICK, 50), 1000
+    for _ in range(3000):
+        t += rng.choice([0, 1, 7, 60, 400])
+        quantity, price = rng.choice([1, 5, 50]), rng.choice([-2000, 3000, 40_000])
+        first = rng.choice([None, 0, t - 120, t, t + 30, t + 900])
+        for book in (kept, saved):
+            book.advance(t)
+            if quantity == 50:
+                book.position(quantity, price, first)
+            else:
+                book.bid(quantity, price)
+        assert kept.pos == saved.pos and sorted(kept.chains) == sorted(saved.chains)
+        restored = Book(TICK, 50)
+        restored.pos, restored.chains = saved.pos, saved.chains
+        saved = restored

@@ -17,38 +17,33 @@ How it is computed, without per-key buffers:
 2. ``W`` never decreases along arrival order, so a fact's settle point is the first row of
    the ``W`` curve at or above its time: a reverse ordered scan over curve points and facts
    sorted by value.
-3. "The newest version at or before ``ts`` that was delivered by a bound" is found by
-   walking down the as-of candidates: each round is a skew-safe as-of join below the last
-   rejected candidate, and a fact leaves the walk once its candidate was delivered in time.
-   Only versions in flight at the fact's bound are ever skipped, so walks are short; each
-   round's pending facts are checkpointed to keep lineage flat.
+3. "The newest version at or before ``ts`` that was delivered by a bound" is found in one pass over
+   each key's versions and facts in order of time. Versions that a newer one preceded in delivery can
+   be no answer any more; the others rise in both orders, so a binary search finds the answer.
+   A hot key is cut into slices of time; a fact without an answer in its own slice is asked once
+   more in the newest earlier slice that has one.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+import bisect
+from collections.abc import Callable, Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from eventide.operators import ordered
-from eventide.operators.asof import asof_scan
 from eventide.session import scratch_root
 
 LONG_MAX = 9_223_372_036_854_775_807
 VERSION_SIDE, FACT_SIDE = 0, 1
 
 
-def _nullable(dtype: T.DataType) -> T.DataType:
-    """``dtype`` with every struct field nullable, so values read back from files fit it."""
-    if isinstance(dtype, T.StructType):
-        return T.StructType([T.StructField(f.name, _nullable(f.dataType), True) for f in dtype.fields])
-    return dtype
-
-
-def _pos(arrival: str, side: int, seq: str) -> Column:
-    return F.struct(F.col(arrival).alias("arrival"), F.lit(side).alias("side"), F.col(seq).alias("seq"))
+def _version_type(versions: DataFrame, values: Sequence[str], ts: str, seq: str) -> T.StructType:
+    fields = {**{v: v for v in values}, "version_ts": ts, "version_seq": seq}
+    return T.StructType([T.StructField(name, versions.schema[c].dataType, True) for name, c in fields.items()])
 
 
 def joint_watermarks(facts: DataFrame, versions: DataFrame, *, ts: str, seq: str, arrival: str,
@@ -90,7 +85,7 @@ def settle_points(marks: DataFrame, pending: DataFrame, *, rows_per_block: int)
 
 def asof_changelog(facts: DataFrame, versions: DataFrame, on: str, values: Sequence[str], *,
                    ts: str = "ts", seq: str = "seq", arrival: str = "arrival",
-                   rows_per_block: int = ordered.ROWS_PER_BLOCK, max_rounds: int = 10_000) -> DataFrame:
+                   rows_per_block: int = ordered.ROWS_PER_BLOCK) -> DataFrame:
     """One row per fact: its columns, ``late``, and the matched version struct (or null) on
     arrival (``_a0``) and at settlement (``_a1``, null for late facts). Inputs must be free of
     redeliveries; facts with a null key never match."""
@@ -106,79 +101,107 @@ def asof_changelog(facts: DataFrame, versions: DataFrame, on: str, values: Seque
     pending_settle = marks.where((F.col("_side") == FACT_SIDE) & ~is_late)
     settles = settle_points(marks, pending_settle, rows_per_block=rows_per_block).withColumnRenamed("_seq", seq)
 
-    payload_fields = [F.col(v) for v in values] + [
-        F.col(ts).alias("version_ts"), F.col(seq).alias("version_seq"),
-        _pos(arrival, VERSION_SIDE, seq).alias("version_pos")]
     vers = versions.where(F.col(on).isNotNull())
-    payload = F.struct(*payload_fields)
-    null_ver = F.lit(None).cast(vers.select(payload).schema[0].dataType)
+    null_ver = F.lit(None).cast(_version_type(versions, values, ts, seq))
 
-    # the walk carries only keys, times and bounds; fact columns are joined back at the end
+    # the pass carries only keys, times and bounds; fact columns are joined back at the end
     narrow = (facts.select(seq, on, ts).join(at_arrival, on=seq, how="left")
               .join(settles, on=seq, how="left"))
     unkeyed = narrow.where(F.col(on).isNull()).select(seq, "late", null_ver.alias("_a0"),
                                                       null_ver.alias("_a1"))
-    pending = narrow.where(F.col(on).isNotNull()).select(
-        seq, on, "late", "_b0", "_settle",
-        F.col(ts).alias("_ub_ts"), F.lit(LONG_MAX).alias("_ub_seq"), F.lit(0).alias("_ub_sub"),
-        F.lit(True).alias("_need0"), (~F.col("late")).alias("_need1"),
-        null_ver.alias("_a0"), null_ver.alias("_a1"))
-    done = _walk(pending, vers, on, payload, seq=seq, ts=ts, rows_per_block=rows_per_block,
-                 max_rounds=max_rounds).select(seq, "late", "_a0", "_a1")
+    asks = narrow.where(F.col(on).isNotNull()).select(
+        seq, on, ts, "late", _bound("_b0", F.lit(True)).alias("_by0"), _bound("_settle", ~F.col("late")).alias("_by1"))
+    done = _delivered(asks, vers, on, values, seq=seq, ts=ts, arrival=arrival,
+                      rows_per_block=rows_per_block).select(seq, "late", "_a0", "_a1")
     return facts.join(unkeyed.unionByName(done), on=seq, how="inner")
 
 
-WALK_COLUMNS = ("_ub_ts", "_ub_seq", "_ub_sub", "_need0", "_need1")
-
-
-def _walk(pending: DataFrame, vers: DataFrame, on: str, payload: Column, *, seq: str, ts: str,
-          rows_per_block: int, max_rounds: int) -> DataFrame:
-    """Walk each fact down its as-of candidates until each needed answer was delivered in time.
-
-    ``pending`` rows carry ``seq``, the key, the bounds ``_b0`` (arrival) and ``_settle``, the
-    needs ``_need0``/``_need1``, the answers so far ``_a0``/``_a1`` and the walk position
-    ``_ub_*``; other columns pass through. Returns the rows with their answers, walk columns
-    dropped.
+def _bound(pos: str, needed: Column) -> Column:
+    """The last delivery that counts, as (arrival in microseconds, seq): null if not ``needed``, no limit without ``pos``."""
+    p, most = F.col(pos), F.lit(LONG_MAX)
+    return F.when(needed, F.struct(
+        F.coalesce(F.unix_micros(p["arrival"]), most).alias("at"),
+        F.when(p["side"] == VERSION_SIDE, p["seq"]).otherwise(most).alias("seq")))
+
+
+def _newest_delivered(names: Sequence[str], on: str):
+    """Answers the facts of sorted rows: of the versions before each, the last one delivered by its bounds."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        group, delivered, versions = None, [], []
+        for batch in batches:
+            key, block, at0, seq0, at1, seq1, *version = (
+                batch.column(c).to_pylist() for c in (on, ordered.BLOCK, "_at0", "_seq0", "_at1", "_seq1", *names))
+            is_fact = batch.column("_fact")
+            answers = ([], [])
+            for k, b, fact, a0, s0, a1, s1, *v in zip(key, block, is_fact.to_pylist(), at0, seq0, at1, seq1, *version):
+                if (k, b) != group:
+                    group, delivered, versions = (k, b), [], []
+                if not fact:
+                    while delivered and delivered[-1] > (a0, s0):
+                        delivered.pop()
+                        versions.pop()
+                    delivered.append((a0, s0))
+                    versions.append(v)
+                    continue
+                for found, bound in zip(answers, ((a0, s0), (a1, s1))):
+                    i = 0 if bound[0] is None else bisect.bisect_right(delivered, bound)
+                    found.append(versions[i - 1] if i else None)
+            facts = batch.filter(is_fact).drop_columns(list(names))
+            columns = {n: facts.column(n) for n in facts.schema.names}
+            for n, found in enumerate(answers):
+                columns[f"_found{n}"] = pa.array([v is not None for v in found], pa.bool_())
+                for i, name in enumerate(names):
+                    columns[f"{name}{n}"] = pa.array([v and v[i] for v in found], batch.column(name).type)
+            yield pa.RecordBatch.from_pydict(columns)
+    return run
+
+
+def _delivered(asks: DataFrame, vers: DataFrame, on: str, values: Sequence[str], *, seq: str, ts: str, arrival: str,
+               rows_per_block: int) -> DataFrame:
+    """For each ask the newest version at or before its time that was delivered by ``_by0`` and by ``_by1``.
+
+    Returns the asks with the versions as ``_a0`` and ``_a1``: null without one, or where the bound is null.
     """
-    done_parts = []
-    rounds = 0
-    candidates = vers
-    # later rounds walk subsets of the first round's rows, so its hot keys serve them all;
-    # the table is tiny and materialized once
-    order = pending.select(on, F.unix_micros("_ub_ts").alias("_t")).unionByName(
-        vers.select(on, F.unix_micros(ts).alias("_t")))
+    version = _version_type(vers, values, ts, seq)
+    names = [f"_v{i}" for i in range(len(version))]
+    asked = asks.withColumn("_t", F.unix_micros(ts)).withColumn("_fact", F.lit(True))
+    for n in "01":
+        asked = asked.withColumn(f"_at{n}", F.col(f"_by{n}.at")).withColumn(f"_seq{n}", F.col(f"_by{n}.seq"))
+    known = vers.select(on, F.unix_micros(ts).alias("_t"), F.lit(False).alias("_fact"), F.unix_micros(arrival).alias("_at0"),
+                        F.col(seq).alias("_seq0"), *[F.col(c).alias(n) for c, n in zip([*values, ts, seq], names)])
+    order = asked.select(on, "_t").unionByName(known.select(on, "_t"))
     hot = ordered.hot_keys(order, [on], F.col("_t"), rows_per_block).checkpoint()
-    while True:
-        rounds += 1
-        matched = asof_scan(pending, candidates, on,
-                            [F.col("_ub_ts"), F.col("_ub_seq"), F.col("_ub_sub")],
-                            [F.col(ts), F.col(seq), F.lit(0)], payload,
-                            rows_per_block=rows_per_block, out="_c", hot=hot)
-        cand = F.col("_c")
-        in0 = F.col("_need0") & (cand.isNull() | (cand["version_pos"] <= F.col("_b0")))
-        in1 = F.col("_need1") & (cand.isNull() | F.col("_settle").isNull()
-                                 | (cand["version_pos"] <= F.col("_settle")))
-        step = (matched
-                .withColumn("_a0", F.when(in0, cand).otherwise(F.col("_a0")))
-                .withColumn("_a1", F.when(in1, cand).otherwise(F.col("_a1")))
-                .withColumn("_need0", F.col("_need0") & ~in0)
-                .withColumn("_need1", F.col("_need1") & ~in1)
-                .withColumn("_ub_ts", cand["version_ts"])
-                .withColumn("_ub_seq", cand["version_seq"])
-                .withColumn("_ub_sub", F.lit(-1))
-                .drop("_c")).checkpoint()
-        done_parts.append(step.where(~F.col("_need0") & ~F.col("_need1")).drop(*WALK_COLUMNS))
-        pending = step.where(F.col("_need0") | F.col("_need1"))
-        if rounds >= max_rounds or pending.isEmpty():
-            break
-        # later rounds only need the versions of keys still walking
-        candidates = vers.join(pending.select(on).distinct(), on=on, how="left_semi")
-    if not pending.isEmpty():
-        raise RuntimeError(f"as-of walk did not finish in {max_rounds} rounds")
-    answers = done_parts[0]
-    for part in done_parts[1:]:
-        answers = answers.unionByName(part)
-    return answers
+    asked, known = (ordered.key_blocks(rows, [on], F.col("_t"), rows_per_block, hot=hot) for rows in (asked, known))
+
+    def answered(asked: DataFrame, known: DataFrame) -> DataFrame:
+        both = (asked.unionByName(known, allowMissingColumns=True).repartition(on, ordered.BLOCK)
+                .sortWithinPartitions(on, ordered.BLOCK, "_t", "_fact", "_seq0"))
+        found = [T.StructField(f"_found{n}", T.BooleanType()) for n in "01"]
+        fields = [[T.StructField(f"{name}{n}", f.dataType) for name, f in zip(names, version)] for n in "01"]
+        schema = T.StructType([*asked.schema, found[0], *fields[0], found[1], *fields[1]])
+        rows = both.mapInArrow(_newest_delivered(names, on), schema)
+        return rows.select(*asked.columns, *[
+            F.when(F.col(f"_found{n}"), F.struct(*[F.col(f"{name}{n}").alias(f.name) for name, f in zip(names, version)]))
+            .alias(f"_a{n}") for n in "01"])
+
+    first = answered(asked, known)
+    if hot.isEmpty():
+        return first.select(*asks.columns, "_a0", "_a1")
+    first = first.checkpoint()
+    # the earliest delivery of each slice of a hot key: one row for every slice
+    slices = (known.join(F.broadcast(hot.select(on)), on, "left_semi").groupBy(on, ordered.BLOCK)
+              .agg(F.min(F.struct(F.col("_at0").alias("at"), F.col("_seq0").alias("seq"))).alias("_min"))
+              .groupBy(on).agg(F.collect_list(F.struct(ordered.BLOCK, "_min")).alias("_slices")))
+    for n in "01":
+        earlier = F.filter("_slices", lambda s: (s[ordered.BLOCK] < F.col(ordered.BLOCK)) & (s["_min"] <= F.col(f"_by{n}")))
+        again = (first.where(F.col(f"_a{n}").isNull() & F.col(f"_by{n}").isNotNull() & (F.col(ordered.BLOCK) > 0))
+                 .join(F.broadcast(slices), on)
+                 .withColumn(ordered.BLOCK, F.array_max(F.transform(earlier, lambda s: s[ordered.BLOCK])))
+                 .where(F.col(ordered.BLOCK).isNotNull()).select(*asked.columns))
+        found = answered(again, known.join(F.broadcast(hot.select(on)), on, "left_semi")).select(
+            seq, F.col(f"_a{n}").alias("_earlier"))
+        first = first.join(found, seq, "left").withColumn(f"_a{n}", F.coalesce(f"_a{n}", "_earlier")).drop("_earlier")
+    return first.select(*asks.columns, "_a0", "_a1")
 
 
 def revisions(answers: DataFrame, render: Callable[[Column], Column], columns: Sequence[str],
@@ -202,7 +225,7 @@ def revisions(answers: DataFrame, render: Callable[[Column], Column], columns: S
 def changelog_step(facts: DataFrame, versions: DataFrame, seen: DataFrame, pending: DataFrame,
                    carry: tuple, on: str, values: Sequence[str], *, ts: str = "ts", seq: str = "seq",
                    arrival: str = "arrival", final: bool = False,
-                   rows_per_block: int = ordered.ROWS_PER_BLOCK, max_rounds: int = 10_000):
+                   rows_per_block: int = ordered.ROWS_PER_BLOCK):
     """One micro-batch of :func:`asof_changelog`, against state carried from earlier batches.
 
     ``facts`` and ``versions`` are the rows delivered in this batch, free of copies and all
@@ -229,37 +252,34 @@ def changelog_step(facts: DataFrame, versions: DataFrame, seen: DataFrame, pendi
             .unionByName(pending.select(F.col(seq).alias("_seq"), F.col(ts).alias("_ts"))))
     settles = settle_points(marks, asks, rows_per_block=rows_per_block).withColumnRenamed("_seq", seq)
 
-    payload = F.struct(*[F.col(v) for v in values], F.col(ts).alias("version_ts"),
-                       F.col(seq).alias("version_seq"), _pos(arrival, VERSION_SIDE, seq).alias("version_pos"))
     vers = seen.select(*versions.columns).unionByName(versions).where(F.col(on).isNotNull())
-    payload_type = _nullable(vers.select(payload).schema[0].dataType)
-    null_ver = F.lit(None).cast(payload_type)
-    null_pos = F.lit(None).cast(marks.schema["_p"].dataType)
+    version = _version_type(versions, values, ts, seq)
+    null_ver = F.lit(None).cast(version)
     settled_now = F.col("_settle").isNotNull() | F.lit(final)
 
     new = arrived.join(settles, on=seq, how="left")
-    walk_new = new.where(F.col(on).isNotNull()).select(
-        seq, on, "late", "_b0", "_settle", F.col(ts).alias("_ub_ts"), F.lit(LONG_MAX).alias("_ub_seq"),
-        F.lit(0).alias("_ub_sub"), F.lit(True).alias("_need0"), (~F.col("late") & settled_now).alias("_need1"),
-        null_ver.alias("_a0"), null_ver.alias("_a1"), F.lit(True).alias("_new"))
+    needed = ~F.col("late") & settled_now
+    asks_new = new.where(F.col(on).isNotNull()).select(
+        seq, on, ts, "late", _bound("_b0", F.lit(True)).alias("_by0"), _bound("_settle", needed).alias("_by1"),
+        null_ver.alias("_first"), F.lit(True).alias("_new"), needed.alias("_settled"))
     old = pending.join(settles, on=seq, how="left")
-    walk_old = old.where(settled_now).select(
-        seq, on, F.lit(False).alias("late"), null_pos.alias("_b0"), "_settle", F.col(ts).alias("_ub_ts"),
-        F.lit(LONG_MAX).alias("_ub_seq"), F.lit(0).alias("_ub_sub"), F.lit(False).alias("_need0"),
-        F.lit(True).alias("_need1"), F.col("_a0").cast(payload_type).alias("_a0"), null_ver.alias("_a1"), F.lit(False).alias("_new"))
-    walking = walk_new.unionByName(walk_old).withColumn("_settled", F.col("_need1"))
-    keys = walking.select(on).distinct()
-    walked = _walk(walking, vers.join(keys, on=on, how="left_semi"), on, payload, seq=seq, ts=ts,
-                   rows_per_block=rows_per_block, max_rounds=max_rounds)
+    asks_old = old.where(settled_now).select(
+        seq, on, ts, F.lit(False).alias("late"), _bound("_settle", F.lit(False)).alias("_by0"),
+        _bound("_settle", F.lit(True)).alias("_by1"), F.col("_a0").cast(version).alias("_first"),
+        F.lit(False).alias("_new"), F.lit(True).alias("_settled"))
+    asks = asks_new.unionByName(asks_old)
+    keys = asks.select(on).distinct()
+    matched = _delivered(asks, vers.join(keys, on=on, how="left_semi"), on, values, seq=seq, ts=ts, arrival=arrival,
+                        rows_per_block=rows_per_block).withColumn("_a0", F.coalesce("_a0", "_first")).checkpoint()
 
     unkeyed = new.where(F.col(on).isNull()).select(
         seq, "late", null_ver.alias("_a0"), null_ver.alias("_a1"), F.lit(True).alias("_new"),
         F.lit(False).alias("_settled"))
-    results = walked.select(seq, "late", "_a0", "_a1", "_new", "_settled").unionByName(unkeyed)
+    results = matched.select(seq, "late", "_a0", "_a1", "_new", "_settled").unionByName(unkeyed)
     columns = facts.unionByName(pending.select(*fact_cols))
     answers = columns.join(results, on=seq, how="inner")
-    waiting_new = (walked.where(F.col("_new") & ~F.col("late") & ~F.col("_settled")).select(seq, "_a0")
+    waiting_new = (matched.where(F.col("_new") & ~F.col("late") & ~F.col("_settled")).select(seq, "_a0")
                    .join(facts, on=seq, how="inner"))
     still = waiting_new.select(*fact_cols, "_a0").unionByName(
-        old.where(~settled_now).select(*fact_cols, F.col("_a0").cast(payload_type).alias("_a0")))
+        old.where(~settled_now).select(*fact_cols, F.col("_a0").cast(version).alias("_a0")))
     return answers, still

@@ -9,8 +9,10 @@ from collections.abc import Iterator
 
 from pyspark.sql.streaming.stateful_processor import StatefulProcessorHandle
 
-#: Length of the slices of time that state is kept in.
+#: Slices of time that state is kept in are no longer than this.
 SLICE_US = 3_600_000_000
+#: Rows at which a slice is cut in two.
+SLICE_ROWS = 1000
 #: Rows of state that a call holds before it writes back the slices it used longest ago.
 HELD_ROWS = 50_000
 EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
@@ -28,10 +30,14 @@ def instant(us: int) -> dt.datetime:
 
 
 class TimeSlices:
-    """Rows [ts_us, seq, ...] of one key, in order; a call reads only the slices of time it asks for."""
+    """Rows [ts_us, seq, ...] of one key, in order; a call reads only the slices of time it asks for.
+
+    Slices are named by the time at which they start. Full ones are cut in two, so a late row costs the
+    same however many rows its key has.
+    """
 
     def __init__(self, handle: StatefulProcessorHandle, name: str, columns: str):
-        self.stored = handle.getMapState(name, "slice bigint", f"rows array<struct<{columns}>>")
+        self.stored = handle.getMapState(name, "start bigint", f"rows array<struct<{columns}>>")
         self.index = handle.getValueState(f"{name}_slices", "slices array<bigint>")
 
     def open(self) -> None:
@@ -64,23 +70,49 @@ class TimeSlices:
             elif self.stored.containsKey((n,)):
                 self.stored.removeKey((n,))
 
+    def _from(self, ts_us: int) -> int:
+        """The place in ``slices`` of the first one that can hold ``ts_us`` or a later time."""
+        at = bisect.bisect_right(self.slices, ts_us)
+        return at - 1 if at and self.slices[at - 1] // SLICE_US == ts_us // SLICE_US else at
+
     def add(self, row: list) -> bool:
         """Keep ``row``, unless it is a copy of one that is there."""
-        n = row[0] // SLICE_US
+        at = self._from(row[0])
+        if at == len(self.slices) or self.slices[at] > row[0]:
+            start = row[0] // SLICE_US * SLICE_US
+            self.slices.insert(at, start)
+            self.held.setdefault(start, [])
+        n = self.slices[at]
         rows = self.rows(n)
         i = bisect.bisect_left(rows, row[:2])
         if i < len(rows) and rows[i][:2] == row[:2]:
             return False
-        if not rows:
-            bisect.insort(self.slices, n)
         rows.insert(i, row)
         self.size += 1
         self.changed.add(n)
+        if len(rows) > SLICE_ROWS:
+            self._cut(at, rows)
         return True
 
+    def _cut(self, at: int, rows: list) -> None:
+        """Move the later half of a slice to one of its own; rows of one time stay together."""
+        middle = rows[len(rows) // 2][0]
+        i = bisect.bisect_left(rows, [middle])
+        if i == 0:
+            i = bisect.bisect_left(rows, [middle + 1])
+        if i < len(rows):
+            start = rows[i][0]
+            self.slices.insert(at + 1, start)
+            self.held[start] = rows[i:]
+            self.changed.add(start)
+            del rows[i:]
+
     def remove(self, row: list) -> None:
         """Take out the row with the first two values of ``row``."""
-        n = row[0] // SLICE_US
+        at = self._from(row[0])
+        if at == len(self.slices):
+            return
+        n = self.slices[at]
         rows = self.rows(n)
         i = bisect.bisect_left(rows, row[:2])
         if i < len(rows) and rows[i][:2] == row[:2]:
@@ -92,7 +124,7 @@ class TimeSlices:
 
     def last(self, ts_us: int) -> list | None:
         """The newest row at or before ``ts_us``."""
-        for i in range(bisect.bisect(self.slices, ts_us // SLICE_US) - 1, -1, -1):
+        for i in range(bisect.bisect_right(self.slices, ts_us) - 1, -1, -1):
             rows = self.rows(self.slices[i])
             k = bisect.bisect_left(rows, [ts_us + 1])
             if k:
@@ -101,7 +133,7 @@ class TimeSlices:
 
     def following(self, ts_us: int, seq: int) -> float:
         """The time of the first row after (``ts_us``, ``seq``), or infinity."""
-        for i in range(bisect.bisect_left(self.slices, ts_us // SLICE_US), len(self.slices)):
+        for i in range(self._from(ts_us), len(self.slices)):
             rows = self.rows(self.slices[i])
             k = bisect.bisect_left(rows, [ts_us, seq + 1])
             if k < len(rows):
@@ -110,9 +142,9 @@ class TimeSlices:
 
     def between(self, ts_us: int, until: float) -> Iterator[list]:
         """Rows from ``ts_us`` up to ``until``, which the caller may change."""
-        for i in range(bisect.bisect_left(self.slices, ts_us // SLICE_US), len(self.slices)):
+        for i in range(self._from(ts_us), len(self.slices)):
             n = self.slices[i]
-            if n * SLICE_US >= until:
+            if n >= until:
                 return
             rows = self.rows(n)
             found = rows[bisect.bisect_left(rows, [ts_us]):bisect.bisect_left(rows, [until])]
@@ -121,13 +153,16 @@ class TimeSlices:
                 yield from found
 
     def drop_before(self, ts_us: int, seq: int) -> None:
-        n = ts_us // SLICE_US
-        for old in self.slices[:bisect.bisect_left(self.slices, n)]:
+        at = self._from(ts_us)
+        for old in self.slices[:at]:
             self.size -= len(self.held.pop(old, ()))
             self.changed.discard(old)
             if self.stored.containsKey((old,)):
                 self.stored.removeKey((old,))
-        self.slices = self.slices[bisect.bisect_left(self.slices, n):]
+        del self.slices[:at]
+        if not self.slices:
+            return
+        n = self.slices[0]
         rows = self.rows(n)
         gone = bisect.bisect_left(rows, [ts_us, seq])
         if gone:

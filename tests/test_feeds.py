@@ -157,3 +157,19 @@ def test_late_rows_read_only_the_state_they_touch(monkeypatch):
     newest = Row(side=1, seq=1500, ts=at(31 * day), arrival=at(1500), trade_id=1, trade_info="t", customer_info=None)
     assert len(list(job.handleInputRows((10,), iter([newest]), None))) == 1
     assert sum(s.read for n, s in store.items() if not n.endswith("_slices")) - before < 50
+
+
+def test_late_rows_of_a_busy_hour_read_few_rows():
+    store, hour = Store(), 3600
+    job = enrichment.LateRowEnrichment()
+    job.init(store)
+
+    def trade(i, seconds):
+        return Row(side=1, seq=i, ts=at(seconds), arrival=at(i), trade_id=i, trade_info="t", customer_info=None)
+
+    order = random.Random(2).sample(range(20_000), 20_000)
+    assert len(list(job.handleInputRows((10,), iter([trade(i, i * hour / 20_000) for i in order]), None))) == 20_000
+    before = sum(s.read for n, s in store.items() if not n.endswith("_slices"))
+    again = [trade(i, i * hour / 20_000) for i in range(0, 20_000, 5000)]  # copies
+    assert not list(job.handleInputRows((10,), iter(again), None))
+    assert sum(s.read for n, s in store.items() if not n.endswith("_slices")) - before <= 4000

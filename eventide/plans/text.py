@@ -38,9 +38,12 @@ def approx_distinct_words(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def scan_text_folder(spark: SparkSession, path: str, boundary: str | None = None) -> DataFrame:
-    """Lines of a folder of ``<doc_id>.txt`` files, single or in bundles: ``doc_id, line_no, line``."""
+    """Lines of a folder of ``<doc_id>.txt`` files, single or in bundles: ``doc_id, line_no, line``.
+
+    Lines of files not named by a number are kept with a null ``doc_id``.
+    """
     files = text_files.read_files(spark, path, boundary)
-    doc = F.regexp_extract(F.col("file_name"), r"^(\d+)", 1).cast("long")
+    doc = F.regexp_extract(F.col("file_name"), r"^(-?\d+)", 1).try_cast("long")
     return text_files.numbered_lines(files.withColumn("doc_id", doc)).select("doc_id", "line_no", "line")
 
 

@@ -27,9 +27,10 @@ import datetime as dt
 from collections.abc import Iterator
 from decimal import Decimal
 
+import numpy as np
 import pandas as pd
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
@@ -47,9 +48,14 @@ FILL_SCHEMA = "seq bigint, ts timestamp, symbol string, quantity bigint, price d
 POSITION_SCHEMA = ("symbol string, shares bigint, buy_price decimal(18,4), ask_price decimal(18,4), "
                    "last_price decimal(18,4), profit decimal(18,4)")
 QUARANTINE_SCHEMA = "feed string, seq bigint, ts timestamp, value string"
-EVENT_STATE = "ts_us bigint, kind int, seq bigint, quantity bigint, price_u bigint, first_tick_us bigint"
+FILL_UNITS = "seq bigint, ts_us bigint, symbol string, quantity bigint, price_u bigint"
+#: An event's numbers, 64 bits each. State holds events in chunks, one after another.
+EVENT = ["ts_us", "kind", "seq", "quantity", "price_u", "first_tick_us"]
+EVENT_STATE = "events binary"
+CHUNK = 100_000
+#: Stands for the first tick of an event that starts no chain.
+NO_TICK = -(1 << 63)
 BOOK_STATE = "stock bigint, buy bigint, ask bigint, last bigint, profit bigint"
-EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
 
 
 def _lines(spark: SparkSession, landing_root: str, table: str) -> DataFrame:
@@ -83,19 +89,34 @@ def accepted_lines(spark: SparkSession, out: str) -> DataFrame:
     return read_sink(spark, out, f"{QUARANTINE_SCHEMA}, ok boolean").where("ok").drop("ok")
 
 
-def apply_events(book: Book, events) -> list[tuple]:
-    """Apply events ``(ts_us, kind, seq, quantity, price_u, first_tick_us)`` in event-time
-    order to ``book``; returns the fills as ``(seq, ts_us, quantity, price_u)``."""
-    fills = []
-    for ts_us, kind, seq, qty, price, first in sorted(events, key=lambda e: (e[0], e[1], e[2])):
-        book.advance(ts_us)
-        if kind == POSITION:
-            book.position(qty, price, first)
-            continue
-        outcome, _, _ = book.bid(qty, price)
-        if outcome == "filled":
-            fills.append((seq, ts_us, qty, price))
-    return fills
+def apply_events(book: Book, events: np.ndarray) -> np.ndarray:
+    """Apply the rows of ``events`` (columns as in ``EVENT``) in event-time order to ``book``; returns the fills' rows."""
+    ts_us, kinds, seqs = events[:, :3].T
+    events = events[np.lexsort((seqs, kinds, ts_us))]
+    filled = []
+    for start in range(0, len(events), CHUNK):
+        for i, (ts_us, kind, _, qty, price, first) in enumerate(events[start:start + CHUNK].tolist(), start):
+            book.advance(ts_us)
+            if kind == POSITION:
+                book.position(qty, price, None if first == NO_TICK else first)
+            elif book.bid(qty, price)[0] == "filled":
+                filled.append(i)
+    return events[filled]
+
+
+def _unpacked(events: bytes) -> np.ndarray:
+    return np.frombuffer(events, "<i8").reshape(-1, len(EVENT))
+
+
+def _fill_rows(symbol: str, fills: np.ndarray) -> pd.DataFrame:
+    seq, ts_us, qty, price = (fills[:, EVENT.index(c)] for c in ("seq", "ts_us", "quantity", "price_u"))
+    return pd.DataFrame({"seq": seq, "ts_us": ts_us, "symbol": symbol, "quantity": qty, "price_u": price})
+
+
+def _fills(rows: DataFrame) -> DataFrame:
+    """Fills with their time and price as such."""
+    price = (F.col("price_u").cast("decimal(38,0)") / F.lit(UNITS)).cast("decimal(18,4)")
+    return rows.select("seq", F.timestamp_micros("ts_us").alias("ts"), "symbol", "quantity", price.alias("price"))
 
 
 def _price(units: int) -> Decimal:
@@ -103,7 +124,10 @@ def _price(units: int) -> Decimal:
 
 
 class BookProcessor(StatefulProcessor):
-    """One symbol's position, tick chains and not yet released events."""
+    """One symbol's position, tick chains and not yet released events.
+
+    Many events share an entry of the state, since reading or writing one costs far more time than an event.
+    """
 
     def __init__(self, tick: int, interval_us: int):
         self.tick = tick
@@ -113,12 +137,13 @@ class BookProcessor(StatefulProcessor):
         self.handle = handle
         self.pending = handle.getListState("pending", EVENT_STATE)
         self.book = handle.getValueState("book", BOOK_STATE)
-        self.chains = handle.getListState("chains", "due bigint")
+        self.chains = handle.getValueState("chains", "due array<bigint>")
         self.timer = handle.getValueState("timer", "due bigint")
 
     def _arm(self, due: int | None, watermark_ms: int) -> None:
         """Keep exactly one timer per symbol: at the earliest held-back event (or none)."""
-        current = self.timer.get()[0] if self.timer.exists() else None
+        timer = self.timer.get()
+        current = timer[0] if timer else None
         if current == due:
             return
         if current is not None and current > watermark_ms:
@@ -129,43 +154,48 @@ class BookProcessor(StatefulProcessor):
             self.handle.registerTimer(due)  # fires once the watermark is past that event
             self.timer.update((due,))
 
-    def _release(self, key, watermark_ms: int) -> Iterator[Row]:
-        w_us = watermark_ms * 1000
-        events = [tuple(e) for e in self.pending.get()] if self.pending.exists() else []
-        ready = sorted((e for e in events if e[0] < w_us), key=lambda e: (e[0], e[1], e[2]))
-        keep = [e for e in events if e[0] >= w_us]
-        self._arm(min(e[0] for e in keep) // 1000 + 1 if keep else None, watermark_ms)
-        if not ready:
-            return
-        book = Book(self.tick, self.interval)
-        if self.book.exists():
-            book.pos = list(self.book.get())
-        if self.chains.exists():
-            book.chains = [c[0] for c in self.chains.get()]
-        for seq, ts_us, qty, price in apply_events(book, ready):
-            yield Row(seq=seq, ts=EPOCH + dt.timedelta(microseconds=ts_us), symbol=key[0], quantity=qty,
-                      price=_price(price))
-        if book.pos is None:
-            self.book.clear()
-        else:
-            self.book.update(tuple(book.pos))
-        if book.chains:
-            self.chains.put([(c,) for c in book.chains])
-        else:
-            self.chains.clear()
-        if keep:
-            self.pending.put(keep)
-        else:
+    def _release(self, key, fresh: list[np.ndarray], watermark_ms: int) -> Iterator[pd.DataFrame]:
+        """Apply the events that the watermark has passed and hold the others back."""
+        held = [_unpacked(e[0]) for e in self.pending.get()]
+        events = np.concatenate([np.empty((0, len(EVENT)), np.int64), *held, *fresh])
+        passed = events[:, 0] < watermark_ms * 1000
+        ready, keep = events[passed], events[~passed]
+        self._arm(int(keep[:, 0].min()) // 1000 + 1 if len(keep) else None, watermark_ms)
+        if len(ready):
+            book = Book(self.tick, self.interval)
+            position, chains = self.book.get(), self.chains.get()
+            if position:
+                book.pos = list(position)
+            if chains:
+                book.chains = chains[0]
+            fills = apply_events(book, ready)
+            if book.pos is not None:
+                self.book.update(tuple(book.pos))
+            elif position:
+                self.book.clear()
+            due = book.chains
+            if due:
+                self.chains.update((due,))
+            elif chains:
+                self.chains.clear()
+            if len(fills):
+                yield _fill_rows(key[0], fills)
+        elif held:  # nothing left the state, so only the new events are added
+            keep = np.concatenate([keep[:0], *fresh])
+        chunks = [(keep[i:i + CHUNK].astype("<i8").tobytes(),) for i in range(0, len(keep), CHUNK)]
+        if len(ready) and chunks:
+            self.pending.put(chunks)
+        elif chunks:
+            self.pending.appendList(chunks)
+        elif len(ready) and held:
             self.pending.clear()
 
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
-        fresh = [(r.ts_us, r.kind, r.seq, r.quantity, r.price_u, r.first_tick_us) for r in rows]
-        if fresh:
-            self.pending.appendList(fresh)
-        yield from self._release(key, timerValues.getCurrentWatermarkInMs())
+    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
+        fresh = [r[EVENT].to_numpy(np.int64) for r in rows]
+        yield from self._release(key, fresh, timerValues.getCurrentWatermarkInMs())
 
-    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[Row]:
-        yield from self._release(key, timerValues.getCurrentWatermarkInMs())
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+        yield from self._release(key, [], timerValues.getCurrentWatermarkInMs())
 
     def close(self) -> None:
         pass
@@ -180,11 +210,11 @@ def _events(spark: SparkSession, landing_root: str) -> DataFrame:
     start = money.decay_start(F.col("ts"), F.col("delay_ms"))
     pos = positions.select("symbol", "ts", F.unix_micros("ts").alias("ts_us"), F.lit(POSITION).alias("kind"),
                            "seq", "quantity", units("price").alias("price_u"),
-                           F.unix_micros(money.first_tick(start)).alias("first_tick_us"))
+                           F.coalesce(F.unix_micros(money.first_tick(start)), F.lit(NO_TICK)).alias("first_tick_us"))
     bids = parse_bid_lines(_lines(spark, landing_root, "bid_lines")).where("ok")
     bid = bids.select("symbol", "ts", F.unix_micros("ts").alias("ts_us"), F.lit(BID).alias("kind"),
                       "seq", "quantity", units("price").alias("price_u"),
-                      F.lit(None).cast("long").alias("first_tick_us"))
+                      F.lit(NO_TICK).alias("first_tick_us"))
     return pos.unionByName(bid)
 
 
@@ -193,9 +223,9 @@ def engine_stream(spark: SparkSession, landing_root: str, out: str, checkpoint:
                   trigger: str = AVAILABLE_NOW, timeout_s: float | None = None) -> StreamingQuery:
     """Match streamed bids against per-symbol inventory; append every fill to ``out/stream``."""
     tick = int(round(float(up_tick) * UNITS))
-    fills = _events(spark, landing_root).groupBy("symbol").transformWithState(
-        BookProcessor(tick, interval_ms * 1000), FILL_SCHEMA, "Append", "EventTime")
-    writer = fills.writeStream.outputMode("append").format("parquet").option("path", f"{out}/stream")
+    fills = _events(spark, landing_root).groupBy("symbol").transformWithStateInPandas(
+        BookProcessor(tick, interval_ms * 1000), FILL_UNITS, "Append", "EventTime")
+    writer = _fills(fills).writeStream.outputMode("append").format("parquet").option("path", f"{out}/stream")
     return run(writer, checkpoint, trigger, "trading_engine", timeout_s)
 
 
@@ -233,41 +263,32 @@ def _held(spark: SparkSession, checkpoint: str) -> DataFrame:
     shuffle returned no rows.
     """
     out = new_run_dir(spark, "engine_state")
-    none = F.lit(None).cast("long")
+    symbol, none = F.col("key.symbol").alias("symbol"), F.lit(None)
+    position = F.array(*[f"value.{c}" for c in ("stock", "buy", "ask", "last", "profit")])
     parts = {
-        "book": lambda st: st.select(F.col("key.symbol").alias("symbol"), F.lit(0).alias("part"),
-                                     "value.stock", "value.buy", "value.ask", "value.last", "value.profit",
-                                     none.alias("f")),
-        "chains": lambda st: st.select(F.col("key.symbol").alias("symbol"), F.lit(1).alias("part"),
-                                       F.col("list_element.due").alias("stock"), none.alias("buy"), none.alias("ask"),
-                                       none.alias("last"), none.alias("profit"), none.alias("f")),
-        "pending": lambda st: st.select(F.col("key.symbol").alias("symbol"), F.lit(2).alias("part"),
-                                        F.col("list_element.ts_us").alias("stock"),
-                                        F.col("list_element.kind").cast("long").alias("buy"),
-                                        F.col("list_element.seq").alias("ask"),
-                                        F.col("list_element.quantity").alias("last"),
-                                        F.col("list_element.price_u").alias("profit"),
-                                        F.col("list_element.first_tick_us").alias("f")),
+        "book": lambda st: st.select(symbol, position.alias("book"), none.cast("array<bigint>").alias("chains"),
+                                     none.cast("binary").alias("events")),
+        "chains": lambda st: st.select(symbol, none.cast("array<bigint>").alias("book"), F.col("value.due").alias("chains"),
+                                       none.cast("binary").alias("events")),
+        "pending": lambda st: st.select(symbol, none.cast("array<bigint>").alias("book"),
+                                        none.cast("array<bigint>").alias("chains"), "list_element.events"),
     }
     for name, shape in parts.items():
         shape(read_state(spark, checkpoint, name)).write.parquet(f"{out}/{name}")
     return spark.read.parquet(*[f"{out}/{name}" for name in parts])
 
 
-def _restored(held: pd.DataFrame, tick: int, interval_us: int) -> tuple[Book, list[tuple]]:
+def _restored(held: pd.DataFrame, tick: int, interval_us: int) -> tuple[Book, np.ndarray]:
     """One symbol's book as saved, and the events not yet applied to it."""
-    def num(v):
-        return None if pd.isna(v) else int(v)
-
-    book, events = Book(tick, interval_us), []
-    for r in held.itertuples(index=False):
-        if r.part == 0:
-            book.pos = [int(r.stock), int(r.buy), int(r.ask), int(r.last), int(r.profit)]
-        elif r.part == 1:
-            book.chains.append(int(r.stock))
+    book, events = Book(tick, interval_us), [np.empty((0, len(EVENT)), np.int64)]
+    for position, chains, packed in zip(held["book"], held["chains"], held["events"]):
+        if position is not None:
+            book.pos = position.tolist()
+        elif chains is not None:
+            book.chains = chains.tolist()
         else:
-            events.append((int(r.stock), int(r.buy), int(r.ask), int(r.last), int(r.profit), num(r.f)))
-    return book, events
+            events.append(_unpacked(packed))
+    return book, np.concatenate(events)
 
 
 def positions_at(spark: SparkSession, checkpoint: str, as_of: dt.datetime, *, up_tick: str = money.UP_TICK,
@@ -282,7 +303,7 @@ def positions_at(spark: SparkSession, checkpoint: str, as_of: dt.datetime, *, up
 
     def roll(held: pd.DataFrame) -> pd.DataFrame:
         book, events = _restored(held, tick, interval_ms * 1000)
-        apply_events(book, [e for e in events if e[0] <= until])
+        apply_events(book, events[events[:, 0] <= until])
         book.advance(until)
         rows = [] if book.pos is None else [(held["symbol"].iloc[0], book.pos[0], *map(_price, book.pos[1:]))]
         return pd.DataFrame(rows, columns=["symbol", "shares", "buy_price", "ask_price", "last_price", "profit"])
@@ -302,16 +323,10 @@ def close_engine(spark: SparkSession, out: str, checkpoint: str, *, up_tick: str
 
     def finish(pdf: pd.DataFrame) -> pd.DataFrame:
         book, events = _restored(pdf, tick, interval_ms * 1000)
-        fills = apply_events(book, events)
-        return pd.DataFrame({
-            "seq": pd.Series([f[0] for f in fills], dtype="int64"),
-            "ts": pd.to_datetime([f[1] for f in fills], unit="us", utc=True),
-            "symbol": pd.Series([pdf["symbol"].iloc[0]] * len(fills), dtype="object"),
-            "quantity": pd.Series([f[2] for f in fills], dtype="int64"),
-            "price": pd.Series([_price(f[3]) for f in fills], dtype="object")})
-
-    fills = _held(spark, checkpoint).groupBy("symbol").applyInPandas(finish, FILL_SCHEMA)
-    fills.write.mode("overwrite").parquet(f"{out}/closed")
+        return _fill_rows(pdf["symbol"].iloc[0], apply_events(book, events))
+
+    fills = _held(spark, checkpoint).groupBy("symbol").applyInPandas(finish, FILL_UNITS)
+    _fills(fills).write.mode("overwrite").parquet(f"{out}/closed")
 
 
 def engine_fills(spark: SparkSession, out: str) -> DataFrame:

@@ -28,3 +28,18 @@ def test_state_rolls_forward_while_the_engine_runs(spark, tmp_path):
             assert got == sorted(map(tuple, want)) and len(got) == 2
     finally:
         engine.stop()
+
+
+def test_held_lines_of_a_busy_symbol_share_entries_of_the_state(spark, tmp_path):
+    landing, checkpoint = f"{tmp_path}/landing", f"{tmp_path}/checkpoint"
+    positions = [(i, OPEN + dt.timedelta(seconds=i), f"AAA,{1000 + i},10.00,60000") for i in range(20)]
+    bids = [(i, OPEN + dt.timedelta(seconds=i), "AAA,1,99.00") for i in range(1000)]
+    for table, rows in (("position_lines", positions), ("bid_lines", bids)):
+        spark.createDataFrame(rows, SCHEMAS[table]).write.parquet(table_path(landing, table))
+    trading.engine_stream(spark, landing, f"{tmp_path}/out", checkpoint)
+    held = trading.read_state(spark, checkpoint, "pending")
+    assert len(held.collect()) == 1
+    trading.close_engine(spark, f"{tmp_path}/out", checkpoint)
+    columns = ["seq", "ts", "symbol", "quantity", "price"]
+    want = plans.match_bids_query(spark, landing).where("outcome = 'filled'").select(*columns).collect()
+    assert sorted(trading.engine_fills(spark, f"{tmp_path}/out").select(*columns).collect()) == sorted(want) != []

@@ -12,16 +12,17 @@ joint watermark ``W`` is the lower of the two (none until both have delivered a
 
 How it is computed, without per-key buffers:
 
-1. Running maxima of fact and version times over the merged arrival order give ``W`` at
-   every row (two blocked ordered scans).
-2. ``W`` never decreases along arrival order, so a fact's settle point is the first row of
-   the ``W`` curve at or above its time: a reverse ordered scan over curve points and facts
-   sorted by value.
-3. "The newest version at or before ``ts`` that was delivered by a bound" is found in one pass over
+1. A fact lifts its own feed's watermark to its time, so ``W`` reaches that time when the first version
+   of the same time or later is delivered. One ordered scan, backwards in event time, finds that delivery
+   for every fact; a fact that arrives after it is late.
+2. "The newest version at or before ``ts`` that was delivered by a bound" is found in one pass over
    each key's versions and facts in order of time. Versions that a newer one preceded in delivery can
    be no answer any more; the others rise in both orders, so a binary search finds the answer.
    A hot key is cut into slices of time; a fact without an answer in its own slice is asked once
    more in the newest earlier slice that has one.
+
+Facts travel whole through both steps, so nothing is joined back, and copies of a fact, which the second
+step sees side by side, are dropped there.
 """
 
 from __future__ import annotations
@@ -38,7 +39,11 @@ from eventide.operators import ordered
 from eventide.session import scratch_root
 
 LONG_MAX = 9_223_372_036_854_775_807
-VERSION_SIDE, FACT_SIDE = 0, 1
+LONG_MIN = -LONG_MAX - 1
+#: Rows in one range of event time. Each range costs one row of a broadcast table.
+ROWS_PER_RANGE = 250_000
+#: Facts without a key match nothing, so they are spread over this many groups.
+SHARES = 1024
 
 
 def _version_type(versions: DataFrame, values: Sequence[str], ts: str, seq: str) -> T.StructType:
@@ -46,109 +51,62 @@ def _version_type(versions: DataFrame, values: Sequence[str], ts: str, seq: str)
     return T.StructType([T.StructField(name, versions.schema[c].dataType, True) for name, c in fields.items()])
 
 
-def joint_watermarks(facts: DataFrame, versions: DataFrame, *, ts: str, seq: str, arrival: str,
-                     rows_per_block: int, carry: tuple = (None, None)) -> DataFrame:
-    """Every delivered row with its arrival position ``_p`` and the joint watermark ``_w`` after it.
+def settle_points(facts: DataFrame, versions: DataFrame, *, ts: str = "ts", seq: str = "seq", arrival: str = "arrival",
+                  rows_per_block: int = ROWS_PER_RANGE) -> DataFrame:
+    """The facts with ``_settle``: the delivery of the first version of their time or later, or null.
 
-    ``carry`` holds the highest fact and version times delivered before these rows (or None).
+    A delivery is a struct of the arrival in microseconds (``at``) and the ``seq``.
     """
-    rows = (facts.select(F.lit(FACT_SIDE).alias("_side"), F.col(seq).alias("_seq"), F.col(ts).alias("_ts"),
-                         F.col(arrival).alias("_arr"))
-            .unionByName(versions.select(F.lit(VERSION_SIDE).alias("_side"), F.col(seq).alias("_seq"),
-                                         F.col(ts).alias("_ts"), F.col(arrival).alias("_arr"))))
-    rows = ordered.range_blocks(rows, F.unix_micros(F.col("_arr")), rows_per_block)
-    order = ["_arr", "_side", "_seq"]
-    rows = ordered.scan(rows, F.when(F.col("_side") == FACT_SIDE, F.col("_ts")), order, how="max",
-                        inclusive=True, out="_mf")
-    rows = ordered.scan(rows, F.when(F.col("_side") == VERSION_SIDE, F.col("_ts")), order, how="max",
-                        inclusive=True, out="_mv")
-    for name, value in zip(("_mf", "_mv"), carry):
-        if value is not None:
-            rows = rows.withColumn(name, F.greatest(F.col(name), F.lit(value).cast("timestamp")))
-    w = F.when(F.col("_mf").isNotNull() & F.col("_mv").isNotNull(), F.least("_mf", "_mv"))
-    return rows.select("_side", "_seq", "_ts", F.struct(F.col("_arr").alias("arrival"),
-                                                         F.col("_side").alias("side"),
-                                                         F.col("_seq").alias("seq")).alias("_p"),
-                       w.alias("_w"))
-
-
-def settle_points(marks: DataFrame, pending: DataFrame, *, rows_per_block: int) -> DataFrame:
-    """For each pending fact (``_seq``, ``_ts``): the first arrival position where ``W >= ts``."""
-    curve = marks.where(F.col("_w").isNotNull()).select(
-        F.col("_w").alias("_val"), F.lit(1).alias("_kind"), "_p", F.lit(None).cast("long").alias("_q"))
-    asks = pending.select(F.col("_ts").alias("_val"), F.lit(0).alias("_kind"),
-                          F.lit(None).cast(marks.schema["_p"].dataType).alias("_p"), F.col("_seq").alias("_q"))
-    both = ordered.range_blocks(curve.unionByName(asks), F.unix_micros(F.col("_val")), rows_per_block)
-    scanned = ordered.scan(both, F.col("_p"), ["_val", "_kind", "_p"], how="last", reverse=True, out="_settle")
-    return scanned.where(F.col("_kind") == 0).select(F.col("_q").alias("_seq"), "_settle")
+    delivery = F.struct(F.unix_micros(arrival).alias("at"), F.col(seq).alias("seq"))
+    both = facts.withColumns({"_time": F.unix_micros(ts), "_kind": F.lit(0)}).unionByName(
+        versions.select(F.unix_micros(ts).alias("_time"), F.lit(1).alias("_kind"), delivery.alias("_delivery")),
+        allowMissingColumns=True)
+    both = ordered.range_blocks(both, F.col("_time"), min(rows_per_block, ROWS_PER_RANGE))
+    scanned = ordered.scan(both, F.col("_delivery"), ["_time", "_kind"], how="min", reverse=True, out="_settle")
+    return scanned.where("_kind = 0").select(*facts.columns, "_settle")
 
 
 def asof_changelog(facts: DataFrame, versions: DataFrame, on: str, values: Sequence[str], *,
                    ts: str = "ts", seq: str = "seq", arrival: str = "arrival",
                    rows_per_block: int = ordered.ROWS_PER_BLOCK) -> DataFrame:
     """One row per fact: its columns, ``late``, and the matched version struct (or null) on
-    arrival (``_a0``) and at settlement (``_a1``, null for late facts). Inputs must be free of
-    redeliveries; facts with a null key never match."""
-    values = list(values)
-    scratch_root(facts.sparkSession)  # registers a checkpoint folder when the cluster names none
-
-    # narrow and reused three times: materialize once
-    marks = joint_watermarks(facts, versions, ts=ts, seq=seq, arrival=arrival,
-                             rows_per_block=rows_per_block).checkpoint()
-    is_late = F.coalesce(F.col("_w") >= F.col("_ts"), F.lit(False))
-    at_arrival = marks.where(F.col("_side") == FACT_SIDE).select(
-        F.col("_seq").alias(seq), F.col("_p").alias("_b0"), is_late.alias("late"))
-    pending_settle = marks.where((F.col("_side") == FACT_SIDE) & ~is_late)
-    settles = settle_points(marks, pending_settle, rows_per_block=rows_per_block).withColumnRenamed("_seq", seq)
-
-    vers = versions.where(F.col(on).isNotNull())
-    null_ver = F.lit(None).cast(_version_type(versions, values, ts, seq))
-
-    # the pass carries only keys, times and bounds; fact columns are joined back at the end
-    narrow = (facts.select(seq, on, ts).join(at_arrival, on=seq, how="left")
-              .join(settles, on=seq, how="left"))
-    unkeyed = narrow.where(F.col(on).isNull()).select(seq, "late", null_ver.alias("_a0"),
-                                                      null_ver.alias("_a1"))
-    asks = narrow.where(F.col(on).isNotNull()).select(
-        seq, on, ts, "late", _bound("_b0", F.lit(True)).alias("_by0"), _bound("_settle", ~F.col("late")).alias("_by1"))
-    done = _delivered(asks, vers, on, values, seq=seq, ts=ts, arrival=arrival,
-                      rows_per_block=rows_per_block).select(seq, "late", "_a0", "_a1")
-    return facts.join(unkeyed.unionByName(done), on=seq, how="inner")
+    arrival (``_a0``) and at settlement (``_a1``, null for late facts). Rows of an input that share
+    their ``seq`` are copies and count once; facts with a null key never match."""
+    answers = changelog_step(facts, versions, on, values, ts=ts, seq=seq, arrival=arrival, final=True,
+                             rows_per_block=rows_per_block)
+    return answers.select(*facts.columns, "late", "_a0", "_a1")
 
 
-def _bound(pos: str, needed: Column) -> Column:
-    """The last delivery that counts, as (arrival in microseconds, seq): null if not ``needed``, no limit without ``pos``."""
-    p, most = F.col(pos), F.lit(LONG_MAX)
-    return F.when(needed, F.struct(
-        F.coalesce(F.unix_micros(p["arrival"]), most).alias("at"),
-        F.when(p["side"] == VERSION_SIDE, p["seq"]).otherwise(most).alias("seq")))
-
-
-def _newest_delivered(names: Sequence[str], on: str):
+def _newest_delivered(names: Sequence[str], on: str, seq: str):
     """Answers the facts of sorted rows: of the versions before each, the last one delivered by its bounds."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        group, delivered, versions = None, [], []
+        group, last, delivered, versions = None, None, [], []
         for batch in batches:
-            key, block, at0, seq0, at1, seq1, *version = (
-                batch.column(c).to_pylist() for c in (on, ordered.BLOCK, "_at0", "_seq0", "_at1", "_seq1", *names))
-            is_fact = batch.column("_fact")
-            answers = ([], [])
-            for k, b, fact, a0, s0, a1, s1, *v in zip(key, block, is_fact.to_pylist(), at0, seq0, at1, seq1, *version):
-                if (k, b) != group:
-                    group, delivered, versions = (k, b), [], []
+            groups = zip(batch.column(on).to_pylist(), batch.column(ordered.BLOCK).to_numpy().tolist())
+            bounds = [batch.column(c).to_numpy().tolist() for c in ("_at0", "_seq0", "_at1", "_seq1")]
+            is_fact = batch.column("_fact").to_numpy(zero_copy_only=False)
+            payload = zip(*[batch.column(n).to_pylist() for n in names])
+            kept, first, second = is_fact.copy(), [], []
+            for i, (g, fact, number, a0, s0, a1, s1, version) in enumerate(zip(
+                    groups, is_fact.tolist(), batch.column(seq).to_pylist(), *bounds, payload)):
+                if g != group:
+                    group, last, delivered, versions = g, None, [], []
                 if not fact:
                     while delivered and delivered[-1] > (a0, s0):
                         delivered.pop()
                         versions.pop()
                     delivered.append((a0, s0))
-                    versions.append(v)
-                    continue
-                for found, bound in zip(answers, ((a0, s0), (a1, s1))):
-                    i = 0 if bound[0] is None else bisect.bisect_right(delivered, bound)
-                    found.append(versions[i - 1] if i else None)
-            facts = batch.filter(is_fact).drop_columns(list(names))
+                    versions.append(version)
+                elif number == last:
+                    kept[i] = False
+                else:
+                    last = number
+                    for found, bound in ((first, (a0, s0)), (second, (a1, s1))):
+                        at = bisect.bisect_right(delivered, bound)
+                        found.append(versions[at - 1] if at else None)
+            facts = batch.filter(pa.array(kept)).drop_columns(list(names))
             columns = {n: facts.column(n) for n in facts.schema.names}
-            for n, found in enumerate(answers):
+            for n, found in enumerate((first, second)):
                 columns[f"_found{n}"] = pa.array([v is not None for v in found], pa.bool_())
                 for i, name in enumerate(names):
                     columns[f"{name}{n}"] = pa.array([v and v[i] for v in found], batch.column(name).type)
@@ -156,52 +114,68 @@ def _newest_delivered(names: Sequence[str], on: str):
     return run
 
 
-def _delivered(asks: DataFrame, vers: DataFrame, on: str, values: Sequence[str], *, seq: str, ts: str, arrival: str,
-               rows_per_block: int) -> DataFrame:
-    """For each ask the newest version at or before its time that was delivered by ``_by0`` and by ``_by1``.
+def _delivered(asked: DataFrame, vers: DataFrame, order: DataFrame, on: str, values: Sequence[str], *, seq: str, ts: str,
+               arrival: str, rows_per_block: int) -> DataFrame:
+    """For each row of ``asked`` the newest version at or before its time that was delivered by each of its two bounds.
 
-    Returns the asks with the versions as ``_a0`` and ``_a1``: null without one, or where the bound is null.
+    Returns the rows with the versions as ``_a0`` and ``_a1`` (null without one). ``order`` holds the key and
+    the time ``_t`` of all rows, from which hot keys are found.
     """
     version = _version_type(vers, values, ts, seq)
     names = [f"_v{i}" for i in range(len(version))]
-    asked = asks.withColumn("_t", F.unix_micros(ts)).withColumn("_fact", F.lit(True))
-    for n in "01":
-        asked = asked.withColumn(f"_at{n}", F.col(f"_by{n}.at")).withColumn(f"_seq{n}", F.col(f"_by{n}.seq"))
+    columns = [c for c in asked.columns if not c.startswith(("_at", "_seq"))]
+    asked = asked.withColumns({"_t": F.unix_micros(ts), "_fact": F.lit(True)})
+    payload = [*[F.col(v) for v in values], F.unix_micros(ts), F.col(seq)]
     known = vers.select(on, F.unix_micros(ts).alias("_t"), F.lit(False).alias("_fact"), F.unix_micros(arrival).alias("_at0"),
-                        F.col(seq).alias("_seq0"), *[F.col(c).alias(n) for c, n in zip([*values, ts, seq], names)])
-    order = asked.select(on, "_t").unionByName(known.select(on, "_t"))
-    hot = ordered.hot_keys(order, [on], F.col("_t"), rows_per_block).checkpoint()
-    asked, known = (ordered.key_blocks(rows, [on], F.col("_t"), rows_per_block, hot=hot) for rows in (asked, known))
+                        F.col(seq).alias("_seq0"), F.lit(LONG_MIN).alias("_at1"), F.lit(LONG_MIN).alias("_seq1"),
+                        *[c.alias(n) for c, n in zip(payload, names)])
+    hot = None
+    if ordered.has_hot_keys(order, [on], rows_per_block):
+        hot = ordered.hot_keys(order, [on], F.col("_t"), rows_per_block).checkpoint()
+        known = ordered.key_blocks(known, [on], F.col("_t"), rows_per_block, hot=hot)
+        asked = ordered.key_blocks(asked, [on], F.col("_t"), rows_per_block, hot=hot)
+    else:
+        asked, known = (rows.withColumn(ordered.BLOCK, F.lit(0).cast("long")) for rows in (asked, known))
+    share = F.pmod(F.xxhash64(seq), F.lit(SHARES))
+    asked = asked.withColumn(ordered.BLOCK, F.when(F.col(on).isNull(), share).otherwise(F.col(ordered.BLOCK)))
 
     def answered(asked: DataFrame, known: DataFrame) -> DataFrame:
         both = (asked.unionByName(known, allowMissingColumns=True).repartition(on, ordered.BLOCK)
-                .sortWithinPartitions(on, ordered.BLOCK, "_t", "_fact", "_seq0"))
+                .sortWithinPartitions(on, ordered.BLOCK, "_t", "_fact", "_seq0", seq))
         found = [T.StructField(f"_found{n}", T.BooleanType()) for n in "01"]
-        fields = [[T.StructField(f"{name}{n}", f.dataType) for name, f in zip(names, version)] for n in "01"]
-        schema = T.StructType([*asked.schema, found[0], *fields[0], found[1], *fields[1]])
-        rows = both.mapInArrow(_newest_delivered(names, on), schema)
-        return rows.select(*asked.columns, *[
-            F.when(F.col(f"_found{n}"), F.struct(*[F.col(f"{name}{n}").alias(f.name) for name, f in zip(names, version)]))
-            .alias(f"_a{n}") for n in "01"])
+        types = [both.schema[name].dataType for name in names]
+        fields = [[T.StructField(f"{name}{n}", kind) for name, kind in zip(names, types)] for n in "01"]
+        rows = both.mapInArrow(_newest_delivered(names, on, seq), T.StructType(
+            [*asked.schema, found[0], *fields[0], found[1], *fields[1]]))
+
+        def answer(n: str) -> Column:
+            parts = [F.col(f"{name}{n}") for name in names]
+            parts[-2] = F.timestamp_micros(parts[-2])
+            return F.when(F.col(f"_found{n}"), F.struct(*[c.alias(f.name) for c, f in zip(parts, version)])).alias(f"_a{n}")
+        return rows.select(*asked.columns, answer("0"), answer("1"))
 
     first = answered(asked, known)
-    if hot.isEmpty():
-        return first.select(*asks.columns, "_a0", "_a1")
+    if hot is None:
+        return first.select(*columns, "_a0", "_a1")
     first = first.checkpoint()
     # the earliest delivery of each slice of a hot key: one row for every slice
-    slices = (known.join(F.broadcast(hot.select(on)), on, "left_semi").groupBy(on, ordered.BLOCK)
+    known = known.join(F.broadcast(hot.select(on)), on, "left_semi")
+    slices = (known.groupBy(on, ordered.BLOCK)
               .agg(F.min(F.struct(F.col("_at0").alias("at"), F.col("_seq0").alias("seq"))).alias("_min"))
               .groupBy(on).agg(F.collect_list(F.struct(ordered.BLOCK, "_min")).alias("_slices")))
+    unanswered = {n: F.col(f"_a{n}").isNull() & (F.col(f"_at{n}") > LONG_MIN) for n in "01"}
+    again = F.col(on).isNotNull() & (F.col(ordered.BLOCK) > 0) & (unanswered["0"] | unanswered["1"])
+    done, asked_again = first.where(~again), first.where(again)
     for n in "01":
-        earlier = F.filter("_slices", lambda s: (s[ordered.BLOCK] < F.col(ordered.BLOCK)) & (s["_min"] <= F.col(f"_by{n}")))
-        again = (first.where(F.col(f"_a{n}").isNull() & F.col(f"_by{n}").isNotNull() & (F.col(ordered.BLOCK) > 0))
-                 .join(F.broadcast(slices), on)
-                 .withColumn(ordered.BLOCK, F.array_max(F.transform(earlier, lambda s: s[ordered.BLOCK])))
-                 .where(F.col(ordered.BLOCK).isNotNull()).select(*asked.columns))
-        found = answered(again, known.join(F.broadcast(hot.select(on)), on, "left_semi")).select(
-            seq, F.col(f"_a{n}").alias("_earlier"))
-        first = first.join(found, seq, "left").withColumn(f"_a{n}", F.coalesce(f"_a{n}", "_earlier")).drop("_earlier")
-    return first.select(*asks.columns, "_a0", "_a1")
+        by = F.struct(F.col(f"_at{n}").alias("at"), F.col(f"_seq{n}").alias("seq"))
+        earlier = F.filter("_slices", lambda s: (s[ordered.BLOCK] < F.col(ordered.BLOCK)) & (s["_min"] <= by))
+        more = (asked_again.where(unanswered[n]).join(F.broadcast(slices), on)
+                .withColumn(ordered.BLOCK, F.array_max(F.transform(earlier, lambda s: s[ordered.BLOCK])))
+                .where(F.col(ordered.BLOCK).isNotNull()).select(*asked.columns))
+        found = answered(more, known).select(seq, F.col(f"_a{n}").alias("_earlier"))
+        asked_again = (asked_again.join(found, seq, "left").withColumn(f"_a{n}", F.coalesce(f"_a{n}", "_earlier"))
+                       .drop("_earlier"))
+    return done.unionByName(asked_again).select(*columns, "_a0", "_a1")
 
 
 def revisions(answers: DataFrame, render: Callable[[Column], Column], columns: Sequence[str],
@@ -214,72 +188,57 @@ def revisions(answers: DataFrame, render: Callable[[Column], Column], columns: S
     """
     first = render(F.col("_a0"))
     second = render(F.col("_a1"))
-    rev0 = answers.select(*columns, *first, F.lit(0).alias("revision"), "late")
     same = F.lit(True)
     for a, b in list(zip(first, second))[:decides]:
         same = same & a.eqNullSafe(b)
-    rev1 = answers.where(~F.col("late") & ~same).select(*columns, *second, F.lit(1).alias("revision"), "late")
-    return rev0.unionByName(rev1)
+    # both rows of a fact come from one pass over the answers
+    rows = F.array(F.struct(*first, F.lit(0).alias("revision")),
+                   F.when(~F.col("late") & ~same, F.struct(*second, F.lit(1).alias("revision"))))
+    return answers.select(*columns, F.inline(F.filter(rows, lambda r: r.isNotNull())), "late")
 
 
-def changelog_step(facts: DataFrame, versions: DataFrame, seen: DataFrame, pending: DataFrame,
-                   carry: tuple, on: str, values: Sequence[str], *, ts: str = "ts", seq: str = "seq",
-                   arrival: str = "arrival", final: bool = False,
-                   rows_per_block: int = ordered.ROWS_PER_BLOCK):
+def changelog_step(facts: DataFrame, versions: DataFrame, on: str, values: Sequence[str], *,
+                   seen: DataFrame | None = None, pending: DataFrame | None = None, reached=None, ts: str = "ts",
+                   seq: str = "seq", arrival: str = "arrival", final: bool = False,
+                   rows_per_block: int = ordered.ROWS_PER_BLOCK) -> DataFrame:
     """One micro-batch of :func:`asof_changelog`, against state carried from earlier batches.
 
-    ``facts`` and ``versions`` are the rows delivered in this batch, free of copies and all
-    arriving after the rows of earlier batches. ``seen`` holds the versions of earlier
-    batches, ``pending`` the earlier facts still waiting to settle (fact columns plus their
-    revision-0 answer ``_a0``), and ``carry`` the highest fact and version times delivered
-    before this batch. With ``final`` the input ends after this batch, so every fact still
-    waiting settles at its end.
+    ``facts`` and ``versions`` are the rows delivered in this batch, all arriving after the rows of
+    earlier batches. ``seen`` holds the versions of earlier batches, ``pending`` the earlier facts
+    still waiting to settle (fact columns plus their revision-0 answer ``_a0``), and ``reached`` the
+    highest version time delivered before this batch. With ``final`` the input ends after this
+    batch, so every fact still waiting settles at its end.
 
-    Returns ``(answers, still_pending)``: one answer row per fact that arrived in this batch
-    (``_new``) or settled in it (``_settled``), with the fact columns, ``late``, ``_a0`` and
-    ``_a1``; and the pending table to carry into the next batch.
+    Returns one row per fact that arrived in this batch (``_new``) or was pending, with the fact
+    columns, ``late``, ``_a0``, ``_a1`` and ``_settled``. Facts with a key that are neither late nor
+    settled are the ones pending after this batch.
     """
     values = list(values)
-    scratch_root(facts.sparkSession)
-    fact_cols = facts.columns
-    marks = joint_watermarks(facts, versions, ts=ts, seq=seq, arrival=arrival,
-                             rows_per_block=rows_per_block, carry=carry).checkpoint()
-    is_late = F.coalesce(F.col("_w") >= F.col("_ts"), F.lit(False))
-    at_arrival = marks.where(F.col("_side") == FACT_SIDE).select(
-        F.col("_seq").alias(seq), F.col("_p").alias("_b0"), is_late.alias("late"))
-    arrived = facts.select(seq, on, ts).join(at_arrival, on=seq, how="left")
-    asks = (arrived.where(~F.col("late") & F.col(on).isNotNull()).select(F.col(seq).alias("_seq"), F.col(ts).alias("_ts"))
-            .unionByName(pending.select(F.col(seq).alias("_seq"), F.col(ts).alias("_ts"))))
-    settles = settle_points(marks, asks, rows_per_block=rows_per_block).withColumnRenamed("_seq", seq)
-
-    vers = seen.select(*versions.columns).unionByName(versions).where(F.col(on).isNotNull())
+    scratch_root(facts.sparkSession)  # registers a checkpoint folder when the cluster names none
+    columns = facts.columns
     version = _version_type(versions, values, ts, seq)
-    null_ver = F.lit(None).cast(version)
-    settled_now = F.col("_settle").isNotNull() | F.lit(final)
-
-    new = arrived.join(settles, on=seq, how="left")
-    needed = ~F.col("late") & settled_now
-    asks_new = new.where(F.col(on).isNotNull()).select(
-        seq, on, ts, "late", _bound("_b0", F.lit(True)).alias("_by0"), _bound("_settle", needed).alias("_by1"),
-        null_ver.alias("_first"), F.lit(True).alias("_new"), needed.alias("_settled"))
-    old = pending.join(settles, on=seq, how="left")
-    asks_old = old.where(settled_now).select(
-        seq, on, ts, F.lit(False).alias("late"), _bound("_settle", F.lit(False)).alias("_by0"),
-        _bound("_settle", F.lit(True)).alias("_by1"), F.col("_a0").cast(version).alias("_first"),
-        F.lit(False).alias("_new"), F.lit(True).alias("_settled"))
-    asks = asks_new.unionByName(asks_old)
-    keys = asks.select(on).distinct()
-    matched = _delivered(asks, vers.join(keys, on=on, how="left_semi"), on, values, seq=seq, ts=ts, arrival=arrival,
-                        rows_per_block=rows_per_block).withColumn("_a0", F.coalesce("_a0", "_first")).checkpoint()
-
-    unkeyed = new.where(F.col(on).isNull()).select(
-        seq, "late", null_ver.alias("_a0"), null_ver.alias("_a1"), F.lit(True).alias("_new"),
-        F.lit(False).alias("_settled"))
-    results = matched.select(seq, "late", "_a0", "_a1", "_new", "_settled").unionByName(unkeyed)
-    columns = facts.unionByName(pending.select(*fact_cols))
-    answers = columns.join(results, on=seq, how="inner")
-    waiting_new = (matched.where(F.col("_new") & ~F.col("late") & ~F.col("_settled")).select(seq, "_a0")
-                   .join(facts, on=seq, how="inner"))
-    still = waiting_new.select(*fact_cols, "_a0").unionByName(
-        old.where(~settled_now).select(*fact_cols, F.col("_a0").cast(version).alias("_a0")))
-    return answers, still
+    asked = facts.withColumns({"_first": F.lit(None).cast(version), "_new": F.lit(True)})
+    if pending is not None:
+        asked = asked.unionByName(pending.select(*columns, F.col("_a0").cast(version).alias("_first"),
+                                                 F.lit(False).alias("_new")))
+    vers = versions.where(F.col(on).isNotNull())
+    if seen is not None:
+        older = seen.select(*versions.columns).where(F.col(on).isNotNull())
+        vers = vers.unionByName(older.join(asked.select(on).distinct(), on, "left_semi").select(*versions.columns))
+    order = asked.select(on, F.unix_micros(ts).alias("_t")).unionByName(vers.select(on, F.unix_micros(ts).alias("_t")))
+
+    asked = settle_points(asked, versions, ts=ts, seq=seq, arrival=arrival, rows_per_block=rows_per_block)
+    arrived, most, none = F.unix_micros(arrival), F.lit(LONG_MAX), F.lit(LONG_MIN)
+    passed = F.coalesce(F.col("_settle.at") <= arrived, F.lit(False))
+    if reached is not None:
+        passed = passed | (F.col(ts) <= F.lit(reached).cast("timestamp"))
+    asked = asked.withColumn("late", F.col("_new") & passed)
+    settled = ~F.col("late") & (F.col("_settle").isNotNull() | F.lit(final))
+    asked = asked.withColumn("_settled", settled & F.col(on).isNotNull())
+    # the last delivery that counts for each answer: before every delivery where no answer is due
+    asked = asked.withColumns({
+        "_at0": F.when(F.col("_new"), arrived).otherwise(none), "_seq0": F.when(F.col("_new"), most).otherwise(none),
+        "_at1": F.when(F.col("_settled"), F.coalesce("_settle.at", most)).otherwise(none),
+        "_seq1": F.when(F.col("_settled"), F.coalesce("_settle.seq", most)).otherwise(none)}).drop("_settle")
+    answers = _delivered(asked, vers, order, on, values, seq=seq, ts=ts, arrival=arrival, rows_per_block=rows_per_block)
+    return answers.withColumn("_a0", F.coalesce("_a0", "_first")).drop("_first")

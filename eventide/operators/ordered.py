@@ -35,6 +35,12 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def has_hot_keys(df: DataFrame, keys: Sequence[str], rows_per_block: int = ROWS_PER_BLOCK) -> bool:
+    """Whether a key without nulls has more than ``rows_per_block`` rows: one count for each key."""
+    counts = df.dropna(subset=list(keys)).groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+    return (counts.agg(F.max("_n")).first()[0] or 0) > rows_per_block
+
+
 def hot_keys(df: DataFrame, keys: Sequence[str], order_value: Column,
              rows_per_block: int = ROWS_PER_BLOCK) -> DataFrame:
     """Keys with more than ``rows_per_block`` rows, with the order values (``_cuts``) at which their slices begin.
@@ -104,7 +110,7 @@ def scan(df: DataFrame, value: Column, order: Sequence[str | Column], *,
     """For each row, fold ``value`` over the rows before it in ``(keys, block)`` order.
 
     how="last": the last non-null ``value`` before the row (the row itself too if
-    ``inclusive``); how="max": the greatest; how="sum": the running total (so a value of 1
+    ``inclusive``); how="max": the greatest; how="min": the least; how="sum": the running total (so a value of 1
     numbers the rows). ``reverse`` walks the order backwards, which turns "last before" into
     "first after". ``order`` must break all ties within a key.
     """
@@ -119,6 +125,8 @@ def scan(df: DataFrame, value: Column, order: Sequence[str | Column], *,
         inner = F.last("_sv", ignorenulls=True)
     elif how == "max":
         inner = F.max("_sv")
+    elif how == "min":
+        inner = F.min("_sv")
     elif how == "sum":
         inner = F.sum("_sv")
     else:
@@ -136,11 +144,13 @@ def scan(df: DataFrame, value: Column, order: Sequence[str | Column], *,
         summary = within.groupBy(*part).agg(pick.alias("_bv"))
     elif how == "max":
         summary = within.groupBy(*part).agg(F.max("_sv").alias("_bv"))
+    elif how == "min":
+        summary = within.groupBy(*part).agg(F.min("_sv").alias("_bv"))
     else:
         summary = within.groupBy(*part).agg(F.sum("_sv").alias("_bv"))
     bsort = F.col(block).desc() if reverse else F.col(block).asc()
     wb = Window.partitionBy(*keys).orderBy(bsort).rowsBetween(Window.unboundedPreceding, -1)
-    carry_fn = {"last": F.last("_bv", ignorenulls=True), "max": F.max("_bv"),
+    carry_fn = {"last": F.last("_bv", ignorenulls=True), "max": F.max("_bv"), "min": F.min("_bv"),
                 "sum": F.sum("_bv")}[how]
     # only blocks after the first block of a split key receive a carry: at most
     # rows / rows_per_block of them, so the carry table is small enough to broadcast
@@ -152,6 +162,8 @@ def scan(df: DataFrame, value: Column, order: Sequence[str | Column], *,
         result = F.coalesce(F.col("_in"), F.col("_carry"))
     elif how == "max":
         result = F.greatest(F.col("_in"), F.col("_carry"))
+    elif how == "min":
+        result = F.least(F.col("_in"), F.col("_carry"))
     else:
         result = F.coalesce(F.col("_in"), F.lit(0)) + F.coalesce(F.col("_carry"), F.lit(0))
     return joined.withColumn(out, result).drop("_sv", "_in", "_carry")

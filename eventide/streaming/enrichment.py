@@ -35,7 +35,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
-from eventide.operators.changelog import LONG_MAX, changelog_step
+from eventide.operators.changelog import LONG_MAX, changelog_step, revisions
 from eventide.plans.enrichment import NO_CUSTOMER, TRADE_COLS, render_version
 from eventide.sources.tables import SCHEMAS, table_path
 from eventide.streaming.runtime import AVAILABLE_NOW, feed, read_batches, read_sink, run, write_batch
@@ -67,8 +67,7 @@ def _state(spark: SparkSession, out: str, before: int):
     """Carry, versions seen and trades pending as of the latest batch before ``before``."""
     carry = _last_carry(spark, out, before)
     if carry is None:
-        pending = _empty(spark, "trades", FACT_COLS).withColumn("_a0", F.lit(None))
-        return None, _empty(spark, "customer_versions", VERSION_COLS), pending
+        return None, None, None
     seen = spark.read.parquet(f"{out}/versions").where(F.col("batch") < before).select(*VERSION_COLS)
     pending = spark.read.parquet(f"{out}/pending/batch={carry['batch']}")
     return carry, seen, pending
@@ -76,43 +75,34 @@ def _state(spark: SparkSession, out: str, before: int):
 
 def _fresh(rows: DataFrame, last_seq: int | None) -> DataFrame:
     """Drop copies of rows that earlier batches delivered: ``seq`` rises along each feed."""
-    rows = rows.distinct()
     return rows if last_seq is None else rows.where(F.col("seq") > last_seq)
 
 
-def _revision_rows(answers: DataFrame) -> DataFrame:
-    first, second = render_version(F.col("_a0")), render_version(F.col("_a1"))
-    same = first[0].eqNullSafe(second[0])  # only the customer text decides a correction
-    rev0 = answers.where("_new").select(*TRADE_COLS, *first, F.lit(0).alias("revision"))
-    rev1 = (answers.where(F.col("_settled") & ~F.col("late") & ~same)
-            .select(*TRADE_COLS, *second, F.lit(1).alias("revision")))
-    return rev0.unionByName(rev1)
-
-
 def _step(spark: SparkSession, out: str, batch_id: int, facts: DataFrame, versions: DataFrame,
           final: bool = False, rows_out: str | None = None) -> None:
     carry, seen, pending = _state(spark, out, batch_id)
     *marks, last_fact, last_version = (None,) * 4 if carry is None else (
         carry[c] for c in ("fact_ts", "version_ts", "fact_seq", "version_seq"))
-    facts = _fresh(facts, last_fact).persist(StorageLevel.MEMORY_AND_DISK)
-    versions = _fresh(versions, last_version).persist(StorageLevel.MEMORY_AND_DISK)
-    answers, still = changelog_step(facts, versions, seen, pending, marks, "customer_id", ["customer_info"],
-                                    final=final)
-    answers = answers.checkpoint()
-    write_batch(_revision_rows(answers).select(*[c.split()[0] for c in ROW_SCHEMA.split(", ")]),
-                rows_out or f"{out}/rows", batch_id)
-    if final:
-        return
-    write_batch(versions, f"{out}/versions", batch_id)
-    write_batch(still, f"{out}/pending", batch_id)
-    fact_ts, fact_seq = facts.agg(F.max("ts"), F.max("seq")).first()
-    version_ts, version_seq = versions.agg(F.max("ts"), F.max("seq")).first()
-    new_carry = spark.createDataFrame([(
-        batch_id, _greatest(marks[0], fact_ts), _greatest(marks[1], version_ts),
-        _greatest(last_fact, fact_seq), _greatest(last_version, version_seq))], CARRY_SCHEMA).drop("batch")
-    write_batch(new_carry, f"{out}/carry", batch_id)
-    facts.unpersist()
-    versions.unpersist()
+    facts, versions = _fresh(facts, last_fact), _fresh(versions, last_version).distinct()
+    if not final:
+        write_batch(versions, f"{out}/versions", batch_id)
+        versions = spark.read.schema(versions.schema).parquet(f"{out}/versions/batch={batch_id}")
+    answers = changelog_step(facts, versions, "customer_id", ["customer_info"], seen=seen, pending=pending,
+                             reached=marks[1], final=final).persist(StorageLevel.MEMORY_AND_DISK)
+    # a trade that was pending has had its first row
+    rows = revisions(answers, render_version, [*TRADE_COLS, "_new", "_settled"]).where(
+        F.when(F.col("revision") == 0, F.col("_new")).otherwise(F.col("_settled")))
+    write_batch(rows.select(*[c.split()[0] for c in ROW_SCHEMA.split(", ")]), rows_out or f"{out}/rows", batch_id)
+    if not final:
+        waiting = answers.where(F.col("customer_id").isNotNull() & ~F.col("late") & ~F.col("_settled"))
+        write_batch(waiting.select(*FACT_COLS, "_a0"), f"{out}/pending", batch_id)
+        fact_ts, fact_seq = facts.agg(F.max("ts"), F.max("seq")).first()
+        version_ts, version_seq = versions.agg(F.max("ts"), F.max("seq")).first()
+        new_carry = spark.createDataFrame([(
+            batch_id, _greatest(marks[0], fact_ts), _greatest(marks[1], version_ts),
+            _greatest(last_fact, fact_seq), _greatest(last_version, version_seq))], CARRY_SCHEMA).drop("batch")
+        write_batch(new_carry, f"{out}/carry", batch_id)
+    answers.unpersist()
 
 
 def _greatest(a, b):

@@ -27,3 +27,13 @@ def test_slices_do_not_change_answers(spark):
         on_time = [(v.ts, v.seq, v.info) for v in known if v.ts <= r.ts and v.arrival <= r.arrival]
         answer = whole[r.seq][2]
         assert (answer and answer.info) == (max(on_time)[2] if on_time else None)
+
+
+def test_copies_count_once(spark):
+    stamped = "seq long, ts timestamp, arrival timestamp, k long"
+    times = [(i, NOON + dt.timedelta(seconds=i), NOON + dt.timedelta(seconds=i + 1), 7 if i % 2 else None) for i in range(20)]
+    facts = spark.createDataFrame(times * 2, stamped)
+    versions = spark.createDataFrame([(*t, f"v{t[0]}") for t in times] * 2, f"{stamped}, info string")
+    for rows_per_block in (1000, 5):
+        answers = asof_changelog(facts, versions, "k", ["info"], rows_per_block=rows_per_block)
+        assert sorted(r.seq for r in answers.collect()) == list(range(20))

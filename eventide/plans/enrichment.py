@@ -73,26 +73,25 @@ def render_version(version):
 
 def asof_changelog_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each trade enriched on arrival, and corrected once when the watermark passes if needed."""
-    trades = load_trades(spark, tables_dir).select(*TRADE_COLS, "arrival")
-    answers = asof_changelog(trades, load_versions(spark, tables_dir), "customer_id", ["customer_info"])
+    trades = read_table(spark, tables_dir, "trades").select(*TRADE_COLS, "arrival")
+    answers = asof_changelog(trades, read_table(spark, tables_dir, "customer_versions"), "customer_id", ["customer_info"])
     rows = revisions(answers, render_version, TRADE_COLS)
     return rows.select(*TRADE_COLS, "customer_info", "version_ts", F.col("revision").cast("int"))
 
 
 def enrichment_quality_by_customer(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per customer: trades, corrected trades, trades left unmatched and late trades."""
-    trades = load_trades(spark, tables_dir).select(*TRADE_COLS, "arrival")
-    answers = asof_changelog(trades, load_versions(spark, tables_dir), "customer_id", ["customer_info"])
-    rows = revisions(answers, render_version, TRADE_COLS)
-    per_trade = rows.groupBy("customer_id", "seq").agg(
-        F.max("revision").alias("_top"),
-        F.max_by("version_ts", "revision").alias("_final_ts"),
-        F.max(F.col("late").cast("int")).alias("_late"))
-    return per_trade.groupBy("customer_id").agg(
-        F.count(F.lit(1)).alias("trades"),
-        F.count(F.when(F.col("_top") == 1, 1)).alias("corrected"),
-        F.count(F.when(F.col("_final_ts").isNull(), 1)).alias("unmatched"),
-        F.count(F.when(F.col("_late") == 1, 1)).alias("late"))
+    trades = read_table(spark, tables_dir, "trades").select("seq", "ts", "customer_id", "arrival")
+    answers = asof_changelog(trades, read_table(spark, tables_dir, "customer_versions"), "customer_id", ["customer_info"])
+    rows = revisions(answers.withColumn("_at_once", F.col("_a0").isNotNull()), render_version, ["customer_id", "_at_once"])
+    first, unmatched = F.col("revision") == 0, F.col("version_ts").isNull()
+    # a correction replaces its trade's first row, so it takes back what that row counted
+    change = unmatched.cast("int") - F.when(first, 0).otherwise((~F.col("_at_once")).cast("int"))
+    return rows.groupBy("customer_id").agg(
+        F.count(F.when(first, 1)).alias("trades"),
+        F.count(F.when(~first, 1)).alias("corrected"),
+        F.sum(change).alias("unmatched"),
+        F.count(F.when(first & F.col("late"), 1)).alias("late"))
 
 
 ASOF_JOIN_SQL = f"""

@@ -43,3 +43,21 @@ def test_held_lines_of_a_busy_symbol_share_entries_of_the_state(spark, tmp_path)
     columns = ["seq", "ts", "symbol", "quantity", "price"]
     want = plans.match_bids_query(spark, landing).where("outcome = 'filled'").select(*columns).collect()
     assert sorted(trading.engine_fills(spark, f"{tmp_path}/out").select(*columns).collect()) == sorted(want) != []
+
+
+def test_many_symbols_share_entries_and_copies_count_once(spark, tmp_path):
+    landing, out, checkpoint = f"{tmp_path}/landing", f"{tmp_path}/out", f"{tmp_path}/checkpoint"
+    # Made-up lines: 1,000 symbols, all delivered again two hours of event time later, when the first ones are applied.
+    positions = [(i, OPEN + dt.timedelta(seconds=i % 60), f"S{i},10,10.00,60000") for i in range(1000)]
+    bids = [(i, OPEN + dt.timedelta(seconds=90), f"S{i},4,99.00") for i in range(1000)]
+    later = [(5000, OPEN + dt.timedelta(hours=2), "LATER,1,1.00,60000")]
+    for batch in ({"position_lines": positions + positions[:9], "bid_lines": bids}, {"position_lines": later, "bid_lines": later},
+                  {"position_lines": positions, "bid_lines": bids}):
+        for table, rows in batch.items():
+            spark.createDataFrame(rows, SCHEMAS[table]).write.mode("append").parquet(table_path(landing, table))
+        trading.engine_stream(spark, landing, out, checkpoint)
+    assert 0 < trading.read_state(spark, checkpoint, "books").count() <= trading.SHARES
+    got = trading.book_state(spark, checkpoint).select("symbol", "shares").collect()
+    assert sorted(map(tuple, got)) == sorted((f"S{i}", 6) for i in range(1000))
+    trading.close_engine(spark, out, checkpoint)
+    assert sorted(r.seq for r in trading.engine_fills(spark, out).where("symbol != 'LATER'").collect()) == list(range(1000))

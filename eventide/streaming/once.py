@@ -16,8 +16,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
-#: Numbers in a block. Blocks are the keys of the state.
-BLOCK = 1 << 14
+#: Numbers in a block. Blocks are the keys of the state. Each one costs a call, which takes as long as thousands of
+#: rows, so a block is wide enough to be worth it also where a feed leaves gaps between its numbers.
+BLOCK = 1 << 20
 
 
 def unseen(numbers: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -37,18 +38,17 @@ class Once(StatefulProcessor):
     """Passes the rows of one block whose number is new."""
 
     def init(self, handle: StatefulProcessorHandle) -> None:
-        self.seen = handle.getValueState("seen", "starts array<bigint>, ends array<bigint>")
+        self.seen = handle.getValueState("seen", "starts binary, ends binary")
 
     def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
-        kept = self.seen.get() or ((), ())
-        starts, ends = (np.array(x, np.int64) for x in kept)
+        starts, ends = (np.frombuffer(x, "<i8") for x in self.seen.get() or (b"", b""))
         for pdf in rows:
             pdf = pdf.drop_duplicates("seq")
             new = pdf[unseen(pdf["seq"].to_numpy(np.int64), starts, ends)]
             if len(new):
                 starts, ends = with_numbers(new["seq"].to_numpy(np.int64), starts, ends)
                 yield new.drop(columns="block")
-        self.seen.update((starts.tolist(), ends.tolist()))
+        self.seen.update(tuple(x.astype("<i8").tobytes() for x in (starts, ends)))
 
     def close(self) -> None:
         pass

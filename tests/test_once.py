@@ -8,7 +8,8 @@ from hypothesis import strategies as st
 
 from eventide.sources.tables import SCHEMAS, table_path
 from eventide.streaming import trading
-from eventide.streaming.once import unseen, with_numbers
+from eventide.streaming.once import once, unseen, with_numbers
+from eventide.streaming.runtime import feed, read_state, run
 
 NOON = dt.datetime(2024, 3, 4, 12)
 
@@ -40,3 +41,12 @@ def test_very_late_bad_lines_reach_the_quarantine(spark, tmp_path):
     assert sorted((r.seq, r.value) for r in trading.quarantined(spark, out).collect()) == [
         (6, "late and bad"), (7, None), (9, "bad"), (40_000, "")]
     assert sorted(r.seq for r in trading.accepted_lines(spark, out).collect()) == [2, 5]
+
+
+def test_numbers_with_gaps_share_entries_of_the_state(spark, tmp_path):
+    landing, out, checkpoint = f"{tmp_path}/landing", f"{tmp_path}/out", f"{tmp_path}/checkpoint"
+    rows = [(100 * i, NOON, "AAA,1,2.5") for i in range(5000)]
+    spark.createDataFrame(rows + rows[:50], SCHEMAS["bid_lines"]).write.parquet(landing)
+    run(once(feed(spark, landing, "bid_lines")).writeStream.format("parquet").option("path", out), checkpoint)
+    assert read_state(spark, checkpoint, "seen").count() == 1
+    assert sorted(r.seq for r in spark.read.parquet(out).collect()) == [100 * i for i in range(5000)]
